@@ -67,13 +67,14 @@ def active_users_per_year(questions: DataFrame, answers: DataFrame) -> DataFrame
 
 
 def distinct_users_per_year_approx(
-    questions: DataFrame, answers: DataFrame, rsd: float = 0.01
+    questions: DataFrame, answers: DataFrame, rsd: float = 0.02
 ) -> DataFrame:
     """Estimated distinct asking and answering users per creation year.
 
     HyperLogLog++ sketches (``approx_count_distinct``) are built per map task and merged
-    after the shuffle, so memory per group is fixed whatever the number of users. The
-    default relative standard deviation of 1% keeps estimates within 5% with a wide margin.
+    after the shuffle, so memory per group is fixed whatever the number of users. A relative
+    standard deviation of 2% puts 5% at two and a half standard deviations, so about 99% of
+    estimates fall within 5% of the exact count.
     """
     q = F.col("is_question")
     owner = F.col("owner")

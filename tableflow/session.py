@@ -87,6 +87,13 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     src_p, dst_p = _path(spark, src), _path(spark, dst)
+    fs = _fs(spark, dst)
+    checksummed = jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
+    if checksummed.isInstance(fs) and fs.getUri().getScheme() == "file":
+        # On local disks rename(2) replaces atomically; the raw file system also keeps
+        # checksum side files out of the destination folder.
+        if fs.getRawFileSystem().rename(src_p, dst_p):
+            return
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_p.toUri(), conf)
     overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     opts = spark._sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
