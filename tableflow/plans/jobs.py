@@ -157,9 +157,12 @@ def scores_to_table(
     return spark.table(wh.table(target))
 
 
-def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A user-year report exported as CSV (file or folder), read back with its types."""
-    return read_csv(spark, path, USER_YEAR_SCHEMA)
+def read_scores_csv(spark: SparkSession, path: str, *, keep_empty_strings: bool = False) -> DataFrame:
+    """A user-year report exported as CSV (file or folder), read back with its types.
+
+    With ``keep_empty_strings`` a quoted empty field reads as '' rather than NULL.
+    """
+    return read_csv(spark, path, USER_YEAR_SCHEMA, keep_empty_strings=keep_empty_strings)
 
 
 def staged_export(

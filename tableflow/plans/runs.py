@@ -60,14 +60,14 @@ def user_year_scores_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the user-year report as one CSV file and read the file back."""
     work = new_work_dir(spark, "user_year_scores_csv_export")
     path = export_csv_file(spark, scores_of(*_posts(spark, folder)), f"{work}/final_grouped.csv")
-    return jobs.read_scores_csv(spark, path)
+    return jobs.read_scores_csv(spark, path, keep_empty_strings=True)
 
 
 def csv_export_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Export the user-year report as a folder of CSV files and read them back together."""
     work = new_work_dir(spark, "csv_export_sharded")
     out = export_csv_folder(scores_of(*_posts(spark, folder)), f"{work}/user_year_scores")
-    return jobs.read_scores_csv(spark, out)
+    return jobs.read_scores_csv(spark, out, keep_empty_strings=True)
 
 
 def staging_table_cleanup(spark: SparkSession, folder: str) -> DataFrame:
