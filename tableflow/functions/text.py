@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A decimal number written as text: optional sign, digits with an optional fraction (or a
 # fraction alone), an optional exponent, spaces allowed around it.
-DECIMAL_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 # The score filter of the user-year query: a digit anywhere, unanchored on purpose so that
 # negative and fractional scores pass.
@@ -74,7 +74,7 @@ def year_text(c: Column | str) -> Column:
 
 def drop_final_cr(c: Column | str) -> Column:
     """Remove one carriage return at the end of a line (the CR of a CR LF break)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), "\r\\z", "")
 
 
 def strip_quotes_and_crlf(c: Column | str) -> Column:
@@ -94,7 +94,7 @@ def positional_fields(parts: Column, names: list[str]) -> list[Column]:
 
 def normalized_tag(c: Column | str) -> Column:
     """A tag with surrounding white space removed and lower-cased; empty becomes NULL."""
-    t = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+    t = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", ""))
     return F.when(t != "", t)
 
 

@@ -14,7 +14,7 @@ DEFAULT_ZONE = "America/Santiago"
 STAMP_FORMAT = "yyyyMMdd"
 
 # A UTC instant written exactly as YYYY-MM-DDTHH:MM:SSZ.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from tableflow.functions import positional_fields, split_fields
 # Field names of a script line, in line order.
 SCRIPT_FIELDS = ("index", "season", "episode", "episode_name", "actor_name", "line")
 
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def integer_text(c: Column | str) -> Column:
