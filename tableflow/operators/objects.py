@@ -13,6 +13,8 @@ of the last of them in ascending name order.
 
 from __future__ import annotations
 
+import codecs
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -144,25 +146,78 @@ def compressed_object_check(objects: DataFrame, suffix: str = ".gz") -> DataFram
     )
 
 
-def _gunzip_or_none(data: bytes | None, tolerant: bool, name: str) -> bytes | None:
-    if data is None:
-        return None
+_BREAK = re.compile("\r\n|\r|\n")
+_LINES_PER_BATCH = 8192
+
+
+def _text_lines_of(chunks: Iterator[bytes]) -> Iterator[str]:
+    """Lines of UTF-8 text arriving in byte chunks, split at CR LF, LF or a lone CR.
+
+    A final break adds no empty line and empty text gives no line; a CR at the end of a
+    chunk waits for the next chunk in case it starts the CR LF pair.
+    """
+    dec = codecs.getincrementaldecoder("utf-8")()
+    carry = ""
+    for chunk in chunks:
+        text = carry + dec.decode(chunk)
+        tail = ""
+        if text.endswith("\r"):
+            text, tail = text[:-1], "\r"
+        parts = _BREAK.split(text)
+        carry = parts.pop() + tail
+        yield from parts
+    parts = _BREAK.split(carry + dec.decode(b"", final=True))
+    if parts[-1] == "":
+        parts.pop()
+    yield from parts
+
+
+def _gzip_is_whole(data: bytes) -> bool:
     try:
-        return b"".join(_gunzip_chunks(bytes(data)))
-    except (zlib.error, EOFError) as exc:
-        if tolerant:
-            return None
-        raise ValueError(f"object {name} is not valid gzip data") from exc
-
-
-def _gunzip_udf(tolerant: bool):
-    @F.pandas_udf(T.BinaryType())
-    def gunzip(name: pd.Series, content: pd.Series) -> pd.Series:
-        return pd.Series(
-            [_gunzip_or_none(c, tolerant, n) for n, c in zip(name, content)], dtype=object
-        )
+        for _ in _gunzip_chunks(data):
+            pass
+        return True
+    except (zlib.error, EOFError):
+        return False
+
 
-    return gunzip
+def _gzip_line_batches(tolerant: bool):
+    """``mapInArrow`` body: (name, content) batches of gzip objects to (name, value) lines.
+
+    Lines leave in batches of at most 8,192, so memory stays bounded however large an
+    object decompresses. With ``tolerant`` each object is first checked in a streaming pass
+    and skipped whole when it is not valid gzip; otherwise an invalid object fails the task.
+    """
+    import pyarrow as pa
+
+    schema = pa.schema([("name", pa.string()), ("value", pa.string())])
+
+    def emit(name: str, lines: list[str]):
+        return pa.RecordBatch.from_arrays([pa.array([name] * len(lines), pa.string()), pa.array(lines, pa.string())], schema=schema)
+
+    def run(batches):
+        for batch in batches:
+            names = batch.column("name").to_pylist()
+            contents = batch.column("content")
+            for i, name in enumerate(names):
+                data = contents[i].as_py()
+                if data is None:
+                    continue
+                if tolerant and not _gzip_is_whole(data):
+                    continue
+                lines: list[str] = []
+                try:
+                    for line in _text_lines_of(_gunzip_chunks(data)):
+                        lines.append(line)
+                        if len(lines) >= _LINES_PER_BATCH:
+                            yield emit(name, lines)
+                            lines = []
+                except (zlib.error, EOFError) as exc:
+                    raise ValueError(f"object {name} is not valid gzip data") from exc
+                if lines:
+                    yield emit(name, lines)
+
+    return run
 
 
 # Line breaks of object text: CR LF, a lone LF or a lone CR.
@@ -198,11 +253,11 @@ def data_object_lines(
         ends = e if ends is None else ends | e
     picked = objects.where(cond & ends)
     is_gz = name.endswith(".gz")
-    # Only compressed objects cross into Python; plain ones stay in the JVM.
-    plain = picked.where(~is_gz).select("name", F.col("content").alias("bytes"))
-    unzipped = picked.where(is_gz).select(
-        "name", _gunzip_udf(tolerant)(name, F.col("content")).alias("bytes")
+    # Plain objects are split in the JVM; only compressed ones cross into Python.
+    plain = picked.where(~is_gz & F.col("content").isNotNull()).select(
+        "name", F.explode(text_lines(F.decode(F.col("content"), "UTF-8"))).alias("value")
+    )
+    unzipped = picked.where(is_gz).select("name", "content").mapInArrow(
+        _gzip_line_batches(tolerant), "name string, value string"
     )
-    decoded = plain.unionByName(unzipped).where(F.col("bytes").isNotNull())
-    text = F.decode(F.col("bytes"), "UTF-8")
-    return decoded.select("name", F.explode(text_lines(text)).alias("value"))
+    return plain.unionByName(unzipped)

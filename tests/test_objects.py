@@ -100,3 +100,14 @@ def test_local_date_stamp_ignores_session_zone(spark):
             assert got == {"a": "20200506", "b": "20200107", "c": None}
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("cut", range(1, 12))
+def test_chunked_line_split_matches_whole_split(cut):
+    from tableflow.operators.objects import _text_lines_of
+
+    data = "h\r\nx\ry\n\nzü\r".encode()
+    chunks = [data[i : i + cut] for i in range(0, len(data), cut)]
+    assert list(_text_lines_of(iter(chunks))) == ["h", "x", "y", "", "zü"]
+    assert list(_text_lines_of(iter([b""]))) == []
+    assert list(_text_lines_of(iter([b"a", b"\r", b"\nb"]))) == ["a", "b"]
