@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.functions import (
+    has_digit,
     iso_utc_text_to_utc_wall,
+    lenient_double,
     local_date_stamp_of_utc_wall,
     year_text,
 )
 from tableflow.functions.time import DEFAULT_ZONE
+from tableflow.operators.ranking import top_k_per_group
 
 
 def _side_union(questions: DataFrame, answers: DataFrame, *cols: Column) -> DataFrame:
@@ -191,3 +194,24 @@ def posts_per_local_day(
         .groupBy("day")
         .agg(_count_if(q).alias("n_questions"), _count_if(~q).alias("n_answers"))
     )
+
+
+def top_answerers_per_year(answers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` owners with the most answer rows per creation year, with their mean score.
+
+    Rows with a NULL owner are not ranked; repeated rows count. Owners rank by answer rows,
+    most first, ties by owner text; ``avg_score`` is the mean of the owner's digit-holding
+    scores that read as numbers (others are left out, NULL when none). The per-(year,
+    owner) counts are partial-aggregated before the shuffle, and the ranking is a two-stage
+    exact top-k, so no year's owners are ever sorted in one task.
+    """
+    score = F.when(has_digit("Score"), lenient_double("Score"))
+    counts = (
+        answers.where(F.col("OwnerUserId").isNotNull())
+        .groupBy(year_text("CreationDate").alias("year"), F.col("OwnerUserId").alias("user_id"))
+        .agg(F.count(F.lit(1)).alias("n_answers"), F.avg(score).alias("avg_score"))
+    )
+    top = top_k_per_group(
+        counts, ["year"], [F.col("n_answers").desc(), F.col("user_id").asc()], k, "user_id"
+    )
+    return top.select("year", F.col("rank").cast("int").alias("rank"), "user_id", "n_answers", "avg_score")

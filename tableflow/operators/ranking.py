@@ -1,0 +1,40 @@
+"""Exact top-k rows per group without gathering a whole group into one task.
+
+A plain ``row_number()`` over ``PARTITION BY group`` sorts every row of a group in one task,
+so a group holding a large share of the rows becomes one huge task. Here rows are first
+spread over ``buckets`` sub-groups by a hash of a tie-breaking key; each sub-group keeps its
+own top k, and the final ranking runs over at most ``buckets * k`` candidates per group.
+The result is exact: every row of the overall top k is in the top k of its sub-group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group_cols: list[str],
+    order: list[Column],
+    k: int,
+    spread_col: str,
+    *,
+    buckets: int = 64,
+    rank_col: str = "rank",
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (which must be a total order).
+
+    ``spread_col`` spreads a group's rows over ``buckets`` sub-groups; ``order`` should end
+    with a unique tie-breaker so the ranking is deterministic.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(buckets)).alias("_bucket")
+    first = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    candidates = (
+        df.select("*", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)

@@ -66,3 +66,22 @@ def tag_year_scores(questions: DataFrame, post_tags: DataFrame) -> DataFrame:
         .agg(F.sum("s").alias("s"), F.sum("n").alias("n_rows"))
         .select("tag", "year", (F.col("s") / F.col("n_rows")).alias("avg_score"), "n_rows")
     )
+
+
+def tag_quarantine(post_tags: DataFrame, questions: DataFrame) -> DataFrame:
+    """Tag rows that cannot be used: an empty tag, or an Id that matches no question.
+
+    One row per offending post_tags row (repeats stay repeated): ``question_id``, ``tag``
+    as given, and ``reason`` - 'empty_tag' when the normalised tag is NULL or empty
+    (checked first), otherwise 'unknown_question'.
+    """
+    known = questions.select(F.col("Id").alias("question_id")).distinct().withColumn("known", F.lit(True))
+    rows = post_tags.select(
+        F.col("Id").alias("question_id"), F.col("Tag").alias("tag"), normalized_tag("Tag").alias("norm")
+    )
+    marked = rows.join(known, "question_id", "left")
+    reason = (
+        F.when(F.col("norm").isNull(), F.lit("empty_tag"))
+        .when(F.col("known").isNull(), F.lit("unknown_question"))
+    )
+    return marked.select("question_id", "tag", reason.alias("reason")).where(F.col("reason").isNotNull())

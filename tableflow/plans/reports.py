@@ -104,6 +104,11 @@ def posts_per_local_day(spark: SparkSession, folder: str) -> DataFrame:
     return posts.posts_per_local_day(*_posts(spark, folder))
 
 
+def top_answerers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten owners with the most answer rows per creation year."""
+    return posts.top_answerers_per_year(read_table(spark, folder, "answers"))
+
+
 # --- tags ----------------------------------------------------------------------------------
 
 def question_tag_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +130,13 @@ def tag_year_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tag_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag rows with an empty tag or an Id that matches no question."""
+    return tags.tag_quarantine(
+        read_table(spark, folder, "post_tags"), read_table(spark, folder, "questions")
+    )
+
+
 # --- line feeds ----------------------------------------------------------------------------
 
 def _data_lines(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -1,0 +1,20 @@
+"""The two-stage top-k equals a plain per-group ranking, also when one group holds most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tableflow.operators.ranking import top_k_per_group
+
+
+def test_top_k_equals_plain_ranking_with_a_hot_group(spark):
+    # Made-up scores: group "hot" holds most of the rows, with many ties on the score.
+    rows = [("hot", f"u{i:05d}", i % 37) for i in range(20000)]
+    rows += [(g, f"v{i}", i % 5) for g in ("a", "b", None) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, user string, n long")
+    order = [F.col("n").desc(), F.col("user").asc()]
+    got = top_k_per_group(df, ["g"], order, 7, "user", buckets=16)
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 7")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert got.where(F.col("g") == "hot").count() == 7
