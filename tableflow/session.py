@@ -33,8 +33,8 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
-        root = tempfile.mkdtemp(prefix="tableflow-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tableflow-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
