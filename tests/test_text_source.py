@@ -51,3 +51,30 @@ def test_splittable_reader_numbers_lines_across_splits(spark):
     assert all(rows[("big.txt", i + 1)] == f"line-{i:05d}" for i in range(1, 4001))
     assert rows[("small.txt", 2)] == "x"
     assert len(rows) == 4001 + 2
+
+
+def test_corrupt_compressed_files_fail_unless_tolerated(spark):
+    import gzip
+
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from tableflow.schemas import struct_from_fields
+    from tableflow.sources.csv import read_csv
+
+    root = tempfile.mkdtemp(prefix="gz-")
+    _write(root, "ok.csv.gz", gzip.compress(b"a,b\n1,x\n2,y\n"))
+    # Made up for the test: a file named like gzip whose bytes are not gzip data.
+    _write(root, "bad.csv.gz", b"\x1f\x8b\x08\x00 this is not deflate data at all")
+    pattern = f"{root}/*.csv.gz"
+    fails = (Py4JJavaError, PySparkException)
+    with pytest.raises(fails):
+        read_lines(spark, pattern).collect()
+    got = sorted(r.value for r in read_lines(spark, pattern, ignore_corrupt_files=True).collect())
+    assert got == ["1,x", "2,y", "a,b"]
+    schema = struct_from_fields([("a", "INTEGER", "NULLABLE"), ("b", "STRING", "NULLABLE")])
+    with pytest.raises(fails):
+        read_csv(spark, pattern, schema).collect()
+    rows = sorted(tuple(r) for r in read_csv(spark, pattern, schema, ignore_corrupt_files=True).collect())
+    assert rows == [(1, "x"), (2, "y")]
