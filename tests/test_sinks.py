@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -169,3 +171,16 @@ def test_transport_keeps_options_out_of_its_text():
     # Made up for the test: a credential that must never appear in text output.
     t = FolderTransport("/remote", options={"secret_key": "not-a-real-secret"})
     assert "not-a-real-secret" not in repr(t) and "not-a-real-secret" not in str(t)
+
+
+csv_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('a ,"\r\n\tü✓')), max_size=12))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(csv_text, csv_text), min_size=1, max_size=12))
+def test_csv_export_then_load_is_lossless(spark, rows):
+    work = tempfile.mkdtemp(prefix="csvprop-")
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "id long, a string, b string")
+    path = export_csv_file(spark, df, f"{work}/out.csv")
+    back = {r.id: (r.a, r.b) for r in read_csv(spark, path, df.schema, keep_empty_strings=True).collect()}
+    assert back == {i: ab for i, ab in enumerate(rows)}
