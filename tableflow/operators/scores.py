@@ -45,21 +45,12 @@ def score_value(score: Column | str = "Score", *, lenient: bool = False) -> Colu
     return lenient_double(score) if lenient else strict_double(score, "Score")
 
 
-def kept_scores(posts: DataFrame, *, lenient: bool = False) -> DataFrame:
-    """Rows whose score holds a digit, with ``owner``, ``year`` and numeric ``score``."""
-    return posts.where(has_digit("Score")).select(
-        F.col("OwnerUserId").alias("owner"),
-        year_text("CreationDate").alias("year"),
-        score_value("Score", lenient=lenient).alias("score"),
-    )
-
-
 def user_year_means(posts: DataFrame, value_name: str, *, lenient: bool = False) -> DataFrame:
     """Mean kept score per (owner, year); a group with no kept row does not exist."""
     return (
-        kept_scores(posts, lenient=lenient)
-        .groupBy(F.col("owner").alias(USER_COL), F.col("year").alias(YEAR_COL))
-        .agg(F.avg("score").alias(value_name))
+        posts.where(has_digit("Score"))
+        .groupBy(F.col("OwnerUserId").alias(USER_COL), year_text("CreationDate").alias(YEAR_COL))
+        .agg(F.avg(score_value("Score", lenient=lenient)).alias(value_name))
     )
 
 
@@ -77,10 +68,12 @@ def compare_user_year_means(
     side exists; a missing side gives NULL. ``with_flags`` names two boolean columns telling
     whether the left and the right group exist.
     """
+    cols = [USER_COL, YEAR_COL, left_name, right_name]
+    if not with_flags:
+        return left.join(right, on=[USER_COL, YEAR_COL], how="full").select(*cols)
     lhs = left.select(USER_COL, YEAR_COL, left_name, F.lit(True).alias("_left"))
     rhs = right.select(USER_COL, YEAR_COL, right_name, F.lit(True).alias("_right"))
     joined = lhs.join(rhs, on=[USER_COL, YEAR_COL], how="full")
-    cols = [USER_COL, YEAR_COL, left_name, right_name]
     if with_flags:
         cols += [
             F.coalesce(F.col("_left"), F.lit(False)).alias(with_flags[0]),
@@ -125,13 +118,13 @@ def relabel_user_year_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-def _tagged_kept(questions: DataFrame, answers: DataFrame, key: Column, lenient: bool = False) -> DataFrame:
+def _tagged_kept(questions: DataFrame, answers: DataFrame, key: Column) -> DataFrame:
     """Kept question and answer rows in one frame, with a side flag, a key and a score."""
     def side(df: DataFrame, is_question: bool) -> DataFrame:
         return df.where(has_digit("Score")).select(
             key.alias("key"),
             F.lit(is_question).alias("is_question"),
-            score_value("Score", lenient=lenient).alias("score"),
+            score_value("Score").alias("score"),
         )
     return side(questions, True).unionByName(side(answers, False))
 
@@ -190,12 +183,9 @@ def score_quantiles_by_year(
     )
 
 
-# Score text classes of the quality report, in the order they are tested.
-SCORE_CLASSES = ("null", "no_digit", "number", "invalid")
-
-
 def score_class(score: Column | str = "Score") -> Column:
-    """Class of a score text: 'null', 'no_digit', 'number' or 'invalid'."""
+    """Class of a score text, tested in this order: 'null' (NULL), 'no_digit', 'number'
+    (a decimal number, spaces allowed around it) or 'invalid' (a digit but no number)."""
     s = F.col(score) if isinstance(score, str) else score
     return (
         F.when(s.isNull(), F.lit("null"))
