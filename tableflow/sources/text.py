@@ -16,7 +16,7 @@ Two readers are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.operators.objects import text_lines
@@ -25,6 +25,16 @@ from tableflow.operators.objects import text_lines
 LF_OR_CRLF = "\r?\n"
 
 
+def source_file_path() -> Column:
+    """The scanned file's path as plain text.
+
+    ``_metadata.file_path`` is a percent-encoded URI (a space reads ``%20``); decoding it
+    with a literal '+' protected gives the path exactly as the file system names it.
+    """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded)
+
+
 def _with_relative_path(df: DataFrame, root: str | None) -> DataFrame:
     if root is None:
         return df
@@ -55,7 +65,7 @@ def read_lines(
     files = (
         spark.read.option("ignoreCorruptFiles", "true" if ignore_corrupt_files else "false")
         .text(pattern, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+        .select(source_file_path().alias("path"), F.col("value").alias("text"))
     )
     lines = files.select(
         "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")
@@ -68,7 +78,7 @@ def read_lines_splittable(
 ) -> DataFrame:
     """Like :func:`read_lines` but with files split across tasks (see the module notes)."""
     raw = spark.read.text(pattern).select(
-        F.col("_metadata.file_path").alias("path"),
+        source_file_path().alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         "value",

@@ -24,7 +24,7 @@ from tableflow.operators import records as rec
 from tableflow.operators.objects import text_lines
 from tableflow.sinks.topic import FORMAT as TOPIC_FORMAT
 from tableflow.sinks.topic import register as register_topic
-from tableflow.sources.text import LF_OR_CRLF
+from tableflow.sources.text import LF_OR_CRLF, source_file_path
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
@@ -46,7 +46,7 @@ def file_lines_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(pattern).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
+        source_file_path().alias("path"), F.col("value").alias("text")
     )
     return files.select(
         "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")

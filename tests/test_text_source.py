@@ -78,3 +78,10 @@ def test_corrupt_compressed_files_fail_unless_tolerated(spark):
         read_csv(spark, pattern, schema).collect()
     rows = sorted(tuple(r) for r in read_csv(spark, pattern, schema, ignore_corrupt_files=True).collect())
     assert rows == [(1, "x"), (2, "y")]
+
+
+def test_paths_come_back_as_named(spark):
+    root = tempfile.mkdtemp(prefix="names ")
+    _write(root, "dir/a b+c%41é.csv", b"x\n")
+    got = [tuple(r) for r in read_lines(spark, f"{root}/dir/*.csv", root=root).collect()]
+    assert got == [("dir/a b+c%41é.csv", 1, "x")]
