@@ -40,6 +40,10 @@ FROM question_means r FULL OUTER JOIN answer_means p
 """
 
 
+# Rows per file of the sharded user-year export.
+SHARD_ROWS = 500
+
+
 def _warehouse(spark: SparkSession, purpose: str) -> tuple[Warehouse, str]:
     work = new_work_dir(spark, purpose)
     db = f"tableflow_{purpose}_{run_id()}".replace("-", "_")
@@ -66,7 +70,9 @@ def user_year_scores_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Export the user-year report as a folder of CSV files and read them back together."""
     work = new_work_dir(spark, "csv_export_sharded")
-    out = export_csv_folder(scores_of(*_posts(spark, folder)), f"{work}/user_year_scores")
+    out = export_csv_folder(
+        scores_of(*_posts(spark, folder)), f"{work}/user_year_scores", max_rows_per_file=SHARD_ROWS
+    )
     return jobs.read_scores_csv(spark, out, keep_empty_strings=True)
 
 

@@ -26,15 +26,25 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def export_csv_folder(df: DataFrame, folder: str, num_files: int | None = None) -> str:
+def export_csv_folder(
+    df: DataFrame,
+    folder: str,
+    num_files: int | None = None,
+    max_rows_per_file: int | None = None,
+) -> str:
     """Write ``df`` as CSV files into a new folder, every file starting with the header.
 
-    Each task writes whole rows to its own file, so no row is split or written twice;
-    ``num_files`` repartitions first (a round-robin shuffle) to fix the file count. The
-    folder must not exist yet; Spark's commit protocol makes the files appear together.
+    Each task writes whole rows to its own files, so no row is split or written twice.
+    ``max_rows_per_file`` starts a new file (with its own header) after that many rows,
+    which bounds file sizes without a shuffle; ``num_files`` repartitions first (a
+    round-robin shuffle) to fix the number of writing tasks. The folder must not exist yet;
+    Spark's commit protocol makes the files appear together.
     """
     out = df.repartition(num_files) if num_files else df
-    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
+    writer = out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
+    writer.csv(folder)
     return folder
 
 

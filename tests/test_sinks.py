@@ -104,6 +104,14 @@ def test_csv_folder_export_has_a_header_per_file(spark):
             assert f.readline() == b"id,text\n"
     back = read_csv(spark, folder, df.schema, keep_empty_strings=True)
     assert sorted(back.collect(), key=lambda r: (r.id,)) == sorted(df.collect(), key=lambda r: (r.id,))
+    capped = export_csv_folder(df.coalesce(1), f"{work}/capped", max_rows_per_file=4)
+    files = sorted(p for p in os.listdir(capped) if p.startswith("part-"))
+    assert len(files) == 8
+    for p in files:
+        with open(os.path.join(capped, p), "rb") as f:
+            assert f.readline() == b"id,text\n"
+    back = read_csv(spark, capped, df.schema, keep_empty_strings=True)
+    assert sorted(back.collect(), key=lambda r: (r.id,)) == sorted(df.collect(), key=lambda r: (r.id,))
 
 
 def test_strict_load_rejects_records_that_do_not_fit(spark):
