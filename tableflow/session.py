@@ -61,10 +61,12 @@ def _fs(spark: SparkSession, p: str):
 
 
 def exists(spark: SparkSession, p: str) -> bool:
+    """Whether a file or folder exists."""
     return bool(_fs(spark, p).exists(_path(spark, p)))
 
 
 def mkdirs(spark: SparkSession, p: str) -> None:
+    """Create a folder and its parents when missing."""
     _fs(spark, p).mkdirs(_path(spark, p))
 
 

@@ -44,6 +44,7 @@ class FolderTransport:
         return f"FolderTransport({self.remote!r}, options=<{len(self._options)} hidden>)"
 
     def connect(self):
+        """Open the remote folder (created when missing); returns (file system, root)."""
         import pyarrow.fs as pafs
 
         if self._options:

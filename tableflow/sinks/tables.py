@@ -53,6 +53,7 @@ def open_warehouse(spark: SparkSession, database: str, root: str) -> Warehouse:
 
 
 def table_exists(spark: SparkSession, wh: Warehouse, name: str) -> bool:
+    """Whether table ``name`` exists in the warehouse's database."""
     return spark.catalog.tableExists(wh.table(name))
 
 

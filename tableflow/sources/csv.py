@@ -26,6 +26,7 @@ NULL_MARK = "
 
 
 def csv_read_options(*, multi_line: bool = True, keep_empty_strings: bool = False) -> dict:
+    """Reader options of a strict load (see the module notes)."""
     opts = {
         "header": "true",
         "sep": ",",
