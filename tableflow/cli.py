@@ -29,9 +29,9 @@ from tableflow.sources.text import read_lines
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m tableflow")
-    jobs = p.add_subparsers(dest="job", required=True)
+    sub = p.add_subparsers(dest="job", required=True)
 
-    elt = jobs.add_parser("elt", help="load, query, export, clean up and deliver")
+    elt = sub.add_parser("elt", help="load, query, export, clean up and deliver")
     elt.add_argument("--bucket", required=True, help="folder holding data/<table>.csv")
     elt.add_argument("--schema-fields", required=True, help="Parquet table of declared fields")
     elt.add_argument("--database", required=True, help="catalog database of the loaded tables")
@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     elt.add_argument("--remote", required=True, help="folder (or URI) receiving delivered files")
     elt.add_argument("--receipts", required=True, help="new folder for this run's receipts")
 
-    t2t = jobs.add_parser("text-to-table", help="name-file lines to a table")
+    t2t = sub.add_parser("text-to-table", help="name-file lines to a table")
     t2t.add_argument("--input", required=True, help="file pattern of the name files")
     t2t.add_argument("--output", required=True, help="table as database.table")
     t2t.add_argument("--warehouse", required=True, help="folder for the table's versions")
