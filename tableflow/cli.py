@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     t2t.add_argument("--output", required=True, help="table as database.table")
     t2t.add_argument("--warehouse", required=True, help="folder for the table's versions")
 
-    topic = jobs.add_parser("text-to-topic", help="publish every line of some files")
+    topic = sub.add_parser("text-to-topic", help="publish every line of some files")
     topic.add_argument("--input-file-pattern", required=True, help="files to read")
     topic.add_argument("--output-topic", required=True, help="topic folder")
     return p
