@@ -79,6 +79,15 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return out
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``."""
+    return [
+        st.getPath().getName()
+        for st in _fs(spark, folder).listStatus(_path(spark, folder))
+        if st.isDirectory()
+    ]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` when ``dst`` does not exist; False otherwise."""
     return bool(_fs(spark, src).rename(_path(spark, src), _path(spark, dst)))

@@ -12,6 +12,11 @@ already there and writes nothing, so the log is exactly once. The current report
 latest logged version of every group, turned into report rows: one row per group with
 both sides, and for groups with a NULL owner or year (which never match the other side)
 one row per side present, as in :func:`tableflow.operators.scores.user_year_scores`.
+
+The change log grows with every batch. :func:`compact_scores` writes the newest version of
+every group as a snapshot; readers then scan only the newest snapshot and the batches
+after it, so the cost of reading the report stays bounded by the number of groups plus the
+recent changes.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.functions import has_digit, strict_double, year_text
 from tableflow.operators.scores import ANSWERS_MEAN_COL, QUESTIONS_MEAN_COL, USER_COL, YEAR_COL
-from tableflow.session import exists, rename
+from tableflow.session import exists, list_dirs, rename
 
 LOG_SCHEMA = (
     "owner string, year string, q_sum double, q_n bigint, a_sum double, a_n bigint, batch_id bigint"
@@ -123,10 +128,54 @@ def report_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def current_scores(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The report as of the last committed micro-batch."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> int | None:
+    """Batch id covered by the newest snapshot in ``snapshot_dir``, if any."""
+    if not snapshot_dir or not exists(spark, snapshot_dir):
+        return None
+    ids = [int(n.split("=", 1)[1]) for n in list_dirs(spark, snapshot_dir) if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def latest_sums(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The newest logged side sums of every group, with the batch that logged them.
+
+    With a snapshot (see :func:`compact_scores`), only the snapshot and the batches after
+    it are read; older batch folders are pruned from the scan.
+    """
     log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    upto = _latest_snapshot(spark, snapshot_dir)
+    if upto is not None:
+        snap = spark.read.schema(LOG_SCHEMA).parquet(f"{snapshot_dir}/upto={upto}")
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     latest = log.groupBy("owner", "year").agg(
-        F.max_by(F.struct("q_sum", "q_n", "a_sum", "a_n"), F.col("batch_id")).alias("s")
+        F.max_by(F.struct("q_sum", "q_n", "a_sum", "a_n"), F.col("batch_id")).alias("s"),
+        F.max("batch_id").alias("batch_id"),
     )
-    return report_from_sums(latest.select("owner", "year", "s.*"))
+    return latest.select("owner", "year", "s.*", "batch_id")
+
+
+def compact_scores(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int | None:
+    """Write the newest version of every group as a snapshot; return the batch it covers.
+
+    The snapshot is written under a temporary name and renamed to ``upto=<batch>``, so a
+    reader sees it whole or not at all; an existing snapshot of that batch is kept.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    final = f"{snapshot_dir}/upto={upto}"
+    if exists(spark, final):
+        return upto
+    tmp = f"{snapshot_dir}/_incoming/{upto}-{uuid.uuid4().hex}"
+    latest_sums(spark, log_dir, snapshot_dir).where(F.col("batch_id") <= upto).write.mode(
+        "errorifexists"
+    ).parquet(tmp)
+    if not rename(spark, tmp, final) and not exists(spark, final):
+        raise RuntimeError(f"could not commit snapshot {upto}")
+    return upto
+
+
+def current_scores(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The report as of the last committed micro-batch."""
+    return report_from_sums(latest_sums(spark, log_dir, snapshot_dir))

@@ -60,13 +60,15 @@ def test_score_stream_matches_batch_report(spark, sf_dir):
     def part(df, i):
         return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == i)
 
-    log, ck = f"{work}/log", f"{work}/ck"
+    log, ck, snaps = f"{work}/log", f"{work}/ck", f"{work}/snapshots"
     for i in range(3):
         part(q, i).write.parquet(f"{work}/q/w{i}")
         part(a, i).write.parquet(f"{work}/a/w{i}")
         qs = spark.readStream.schema(q.schema).parquet(f"{work}/q/*/*.parquet")
         as_ = spark.readStream.schema(a.schema).parquet(f"{work}/a/*/*.parquet")
         ss.scores_stream(qs, as_, log, ck, trigger={"availableNow": True}).awaitTermination()
-    got = ss.current_scores(spark, log)
+        if i == 1:
+            assert ss.compact_scores(spark, log, snaps) is not None
     want = user_year_scores(q, a)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    for got in (ss.current_scores(spark, log), ss.current_scores(spark, log, snaps)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
