@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from tableflow.operators import records as rec
 from tableflow.operators.posts import row_digest
 from tableflow.operators.scores import user_year_scores
-from tableflow.session import run_id
 from tableflow.sinks.csv import export_csv_file, export_csv_folder
 from tableflow.sinks.delivery import FolderTransport, deliver
 from tableflow.sinks.tables import Warehouse, replace_table, staging_table, table_exists
@@ -174,23 +173,20 @@ def staged_export(
     ``staging_left`` (staging tables of this run still present), ``export_ok`` and
     ``exported_rows`` (rows in the exported file, NULL when the export failed).
     """
-    label = f"stage_{run_id()}".replace("-", "_")
     ok = True
     staged_name = None
     try:
-        with staging_table(spark, result, wh, label) as staged:
+        with staging_table(spark, result, wh, "stage") as staged:
             staged_name = staged.split(".")[-1].strip("`")
             export_csv_file(spark, spark.table(staged), export_path)
     except Exception:
         ok = False
     left = 1 if staged_name and table_exists(spark, wh, staged_name) else 0
-    status = spark.createDataFrame(
-        [(left, ok)], "staging_left bigint, export_ok boolean"
-    )
+    status = [F.lit(left).cast("bigint").alias("staging_left"), F.lit(ok).alias("export_ok")]
     if not ok:
-        return status.withColumn("exported_rows", F.lit(None).cast("bigint"))
+        return spark.range(1).select(*status, F.lit(None).cast("bigint").alias("exported_rows"))
     exported = read_scores_csv(spark, export_path).agg(F.count(F.lit(1)).alias("exported_rows"))
-    return status.crossJoin(exported)
+    return exported.select(*status, "exported_rows")
 
 
 # --- round trips ---------------------------------------------------------------------------
@@ -267,11 +263,11 @@ def warehouse_elt(
     on_step("query")
     result = user_year_scores(spark.table(wh.table("Questions")), spark.table(wh.table("Answers")))
     export_path = f"{bucket}/{data_prefix}/{export_name}"
-    label = f"stage_{run_id()}".replace("-", "_")
-    with staging_table(spark, result, wh, label) as staged:
+    with staging_table(spark, result, wh, "stage") as staged:
         on_step("export")
         export_csv_file(spark, spark.table(staged), export_path)
     on_step("deliver")
-    deliver(spark, list_objects(spark, bucket), transport, receipts_dir, prefix=data_prefix)
+    objects = list_objects(spark, bucket, prefix=data_prefix)
+    deliver(spark, objects, transport, receipts_dir, prefix=data_prefix)
     on_step("done")
     return read_scores_csv(spark, export_path)
