@@ -57,7 +57,7 @@ def export_csv_file(spark: SparkSession, df: DataFrame, path: str) -> str:
     one task, so this mode suits results that fit one writer; use
     :func:`export_csv_folder` for large results.
     """
-    parent, _, _ = path.rpartition("/")
+    parent = path.rpartition("/")[0] if "/" in path else "."
     tmp = f"{parent}/_export-{run_id()}"
     try:
         df.repartition(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
