@@ -22,6 +22,7 @@ from tableflow.functions.time import (
     iso_utc_text_to_utc_wall,
     local_date_stamp,
     local_date_stamp_of_utc_wall,
+    today_stamp,
 )
 
 __all__ = [
@@ -42,5 +43,6 @@ __all__ = [
     "split_fields",
     "strict_double",
     "strip_quotes_and_crlf",
+    "today_stamp",
     "year_text",
 ]

@@ -52,3 +52,8 @@ def iso_utc_text_to_utc_wall(c: Column | str) -> Column:
     parts = [F.substring(c, start, length).cast("int") for start, length in
              ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(c.rlike(ISO_UTC_PATTERN), F.try_make_timestamp_ntz(*parts))
+
+
+def today_stamp(zone: str = DEFAULT_ZONE) -> Column:
+    """Today's date in ``zone`` as ``YYYYMMDD``, taken from the query's start time."""
+    return local_date_stamp(F.current_timestamp(), zone)

@@ -53,3 +53,8 @@ def test_normalized_tag(spark):
     assert [r.n for r in df.select(tf.normalized_tag("t").alias("n")).collect()] == [
         "python", "spark", None, None, None, "äb"
     ]
+
+
+def test_today_stamp_is_eight_digits(spark):
+    got = spark.range(1).select(tf.today_stamp().alias("d")).first().d
+    assert len(got) == 8 and got.isdigit()
