@@ -172,12 +172,15 @@ def _text_lines_of(chunks: Iterator[bytes]) -> Iterator[str]:
     yield from parts
 
 
-def _gzip_is_whole(data: bytes) -> bool:
+def _gzip_is_readable(data: bytes) -> bool:
+    """Whether the data is whole gzip holding valid UTF-8 text (checked in one streaming pass)."""
+    dec = codecs.getincrementaldecoder("utf-8")()
     try:
-        for _ in _gunzip_chunks(data):
-            pass
+        for chunk in _gunzip_chunks(data):
+            dec.decode(chunk)
+        dec.decode(b"", final=True)
         return True
-    except (zlib.error, EOFError):
+    except (zlib.error, EOFError, UnicodeDecodeError):
         return False
 
 
@@ -186,7 +189,8 @@ def _gzip_line_batches(tolerant: bool):
 
     Lines leave in batches of at most 8,192, so memory stays bounded however large an
     object decompresses. With ``tolerant`` each object is first checked in a streaming pass
-    and skipped whole when it is not valid gzip; otherwise an invalid object fails the task.
+    and skipped whole when it is not valid gzip or not UTF-8 text; otherwise such an object
+    fails the task.
     """
     import pyarrow as pa
 
@@ -203,7 +207,7 @@ def _gzip_line_batches(tolerant: bool):
                 data = contents[i].as_py()
                 if data is None:
                     continue
-                if tolerant and not _gzip_is_whole(data):
+                if tolerant and not _gzip_is_readable(data):
                     continue
                 lines: list[str] = []
                 try:
@@ -241,8 +245,9 @@ def data_object_lines(
     """Lines of the data CSV and gzip-compressed CSV objects under ``folder``, any depth.
 
     Names whose last segment starts with '_' or '.' are not data. ``.gz`` objects are
-    decompressed; with ``tolerant`` an object that is not valid gzip is skipped whole,
-    otherwise the job fails on it. Text is UTF-8 split at CR LF, LF or a lone CR.
+    decompressed. With ``tolerant`` an object that cannot be decoded - not valid gzip, or
+    not valid UTF-8 - is skipped whole; otherwise the job fails on it. Text is split at
+    CR LF, LF or a lone CR.
     """
     name = F.col("name")
     last = F.element_at(F.split(name, "/", -1), -1)
@@ -254,9 +259,14 @@ def data_object_lines(
     picked = objects.where(cond & ends)
     is_gz = name.endswith(".gz")
     # Plain objects are split in the JVM; only compressed ones cross into Python.
-    plain = picked.where(~is_gz & F.col("content").isNotNull()).select(
-        "name", F.explode(text_lines(F.decode(F.col("content"), "UTF-8"))).alias("value")
-    )
+    raw_text = F.col("content").cast("string")
+    plain = picked.where(~is_gz & F.col("content").isNotNull())
+    if tolerant:
+        plain = plain.where(F.is_valid_utf8(raw_text))
+        text = raw_text
+    else:
+        text = F.validate_utf8(raw_text)
+    plain = plain.select("name", F.explode(text_lines(text)).alias("value"))
     unzipped = picked.where(is_gz).select("name", "content").mapInArrow(
         _gzip_line_batches(tolerant), "name string, value string"
     )

@@ -69,6 +69,8 @@ def test_tolerant_scan_skips_only_corrupt_objects(spark):
         ("data/a.csv", b"h\r\nx\ry\n\nz"),
         ("data/deep/b.csv.gz", gzip.compress(b"1\n2\n")),
         ("data/bad.csv.gz", b"\x1f\x8b broken"),  # made up for the test: corrupt gzip
+        ("data/latin.csv", "caf\xe9".encode("latin-1")),  # made up: not UTF-8
+        ("data/latin.csv.gz", gzip.compress("caf\xe9".encode("latin-1"))),
         ("data/_hidden.csv", b"no"),
         ("data/.dot.csv", b"no"),
         ("data/empty.csv", b""),
