@@ -23,6 +23,7 @@ from tableflow.sinks.delivery import FolderTransport, deliver
 from tableflow.sinks.tables import Warehouse, replace_table, staging_table, table_exists
 from tableflow.sinks.topic import publish, read_topic
 from tableflow.sources.csv import read_csv
+from tableflow.sources.csv_ranges import DEFAULT_RANGE_BYTES, read_csv_ranges
 from tableflow.sources.objects import list_objects
 from tableflow.sources.text import read_lines, skip_first_line
 
@@ -52,16 +53,23 @@ def load_csv_tables(
     schemas: dict[str, T.StructType],
     *,
     on_step: Step = _no_step,
+    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> None:
     """Replace each table ``name`` with the CSV file ``files[name]`` loaded by its schema.
 
-    Loads run concurrently (a multi-line CSV file is read by one task, so several files are
-    best read side by side). A load that fails leaves its previous table in place; the
-    first failure is raised once every load has finished.
+    Files are split into byte ranges of ``range_bytes`` read by many tasks (see
+    :mod:`tableflow.sources.csv_ranges`); ``range_bytes=None`` reads each file in one task,
+    which also accepts files with stray quotes or lone-CR line ends. Loads run
+    concurrently. A load that fails leaves its previous table in place; the first failure
+    is raised once every load has finished.
     """
     def load(name: str) -> None:
         on_step(f"load:{name}")
-        replace_table(spark, read_csv(spark, files[name], schemas[name]), wh, name)
+        if range_bytes:
+            df = read_csv_ranges(spark, files[name], schemas[name], range_bytes=range_bytes)
+        else:
+            df = read_csv(spark, files[name], schemas[name])
+        replace_table(spark, df, wh, name)
 
     with ThreadPoolExecutor(max_workers=max(1, len(files))) as pool:
         futures = [pool.submit(load, name) for name in files]
@@ -244,6 +252,7 @@ def warehouse_elt(
     data_prefix: str = "data",
     export_name: str = "final_grouped.csv",
     on_step: Step = _no_step,
+    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> DataFrame:
     """Load, query, stage, export, clean up and deliver, stopping at the first failure.
 
@@ -256,10 +265,11 @@ def warehouse_elt(
 
     Every step replaces its output whole, so running the job again after a stop at any
     point ends in the same tables, export and remote files. ``on_step`` is called with the
-    name of each step as it starts. Returns the exported file read back.
+    name of each step as it starts; ``range_bytes`` is passed to :func:`load_csv_tables`.
+    Returns the exported file read back.
     """
     files = {t: f"{bucket}/{data_prefix}/{t}.csv" for t in tables}
-    load_csv_tables(spark, wh, files, schemas, on_step=on_step)
+    load_csv_tables(spark, wh, files, schemas, on_step=on_step, range_bytes=range_bytes)
     on_step("query")
     result = user_year_scores(spark.table(wh.table("Questions")), spark.table(wh.table("Answers")))
     export_path = f"{bucket}/{data_prefix}/{export_name}"

@@ -1,0 +1,185 @@
+"""Parallel strict CSV loads: multi-line CSV files split into byte ranges.
+
+Spark reads a CSV file whose quoted fields may hold line breaks in one task, because a
+record boundary cannot be found from an arbitrary offset. For files quoted the usual way
+(every double quote either opens or closes a quoted field, or is one of a doubled pair
+inside it - as :mod:`tableflow.sinks.csv` writes them), it can: a byte lies inside quotes
+exactly when an odd number of quotes precede it in the file. The load therefore runs as
+
+1. one descriptor row per byte range of every file, spread over tasks;
+2. a pass counting the quotes of each range;
+3. a running sum of those counts per file (a window over the small descriptor table),
+   which tells each range whether it starts inside quotes;
+4. a pass in which every range cuts out the records that start inside it - a record
+   starts after a line break outside quotes - reading past its end to finish the last one;
+5. ``from_csv`` with the same strict options as :func:`tableflow.sources.csv.read_csv`.
+
+Memory per task is bounded by the range size (about three bytes per byte), not the file.
+Results equal the one-task reader's: header skipped once per file, blank lines skipped, a
+final CR of a CR LF break dropped, strict field counts and types. Files whose quotes do not
+follow that quoting (a stray quote inside an unquoted field) must use the one-task reader.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tableflow.sources.csv import NULL_MARK
+
+DEFAULT_RANGE_BYTES = 64 << 20
+_READ_CHUNK = 8 << 20
+_QUOTE, _LF = 34, 10
+
+
+def _open(path: str):
+    import pyarrow.fs as pafs
+
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    fs, p = pafs.FileSystem.from_uri(path)
+    return fs.open_input_file(p)
+
+
+def _count_quotes(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        counts = []
+        for path, start, end in zip(cols["path"], cols["start"], cols["end"]):
+            n = 0
+            with _open(path) as f:
+                f.seek(start)
+                left = end - start
+                while left > 0:
+                    chunk = f.read(min(_READ_CHUNK, left))
+                    if not chunk:
+                        break
+                    n += chunk.count(b'"')
+                    left -= len(chunk)
+            counts.append(n)
+        yield pa.RecordBatch.from_pydict({**cols, "quotes": counts})
+
+
+def _boundaries(buf: bytes, base: int, parity: int) -> np.ndarray:
+    """Absolute positions of the line breaks outside quotes in ``buf``.
+
+    ``parity`` is the quote parity just before ``buf[0]``, which sits at offset ``base``.
+    """
+    arr = np.frombuffer(buf, dtype=np.uint8)
+    quote = (arr == _QUOTE).view(np.uint8)
+    inside = np.bitwise_xor.accumulate(quote) ^ quote ^ parity
+    return np.flatnonzero((arr == _LF) & (inside == 0)) + base
+
+
+def _range_records(path: str, start: int, end: int, length: int, parity: int) -> Iterator[str]:
+    """Records starting in [start, end) of one file, line break and final CR removed."""
+    base = start - 1 if start > 0 else 0
+    with _open(path) as f:
+        f.seek(base)
+        buf = f.read(end - base)
+        if start > 0 and buf[:1] == b'"':
+            parity ^= 1
+        nls = _boundaries(buf, base, parity)
+        # Read on until a boundary at or after end - 1 closes the last record of the range.
+        while (len(nls) == 0 or nls[-1] < end - 1) and base + len(buf) < length:
+            tail_parity = (parity + buf.count(b'"')) & 1
+            more = f.read(_READ_CHUNK)
+            if not more:
+                break
+            extra = _boundaries(more, base + len(buf), tail_parity)
+            buf += more
+            nls = np.concatenate([nls, extra])
+    starts = nls + 1
+    if start == 0:
+        starts = np.concatenate([[0], starts])
+    starts = starts[(starts >= start) & (starts < end)]
+    stops = np.searchsorted(nls, starts)
+    for s, i in zip(starts.tolist(), stops.tolist()):
+        stop = int(nls[i]) if i < len(nls) else base + len(buf)
+        text = buf[s - base : stop - base].decode("utf-8")
+        if text.endswith("\r"):
+            text = text[:-1]
+        if text:
+            yield text
+
+
+def _cut_records(batches):
+    import pyarrow as pa
+
+    schema = pa.schema(
+        [("path", pa.string()), ("start", pa.int64()), ("seq", pa.int64()), ("record", pa.string())]
+    )
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {"path": [], "start": [], "seq": [], "record": []}
+        for path, start, end, length, odd in zip(
+            cols["path"], cols["start"], cols["end"], cols["length"], cols["odd"]
+        ):
+            for seq, text in enumerate(_range_records(path, start, end, length, int(odd))):
+                out["path"].append(path)
+                out["start"].append(start)
+                out["seq"].append(seq)
+                out["record"].append(text)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def read_csv_ranges(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    *,
+    range_bytes: int = DEFAULT_RANGE_BYTES,
+    keep_empty_strings: bool = False,
+) -> DataFrame:
+    """Strict load of CSV files at ``path`` against ``schema``, split into byte ranges.
+
+    Same result as :func:`tableflow.sources.csv.read_csv` for files quoted as described in
+    the module notes, with every file read by many tasks.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    last = F.greatest(F.col("length") - 1, F.lit(0)).cast("long")
+    steps = F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long"))
+    ranges = files.select("path", "length", F.explode(steps).alias("start")).withColumn(
+        "end", F.least(F.col("start") + F.lit(range_bytes).cast("long"), F.col("length"))
+    )
+    n = max(1, ranges.count())
+    counted = ranges.repartition(n, "path", "start").mapInArrow(
+        _count_quotes, "path string, length long, start long, end long, quotes long"
+    )
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    odd = (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2).cast("int")
+    described = counted.select("path", "start", "end", "length", odd.alias("odd"))
+    records = described.repartition(n, "path", "start").mapInArrow(
+        _cut_records, "path string, start long, seq long, record string"
+    )
+    # The first record of each file is its header.
+    body = records.where(~((F.col("start") == 0) & (F.col("seq") == 0)))
+    opts = {
+        "sep": ",",
+        "quote": '"',
+        "escape": '"',
+        "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        # As in the file reader: '' and "" both load as NULL, unless '' is to be kept.
+        "nullValue": NULL_MARK if keep_empty_strings else "",
+        "emptyValue": "",
+    }
+    parsed = body.select(F.from_csv("record", _ddl(schema), opts).alias("r")).select("r.*")
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if not f.nullable:
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"required field {f.name} is empty"))).otherwise(c)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return parsed.select(*cols)

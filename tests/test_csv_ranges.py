@@ -1,0 +1,61 @@
+"""Range-split CSV loads equal the one-task strict reader, whatever the range size."""
+
+from __future__ import annotations
+
+import tempfile
+
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+from tableflow.schemas import struct_from_fields
+from tableflow.sinks.csv import export_csv_file, export_csv_folder
+from tableflow.sources.csv import read_csv
+from tableflow.sources.csv_ranges import read_csv_ranges
+
+SCHEMA = struct_from_fields([("id", "INTEGER", "REQUIRED"), ("a", "STRING", "NULLABLE"), ("b", "STRING", "NULLABLE")])
+
+# Made-up values with the characters that make CSV records span lines.
+ODD = ["plain", "two\nlines", 'say "hi"', "cr\r\nlf", "\r", '""', ",", "", None, "ü ✓", "\n\n", '"\n"']
+
+
+def _rows(n):
+    return [(i, ODD[i % len(ODD)], ODD[(i * 7 + 3) % len(ODD)]) for i in range(n)]
+
+
+@pytest.mark.parametrize("range_bytes", [7, 64, 1000, 1 << 20])
+def test_ranges_equal_one_task_reader(spark, range_bytes):
+    work = tempfile.mkdtemp(prefix="ranges-")
+    df = spark.createDataFrame(_rows(300), "id long, a string, b string")
+    folder = export_csv_folder(df, f"{work}/parts", num_files=3)
+    for keep in (False, True):
+        want = sorted(map(tuple, read_csv(spark, folder, SCHEMA, keep_empty_strings=keep).collect()))
+        got = sorted(map(tuple, read_csv_ranges(spark, folder, SCHEMA, range_bytes=range_bytes,
+                                                keep_empty_strings=keep).collect()))
+        assert got == want
+
+
+odd_text = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('a,"\r\n ')), max_size=8))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(odd_text, odd_text), min_size=1, max_size=25), st.integers(1, 40))
+def test_ranges_property(spark, rows, range_bytes):
+    work = tempfile.mkdtemp(prefix="rangesprop-")
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "id long, a string, b string")
+    path = export_csv_file(spark, df, f"{work}/one.csv")
+    want = sorted(map(tuple, read_csv(spark, path, SCHEMA, keep_empty_strings=True).collect()))
+    got = sorted(map(tuple, read_csv_ranges(spark, path, SCHEMA, range_bytes=range_bytes,
+                                            keep_empty_strings=True).collect()))
+    assert got == want
+
+
+def test_ranges_reject_records_that_do_not_fit(spark):
+    work = tempfile.mkdtemp(prefix="rangesbad-")
+    for name, data in {"short": b"id,a,b\n1,x,y\n2,x\n", "type": b"id,a,b\nabc,x,y\n", "req": b"id,a,b\n,x,y\n"}.items():
+        with open(f"{work}/{name}.csv", "wb") as f:
+            f.write(data)
+        with pytest.raises((Py4JJavaError, PySparkException)):
+            read_csv_ranges(spark, f"{work}/{name}.csv", SCHEMA, range_bytes=4).collect()
