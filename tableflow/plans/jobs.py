@@ -206,9 +206,18 @@ def csv_round_trip(
     folder: str,
     *,
     keep_empty_strings: bool = False,
+    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> DataFrame:
-    """Write ``df`` as CSV files into ``folder`` and load them back against ``schema``."""
+    """Write ``df`` as CSV files into ``folder`` and load them back against ``schema``.
+
+    The load splits the files into byte ranges (``range_bytes=None`` reads each file in
+    one task).
+    """
     export_csv_folder(df, folder)
+    if range_bytes:
+        return read_csv_ranges(
+            spark, folder, schema, range_bytes=range_bytes, keep_empty_strings=keep_empty_strings
+        )
     return read_csv(spark, folder, schema, keep_empty_strings=keep_empty_strings)
 
 
