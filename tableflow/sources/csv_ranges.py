@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableflow.sources.csv import NULL_MARK
+from tableflow.sources.csv import NULL_MARK, read_csv
 
 DEFAULT_RANGE_BYTES = 64 << 20
 _READ_CHUNK = 8 << 20
@@ -144,9 +144,14 @@ def read_csv_ranges(
     """Strict load of CSV files at ``path`` against ``schema``, split into byte ranges.
 
     Same result as :func:`tableflow.sources.csv.read_csv` for files quoted as described in
-    the module notes, with every file read by many tasks.
+    the module notes, with every file larger than ``range_bytes`` read by many tasks. When
+    no file is larger than one range, the one-task reader does the same work directly.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length")
+    largest = files.agg(F.max("length")).first()[0] or 0
+    if largest <= range_bytes:
+        # Every file is a single range: one task per file either way, with less overhead.
+        return read_csv(spark, path, schema, keep_empty_strings=keep_empty_strings)
     last = F.greatest(F.col("length") - 1, F.lit(0)).cast("long")
     steps = F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "length", F.explode(steps).alias("start")).withColumn(

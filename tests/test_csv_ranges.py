@@ -59,3 +59,11 @@ def test_ranges_reject_records_that_do_not_fit(spark):
             f.write(data)
         with pytest.raises((Py4JJavaError, PySparkException)):
             read_csv_ranges(spark, f"{work}/{name}.csv", SCHEMA, range_bytes=4).collect()
+
+
+def test_documents_through_small_ranges(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="rangesdocs-")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder = export_csv_folder(docs, f"{work}/docs", num_files=2)
+    back = read_csv_ranges(spark, folder, docs.schema, range_bytes=65536, keep_empty_strings=True)
+    assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
