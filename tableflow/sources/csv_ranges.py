@@ -25,47 +25,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableflow.sources.csv import NULL_MARK, read_csv
+from tableflow.sources.ranges import (
+    DEFAULT_RANGE_BYTES,
+    RANGE_SCHEMA,
+    READ_CHUNK,
+    byte_counter,
+    file_ranges,
+    hits_before,
+    largest_file,
+    list_files,
+    open_input,
+)
 
-DEFAULT_RANGE_BYTES = 64 << 20
-_READ_CHUNK = 8 << 20
 _QUOTE, _LF = 34, 10
 
 
-def _open(path: str):
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    fs, p = pafs.FileSystem.from_uri(path)
-    return fs.open_input_file(p)
-
-
-def _count_quotes(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        counts = []
-        for path, start, end in zip(cols["path"], cols["start"], cols["end"]):
-            n = 0
-            with _open(path) as f:
-                f.seek(start)
-                left = end - start
-                while left > 0:
-                    chunk = f.read(min(_READ_CHUNK, left))
-                    if not chunk:
-                        break
-                    n += chunk.count(b'"')
-                    left -= len(chunk)
-            counts.append(n)
-        yield pa.RecordBatch.from_pydict({**cols, "quotes": counts})
-
-
 def _boundaries(buf: bytes, base: int, parity: int) -> np.ndarray:
     """Absolute positions of the line breaks outside quotes in ``buf``.
 
@@ -80,7 +59,7 @@ def _boundaries(buf: bytes, base: int, parity: int) -> np.ndarray:
 def _range_records(path: str, start: int, end: int, length: int, parity: int) -> Iterator[str]:
     """Records starting in [start, end) of one file, line break and final CR removed."""
     base = start - 1 if start > 0 else 0
-    with _open(path) as f:
+    with open_input(path) as f:
         f.seek(base)
         buf = f.read(end - base)
         if start > 0 and buf[:1] == b'"':
@@ -89,7 +68,7 @@ def _range_records(path: str, start: int, end: int, length: int, parity: int) ->
         # Read on until a boundary at or after end - 1 closes the last record of the range.
         while (len(nls) == 0 or nls[-1] < end - 1) and base + len(buf) < length:
             tail_parity = (parity + buf.count(b'"')) & 1
-            more = f.read(_READ_CHUNK)
+            more = f.read(READ_CHUNK)
             if not more:
                 break
             extra = _boundaries(more, base + len(buf), tail_parity)
@@ -147,22 +126,13 @@ def read_csv_ranges(
     the module notes, with every file larger than ``range_bytes`` read by many tasks. When
     no file is larger than one range, the one-task reader does the same work directly.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "length")
-    largest = files.agg(F.max("length")).first()[0] or 0
-    if largest <= range_bytes:
+    files = list_files(spark, path)
+    if largest_file(files) <= range_bytes:
         # Every file is a single range: one task per file either way, with less overhead.
         return read_csv(spark, path, schema, keep_empty_strings=keep_empty_strings)
-    last = F.greatest(F.col("length") - 1, F.lit(0)).cast("long")
-    steps = F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long"))
-    ranges = files.select("path", "length", F.explode(steps).alias("start")).withColumn(
-        "end", F.least(F.col("start") + F.lit(range_bytes).cast("long"), F.col("length"))
-    )
-    n = max(1, ranges.count())
-    counted = ranges.repartition(n, "path", "start").mapInArrow(
-        _count_quotes, "path string, length long, start long, end long, quotes long"
-    )
-    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    odd = (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2).cast("int")
+    ranges, n = file_ranges(files, range_bytes)
+    counted = ranges.mapInArrow(byte_counter(b'"'), RANGE_SCHEMA + ", hits long")
+    odd = (hits_before(counted) % 2).cast("int")
     described = counted.select("path", "start", "end", "length", odd.alias("odd"))
     records = described.repartition(n, "path", "start").mapInArrow(
         _cut_records, "path string, start long, seq long, record string"

@@ -1,25 +1,35 @@
 """Text files as lines: one row per line with the file's path and the line's number.
 
-Two readers are offered:
-
-* :func:`read_lines` (default) reads each file whole (``wholetext``) and splits it into
-  lines with built-in expressions. Lines keep everything but their break - byte-order
-  marks, quotes, a lone CR inside a line - and line numbers come from the split position,
-  so header skipping is exact with no shuffle. A file is one row, so each file must fit in
-  an executor's memory (Spark caps a row at 2 GiB); many files read in parallel.
-* :func:`read_lines_splittable` reads with Spark's line reader, which splits large files
-  across tasks. That reader ends lines at LF, CR LF or a lone CR and drops a UTF-8
-  byte-order mark at the start of a file. Line numbers are rebuilt from the scan order
-  within each file split plus the line counts of the splits before it; the only shuffle is
-  one of the lines keyed by (file, split), whose groups are bounded by the split size.
+Lines keep everything but their break - byte-order marks, quotes, a lone CR inside a line;
+a line ends at LF and a CR right before the LF belongs to the break; a final break adds no
+empty line. Two plans give the same rows:
+
+* files no larger than one range are read whole (``wholetext``) and split with built-in
+  expressions; line numbers come from the split position, with no shuffle. Compressed
+  files always take this path (their codecs cannot be split);
+* when a file is larger than ``range_bytes``, every file is cut into byte ranges read by
+  many tasks: line breaks are counted per range, a running sum per file gives each range
+  the number of its first line, and each range emits the lines that start inside it
+  (reading past its end to finish the last one). Memory per task is bounded by the range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.operators.objects import text_lines
+from tableflow.sources.ranges import (
+    DEFAULT_RANGE_BYTES,
+    RANGE_SCHEMA,
+    READ_CHUNK,
+    byte_counter,
+    file_ranges,
+    hits_before,
+    list_files,
+    open_input,
+)
 
 # A line ends at LF; a CR right before the LF belongs to the break.
 LF_OR_CRLF = "\r?\n"
@@ -55,13 +65,25 @@ def read_lines(
     breaks: str = LF_OR_CRLF,
     root: str | None = None,
     ignore_corrupt_files: bool = False,
+    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> DataFrame:
     """Lines of every file matching ``pattern``: ``path``, ``line_no`` (from 1), ``value``.
 
-    A final break adds no empty line; an empty file gives no line. ``root`` turns paths into
-    names relative to it. Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
-    ``ignore_corrupt_files`` skips files that cannot be read instead of failing.
+    An empty file gives no line. ``root`` turns paths into names relative to it.
+    Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
+    ``ignore_corrupt_files`` skips files that cannot be read instead of failing. Files
+    larger than ``range_bytes`` are split across tasks (see the module notes); ``breaks``
+    other than LF / CR LF, ``ignore_corrupt_files`` and ``range_bytes=None`` always read
+    whole files.
     """
+    if range_bytes and breaks == LF_OR_CRLF and not ignore_corrupt_files:
+        files = list_files(spark, pattern)
+        compressed = F.lower(F.col("path")).rlike(COMPRESSED_SUFFIX)
+        largest, packed = files.agg(
+            F.max("length"), F.max(compressed.cast("int"))
+        ).first()
+        if (largest or 0) > range_bytes and not packed:
+            return _with_relative_path(_lines_by_ranges(files, range_bytes), root)
     files = (
         spark.read.option("ignoreCorruptFiles", "true" if ignore_corrupt_files else "false")
         .text(pattern, wholetext=True)
@@ -73,28 +95,63 @@ def read_lines(
     return _with_relative_path(lines, root)
 
 
-def read_lines_splittable(
-    spark: SparkSession, pattern: str, *, root: str | None = None
-) -> DataFrame:
-    """Like :func:`read_lines` but with files split across tasks (see the module notes)."""
-    raw = spark.read.text(pattern).select(
-        source_file_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("rid"),
-        "value",
-    )
-    in_block = raw.withColumn(
-        "n", F.row_number().over(Window.partitionBy("path", "block").orderBy("rid"))
-    )
-    sizes = in_block.groupBy("path", "block").agg(F.max("n").alias("lines"))
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "path", "block", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("offset")
+# File name endings of compressed files, which Spark decompresses and cannot split.
+COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy|xz)\z"
+
+
+def _range_lines(path: str, start: int, end: int, length: int, lines_before: int):
+    """(line number, text) of the lines starting in [start, end) of one file."""
+    base = start - 1 if start > 0 else 0
+    with open_input(path) as f:
+        f.seek(base)
+        buf = f.read(end - base)
+        nl = np.flatnonzero(np.frombuffer(buf, dtype=np.uint8) == 10) + base
+        # Read on until a break at or after end - 1 closes the last line of the range.
+        while (len(nl) == 0 or nl[-1] < end - 1) and base + len(buf) < length:
+            more = f.read(READ_CHUNK)
+            if not more:
+                break
+            extra = np.flatnonzero(np.frombuffer(more, dtype=np.uint8) == 10) + base + len(buf)
+            buf += more
+            nl = np.concatenate([nl, extra])
+    starts = nl + 1
+    if start == 0:
+        starts = np.concatenate([[0], starts])
+    starts = starts[(starts >= start) & (starts < end)]
+    first = int(np.searchsorted(nl, start))
+    for s in starts.tolist():
+        i = int(np.searchsorted(nl, s))
+        stop = int(nl[i]) if i < len(nl) else base + len(buf)
+        raw = buf[s - base : stop - base]
+        if raw.endswith(b"\r"):
+            raw = raw[:-1]
+        yield lines_before + (i - first) + 1, raw.decode("utf-8")
+
+
+def _cut_lines(batches):
+    import pyarrow as pa
+
+    schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {"path": [], "line_no": [], "value": []}
+        for path, start, end, length, before in zip(
+            cols["path"], cols["start"], cols["end"], cols["length"], cols["before"]
+        ):
+            for no, text in _range_lines(path, start, end, length, before):
+                out["path"].append(path)
+                out["line_no"].append(no)
+                out["value"].append(text)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def _lines_by_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    ranges, n = file_ranges(files, range_bytes)
+    counted = ranges.mapInArrow(byte_counter(b"\n"), RANGE_SCHEMA + ", hits long")
+    described = counted.select("path", "start", "end", "length", hits_before(counted).alias("before"))
+    return described.repartition(n, "path", "start").mapInArrow(
+        _cut_lines, "path string, line_no long, value string"
     )
-    lines = in_block.join(offsets, ["path", "block"]).select(
-        "path", (F.col("offset") + F.col("n")).cast("bigint").alias("line_no"), "value"
-    )
-    return _with_relative_path(lines, root)
 
 
 def skip_first_line(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tableflow.sources.text import read_lines, read_lines_splittable, skip_first_line
+import pytest
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from tableflow.sources.text import read_lines, skip_first_line
 
 
 def _write(root: str, name: str, data: bytes) -> None:
@@ -33,30 +38,58 @@ def test_whole_file_lines_keep_everything_but_the_break(spark):
     assert skipped == sorted(["a", "", "H", "b"])
 
 
-def test_splittable_reader_numbers_lines_across_splits(spark):
+def test_split_reader_numbers_lines_across_ranges(spark):
     root = tempfile.mkdtemp(prefix="split-")
     body = "".join(f"line-{i:05d}\n" for i in range(1, 4001))
     _write(root, "big.txt", ("H\n" + body).encode())
     _write(root, "small.txt", b"H\nx\n")
-    key = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "4096")
-    try:
-        lines = read_lines_splittable(spark, f"{root}/*.txt", root=root)
-        assert spark.read.text(f"{root}/big.txt").rdd.getNumPartitions() > 1
-        rows = {(r.path, r.line_no): r.value for r in lines.collect()}
-    finally:
-        spark.conf.set(key, before)
+    rows = {(r.path, r.line_no): r.value for r in read_lines(spark, f"{root}/*.txt", root=root, range_bytes=4096).collect()}
     assert rows[("big.txt", 1)] == "H"
     assert all(rows[("big.txt", i + 1)] == f"line-{i:05d}" for i in range(1, 4001))
     assert rows[("small.txt", 2)] == "x"
     assert len(rows) == 4001 + 2
 
 
+ODD_FILES = {
+    "bom.csv": "\ufeffH,x\r\na,b\r\n\r\nq\rr\nlast".encode(),
+    "plain.csv": b"H\na\n\nH\nb\n",
+    "crlf.csv": b"H\r\n\r\n\r\nend\r\n",
+    "empty.csv": b"",
+    "one.csv": "\u00fc\u2713 no break".encode(),
+}
+
+
+@pytest.mark.parametrize("range_bytes", [1, 2, 3, 5, 8, 13])
+def test_split_reader_equals_whole_file_reader(spark, range_bytes):
+    root = tempfile.mkdtemp(prefix="splitodd-")
+    for name, data in ODD_FILES.items():
+        _write(root, f"d/{name}", data)
+    pattern = f"{root}/d/*.csv"
+    whole = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=None).collect()))
+    split = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=range_bytes).collect()))
+    assert split == whole
+
+
+line_bytes = st.binary(min_size=0, max_size=40).map(
+    lambda b: bytes(c for c in b if c in b"ab\r\n\"").decode()
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_bytes, min_size=1, max_size=4), st.integers(1, 9))
+def test_split_reader_property(spark, texts, range_bytes):
+    root = tempfile.mkdtemp(prefix="splitprop-")
+    for i, t in enumerate(texts):
+        _write(root, f"p/f{i}.txt", t.encode())
+    pattern = f"{root}/p/*.txt"
+    whole = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=None).collect()))
+    split = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=range_bytes).collect()))
+    assert split == whole
+
+
 def test_corrupt_compressed_files_fail_unless_tolerated(spark):
     import gzip
 
-    import pytest
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
