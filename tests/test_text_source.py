@@ -1,4 +1,4 @@
-"""Text files as numbered lines: whole-file and splittable readers, header skipping."""
+"""Text files as numbered lines: whole-file and range-split reads, header skipping."""
 
 from __future__ import annotations
 
