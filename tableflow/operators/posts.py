@@ -215,3 +215,38 @@ def top_answerers_per_year(answers: DataFrame, k: int = 10) -> DataFrame:
         counts, ["year"], [F.col("n_answers").desc(), F.col("user_id").asc()], k, "user_id"
     )
     return top.select("year", F.col("rank").cast("int").alias("rank"), "user_id", "n_answers", "avg_score")
+
+
+def answer_latency_by_year(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Hours from question to answer, per creation-year text of the answer.
+
+    Only answers and questions whose CreationDate is exactly ``YYYY-MM-DDTHH:MM:SSZ`` take
+    part; a question Id with several rows counts from its earliest instant. Answers whose
+    ParentId matches no such question are left out. Per answer year: ``n_answers`` (answer
+    rows, repeats counted), ``n_before_question`` (answers dated before their question),
+    ``avg_lag_hours`` and ``max_lag_hours``. Questions are reduced to one row per Id
+    before the join, so the join key is unique on that side.
+    """
+    asked = (
+        questions.select(F.col("Id").alias("ParentId"), iso_utc_text_to_utc_wall(F.col("CreationDate")).alias("q_at"))
+        .where(F.col("q_at").isNotNull())
+        .groupBy("ParentId")
+        .agg(F.min("q_at").alias("q_at"))
+    )
+    answered = answers.select(
+        "ParentId",
+        year_text("CreationDate").alias("year"),
+        iso_utc_text_to_utc_wall(F.col("CreationDate")).alias("a_at"),
+    ).where(F.col("a_at").isNotNull())
+    lag = F.timestamp_diff("SECOND", F.col("q_at"), F.col("a_at")) / F.lit(3600.0)
+    return (
+        answered.join(asked, "ParentId")
+        .select("year", lag.alias("lag"))
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("n_answers"),
+            F.count(F.when(F.col("lag") < 0, F.lit(1))).alias("n_before_question"),
+            F.avg("lag").alias("avg_lag_hours"),
+            F.max("lag").alias("max_lag_hours"),
+        )
+    )

@@ -104,6 +104,12 @@ def posts_per_local_day(spark: SparkSession, folder: str) -> DataFrame:
     return posts.posts_per_local_day(*_posts(spark, folder))
 
 
+def answer_latency_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from question to answer per answer creation year."""
+    q, a = _posts(spark, folder)
+    return posts.answer_latency_by_year(a, q)
+
+
 def top_answerers_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ten owners with the most answer rows per creation year."""
     return posts.top_answerers_per_year(read_table(spark, folder, "answers"))
