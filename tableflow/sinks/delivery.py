@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets
+from tableflow.sources.ranges import open_input
 
 RECEIPT_SCHEMA = "target_name string, source_name string, size bigint"
 _COPY_CHUNK = 8 << 20
@@ -47,11 +48,10 @@ class FolderTransport:
         """Open the remote folder (created when missing); returns (file system, root)."""
         import pyarrow.fs as pafs
 
+        fs, root = pafs.FileSystem.from_uri(self.remote)
         if self._options:
-            fs, root = pafs.FileSystem.from_uri(self.remote)
+            # Same file system type, opened with the caller's settings (keys, endpoint...).
             fs = type(fs)(**self._options)
-        else:
-            fs, root = pafs.FileSystem.from_uri(self.remote)
         fs.create_dir(root, recursive=True)
         return fs, root
 
@@ -75,10 +75,7 @@ def _source_chunks(row) -> Iterator[bytes]:
     if content is not None:
         yield bytes(content)
         return
-    import pyarrow.fs as pafs
-
-    fs, path = pafs.FileSystem.from_uri(row["path"])
-    with fs.open_input_stream(path) as src:
+    with open_input(row["path"]) as src:
         while True:
             chunk = src.read(_COPY_CHUNK)
             if not chunk:
