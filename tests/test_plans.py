@@ -29,10 +29,17 @@ EXCHANGES = {
     "question_tag_pairs": 1,
     "name_number_avg_by_state_year": 1,
     "script_episode_line_counts": 1,
+    "top_answerers_per_year": 3,
+    "tag_quarantine": 2,
+    "answer_latency_by_year": 3,
+    # Both sides aggregate before the join so hot Ids collapse on the map side.
+    "tag_usage_counts": 4,
+    "tag_year_scores": 5,
+    "duplicate_post_ids": 4,
 }
 
-JVM_ONLY = sorted(set(EXCHANGES) | {"tag_year_scores", "tag_usage_counts", "duplicate_post_ids",
-                                     "object_manifest", "event_local_dates", "profile_lines_to_json"})
+JVM_ONLY = sorted(set(EXCHANGES) | {"object_manifest", "event_local_dates", "profile_lines_to_json",
+                                     "script_first_episode_lines", "delivery_name_collisions"})
 
 
 @pytest.fixture
