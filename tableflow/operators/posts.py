@@ -145,19 +145,17 @@ def orphan_answers(answers: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def row_digest(df: DataFrame) -> Column:
-    """SHA-256 of an unambiguous encoding of every column of a row.
+    """A 96-bit digest of every column of a row: xxhash64 and murmur3 over all values.
 
-    Each value is written as ``+<length>:<text>`` and NULL as ``-``, so distinct rows have
-    distinct encodings and NULL equals NULL; rows then compare by a 32-byte digest instead of
-    shipping whole rows (long bodies included) through the shuffle.
+    Each value is hashed natively (no concatenated copy of the row), next to a flag telling
+    whether it is NULL, so NULL equals NULL and its position matters. The digest is used
+    to tell apart the versions of one key, where a collision among 2**96 values is not a
+    practical concern.
     """
     parts = []
     for name in df.columns:
-        v = F.col(name).cast("string")
-        parts.append(
-            F.coalesce(F.concat(F.lit("+"), F.length(v).cast("string"), F.lit(":"), v), F.lit("-"))
-        )
-    return F.sha2(F.concat_ws("|", *parts), 256)
+        parts += [F.col(name), F.col(name).isNull()]
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
 
 
 def duplicate_ids(df: DataFrame, table_name: str, id_col: str = "Id") -> DataFrame:

@@ -224,8 +224,10 @@ def csv_round_trip(
 def round_trip_report(source: DataFrame, loaded: DataFrame, table_name: str) -> DataFrame:
     """Rows written, rows loaded and source rows without an equal loaded row.
 
-    Rows compare by a digest of all columns with the empty string taken as NULL; counts are
-    matched per digest, so repeated rows must come back as often as they were written.
+    Rows compare by a 96-bit digest of all columns (see
+    :func:`tableflow.operators.posts.row_digest`) with the empty string taken as NULL;
+    counts are matched per digest, so repeated rows must come back as often as they were
+    written.
     """
     def counts(df: DataFrame, name: str) -> DataFrame:
         norm = df.select(
