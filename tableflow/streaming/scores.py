@@ -160,10 +160,10 @@ def compact_scores(spark: SparkSession, log_dir: str, snapshot_dir: str) -> int
     The snapshot is written under a temporary name and renamed to ``upto=<batch>``, so a
     reader sees it whole or not at all; an existing snapshot of that batch is kept.
     """
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_dir)
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, log_dir) if n.startswith("batch_id=")]
+    if not batches:
         return None
+    upto = max(batches)
     final = f"{snapshot_dir}/upto={upto}"
     if exists(spark, final):
         return upto
