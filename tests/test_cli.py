@@ -31,3 +31,26 @@ def test_missing_arguments_fail_before_running(spark):
         main(["text-to-topic", "--input-file-pattern", "/nowhere/*.csv"], spark=spark)
     with pytest.raises(SystemExit):
         main(["text-to-topic", "--output-topic", "/nowhere/topic"], spark=spark)
+
+
+def test_elt_command(spark):
+    from .test_elt import _bucket
+
+    bucket = _bucket()
+    root = tempfile.mkdtemp(prefix="clielt-")
+    fields = [
+        ("Questions", 1, "Id", "INTEGER", "REQUIRED"), ("Questions", 2, "OwnerUserId", "STRING", "NULLABLE"),
+        ("Questions", 3, "CreationDate", "STRING", "NULLABLE"), ("Questions", 4, "Score", "STRING", "NULLABLE"),
+        ("Questions", 5, "Body", "STRING", "NULLABLE"),
+        ("Answers", 1, "Id", "INTEGER", "REQUIRED"), ("Answers", 2, "OwnerUserId", "STRING", "NULLABLE"),
+        ("Answers", 3, "CreationDate", "STRING", "NULLABLE"), ("Answers", 4, "Score", "STRING", "NULLABLE"),
+        ("Answers", 5, "Body", "STRING", "NULLABLE"),
+        ("Tags", 1, "Id", "INTEGER", "NULLABLE"), ("Tags", 2, "Tag", "STRING", "NULLABLE"),
+    ]
+    spark.createDataFrame(fields, "table_name string, position int, name string, type string, mode string") \
+        .write.parquet(f"{root}/schema_fields.parquet")
+    out = main(["elt", "--bucket", bucket, "--schema-fields", f"{root}/schema_fields.parquet",
+                "--database", "cli_elt", "--warehouse", f"{root}/wh", "--remote", f"{root}/remote",
+                "--receipts", f"{root}/receipts"], spark=spark)
+    assert out["exported_rows"] == 8
+    assert sorted(os.listdir(f"{root}/remote")) == ["Answers.csv", "Questions.csv", "Tags.csv", "final_grouped.csv"]
