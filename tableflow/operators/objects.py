@@ -197,7 +197,8 @@ def _gzip_line_batches(tolerant: bool):
     schema = pa.schema([("name", pa.string()), ("value", pa.string())])
 
     def emit(name: str, lines: list[str]):
-        return pa.RecordBatch.from_arrays([pa.array([name] * len(lines), pa.string()), pa.array(lines, pa.string())], schema=schema)
+        names = pa.array([name] * len(lines), pa.string())
+        return pa.RecordBatch.from_arrays([names, pa.array(lines, pa.string())], schema=schema)
 
     def run(batches):
         for batch in batches:

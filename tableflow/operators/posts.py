@@ -226,7 +226,10 @@ def answer_latency_by_year(answers: DataFrame, questions: DataFrame) -> DataFram
     before the join, so the join key is unique on that side.
     """
     asked = (
-        questions.select(F.col("Id").alias("ParentId"), iso_utc_text_to_utc_wall(F.col("CreationDate")).alias("q_at"))
+        questions.select(
+            F.col("Id").alias("ParentId"),
+            iso_utc_text_to_utc_wall(F.col("CreationDate")).alias("q_at"),
+        )
         .where(F.col("q_at").isNotNull())
         .groupBy("ParentId")
         .agg(F.min("q_at").alias("q_at"))

@@ -91,7 +91,8 @@ def declared_schemas(schema_fields: DataFrame) -> dict[str, T.StructType]:
     by_table: dict[str, list] = {}
     for r in rows:
         by_table.setdefault(r["table_name"], []).append(r)
-    return {
-        t: struct_from_fields([(r["name"], r["type"], r["mode"]) for r in sorted(rs, key=lambda r: r["position"])])
-        for t, rs in by_table.items()
-    }
+    schemas = {}
+    for table, rs in by_table.items():
+        ordered = sorted(rs, key=lambda r: r["position"])
+        schemas[table] = struct_from_fields([(r["name"], r["type"], r["mode"]) for r in ordered])
+    return schemas

@@ -71,6 +71,7 @@ def read_csv(
     for f in schema.fields:
         c = F.col(f.name)
         if not f.nullable:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"required field {f.name} is empty"))).otherwise(c).cast(f.dataType)
+            missing = F.raise_error(F.lit(f"required field {f.name} is empty"))
+            c = F.when(c.isNull(), missing).otherwise(c).cast(f.dataType)
         checked.append(c.alias(f.name))
     return df.select(*checked)
