@@ -145,6 +145,16 @@ def _cut_lines(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
+def lines_of_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:
+    """``path, line_no, value`` of the files listed in ``files`` (columns ``path``, ``length``).
+
+    The files are read in byte ranges (see the module notes), whatever their size, so this
+    suits any listing - a folder, or the files of one streaming micro-batch. Compressed
+    files are not decompressed here.
+    """
+    return _lines_by_ranges(files, range_bytes)
+
+
 def _lines_by_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     ranges, n = file_ranges(files, range_bytes)
     counted = ranges.mapInArrow(byte_counter(b"\n"), RANGE_SCHEMA + ", hits long")

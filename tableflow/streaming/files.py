@@ -1,15 +1,17 @@
-"""Streams of whole files arriving in a folder: records to a table, lines to a topic, JSON.
+"""Streams of files arriving in a folder: records to a table, lines to a topic, JSON.
 
-Spark's file stream source keeps a log of the files it has processed in the query's
-checkpoint, so every file is processed once across stops and restarts. Files are read whole
-(``wholetext``) and split into numbered lines exactly like :func:`tableflow.sources.text.
-read_lines`. The source's ``maxFileAge`` is raised far beyond its one-week default: a file
+The stream itself carries only file names and sizes: Spark's file stream source over
+``binaryFile`` with the ``content`` column pruned lists new files and keeps a log of the
+files it has processed in the query's checkpoint, so every file is handled once across
+stops and restarts. Its ``maxFileAge`` is raised far beyond the one-week default, so a file
 that lands late with an old modification time is still processed (the cost is that the
 source remembers every file it has seen).
 
-Table outputs use Spark's file sink, whose commit log makes each micro-batch appear exactly
-once; readers of the output folder (``spark.read.parquet``) only see committed batches. The
-topic output publishes each micro-batch through the topic sink, at least once.
+Each micro-batch then reads its files with the batch line reader in byte ranges
+(:func:`tableflow.sources.text.lines_of_files`): exact line numbers, byte-order marks and
+lone CRs kept, memory bounded by the range however large a file is. Table outputs are
+appended per batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
+adds nothing; topic outputs publish each batch at least once.
 """
 
 from __future__ import annotations
@@ -22,54 +24,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.operators import records as rec
 from tableflow.operators.objects import text_lines
-from tableflow.sinks.topic import FORMAT as TOPIC_FORMAT
-from tableflow.sinks.topic import register as register_topic
-from tableflow.sources.text import LF_OR_CRLF, source_file_path
+from tableflow.session import exists
+from tableflow.sinks.batches import commit_batch
+from tableflow.sinks.topic import publish
+from tableflow.sources.ranges import DEFAULT_RANGE_BYTES
+from tableflow.sources.text import LF_OR_CRLF, lines_of_files, source_file_path
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
 
+LinesHandler = Callable[[DataFrame, int], None]
 
-def file_lines_stream(
-    spark: SparkSession,
-    pattern: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    breaks: str = LF_OR_CRLF,
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def arriving_files(
+    spark: SparkSession, pattern: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming ``path, line_no, value`` of files arriving under ``pattern``."""
+    """Streaming ``path, length`` of the files arriving under ``pattern`` (no bytes read)."""
     reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("maxFileAge", KEEP_FILES_FOR)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(pattern).select(
-        source_file_path().alias("path"), F.col("value").alias("text")
-    )
-    return files.select(
-        "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
+    return reader.load(pattern).select("path", "length")
 
 
-def _start(writer, trigger: dict | None, **kw) -> StreamingQuery:
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(**kw)
+def stream_file_lines(
+    spark: SparkSession,
+    pattern: str,
+    handle: LinesHandler,
+    checkpoint: str,
+    name: str,
+    *,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    range_bytes: int = DEFAULT_RANGE_BYTES,
+) -> StreamingQuery:
+    """Start a stream calling ``handle(lines, batch_id)`` with the lines of each batch's files.
 
+    ``lines`` has ``path, line_no, value``; ``trigger`` is passed to
+    ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
+    """
+    def each_batch(files: DataFrame, batch_id: int) -> None:
+        if files.isEmpty():
+            return
+        handle(lines_of_files(files, range_bytes), batch_id)
 
-def _to_table(
-    frame: DataFrame, table_dir: str, checkpoint: str, name: str, trigger: dict | None
-) -> StreamingQuery:
     writer = (
-        frame.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
+        arriving_files(spark, pattern, max_files_per_trigger=max_files_per_trigger)
+        .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
     )
-    return _start(writer, trigger)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def names_to_table_stream(
@@ -81,9 +94,11 @@ def names_to_table_stream(
     **kw,
 ) -> StreamingQuery:
     """Append the six-field records of each new name file (header skipped) to ``table_dir``."""
-    lines = file_lines_stream(spark, pattern, **kw).where(F.col("line_no") > 1)
-    records = rec.lines_to_records(lines, line_col="value")
-    return _to_table(records, table_dir, checkpoint, "names_to_table", trigger)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        records = rec.lines_to_records(lines.where(F.col("line_no") > 1), line_col="value")
+        commit_batch(records, table_dir, batch_id)
+
+    return stream_file_lines(spark, pattern, handle, checkpoint, "names_to_table", trigger=trigger, **kw)
 
 
 def profile_json_stream(
@@ -95,9 +110,10 @@ def profile_json_stream(
     **kw,
 ) -> StreamingQuery:
     """Append ``path, line_no, json`` for every line of each new person file."""
-    lines = file_lines_stream(spark, pattern, **kw)
-    out = rec.lines_to_json(lines, line_col="value", keep=("path", "line_no"))
-    return _to_table(out, table_dir, checkpoint, "profile_json", trigger)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        commit_batch(rec.lines_to_json(lines, line_col="value", keep=("path", "line_no")), table_dir, batch_id)
+
+    return stream_file_lines(spark, pattern, handle, checkpoint, "profile_json", trigger=trigger, **kw)
 
 
 def lines_to_topic_stream(
@@ -112,17 +128,42 @@ def lines_to_topic_stream(
     """Publish every line of each new file as one message on a folder-backed topic."""
     if not pattern or not topic:
         raise ValueError("both an input pattern and an output topic are required")
-    register_topic(spark)
-    lines = file_lines_stream(spark, pattern, **kw).select("value")
-    values = transform(lines) if transform else lines
-    writer = (
-        values.writeStream.format(TOPIC_FORMAT)
-        .option("checkpointLocation", checkpoint)
-        .queryName("lines_to_topic")
-    )
-    return _start(writer, trigger, path=topic)
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        values = lines.select("value")
+        publish(transform(values) if transform else values, topic)
+
+    return stream_file_lines(spark, pattern, handle, checkpoint, "lines_to_topic", trigger=trigger, **kw)
 
 
 def read_stream_table(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """Rows a file-sink stream has committed to ``table_dir`` (none yet gives no rows)."""
-    return spark.read.schema(schema).parquet(table_dir)
+    """Rows a stream has committed to ``table_dir`` (none yet gives no rows)."""
+    empty = spark.createDataFrame([], schema)
+    if not exists(spark, table_dir):
+        return empty
+    return spark.read.schema(schema).parquet(table_dir).select(*empty.columns)
+
+
+def file_lines_stream(
+    spark: SparkSession,
+    pattern: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    breaks: str = LF_OR_CRLF,
+) -> DataFrame:
+    """A streaming DataFrame of ``path, line_no, value``, each arriving file read whole.
+
+    For custom streaming queries over lines; each file is one row while it is split, so a
+    single file is limited to 2 GiB. The jobs above read files in byte ranges instead.
+    """
+    reader = (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFileAge", KEEP_FILES_FOR)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(pattern).select(source_file_path().alias("path"), F.col("value").alias("text"))
+    return files.select(
+        "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")
+    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")

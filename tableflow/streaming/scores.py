@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableflow.functions import has_digit, strict_double, year_text
 from tableflow.operators.scores import ANSWERS_MEAN_COL, QUESTIONS_MEAN_COL, USER_COL, YEAR_COL
 from tableflow.session import exists, list_dirs, rename
+from tableflow.sinks.batches import commit_batch
 
 LOG_SCHEMA = (
     "owner string, year string, q_sum double, q_n bigint, a_sum double, a_n bigint, batch_id bigint"
@@ -63,16 +64,7 @@ def running_side_sums(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 def _log_batch(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        final = f"{log_dir}/batch_id={batch_id}"
-        if exists(spark, final):
-            return
-        # A fresh name per attempt: an attempt cut off before its rename leaves a hidden
-        # folder that readers skip.
-        tmp = f"{log_dir}/_incoming/{batch_id}-{uuid.uuid4().hex}"
-        batch.write.mode("errorifexists").parquet(tmp)
-        if not rename(spark, tmp, final):
-            raise RuntimeError(f"could not commit change log batch {batch_id}")
+        commit_batch(batch, log_dir, batch_id)
 
     return write
 
