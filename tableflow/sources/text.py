@@ -78,21 +78,37 @@ def read_lines(
     """
     if range_bytes and breaks == LF_OR_CRLF and not ignore_corrupt_files:
         files = list_files(spark, pattern)
-        compressed = F.lower(F.col("path")).rlike(COMPRESSED_SUFFIX)
+        compressed = is_compressed(F.col("path"))
         largest, packed = files.agg(
             F.max("length"), F.max(compressed.cast("int"))
         ).first()
         if (largest or 0) > range_bytes and not packed:
             return _with_relative_path(_lines_by_ranges(files, range_bytes), root)
+    lines = whole_file_lines(spark, pattern, breaks=breaks, ignore_corrupt_files=ignore_corrupt_files)
+    return _with_relative_path(lines, root)
+
+
+def whole_file_lines(
+    spark: SparkSession,
+    paths: str | list[str],
+    *,
+    breaks: str = LF_OR_CRLF,
+    ignore_corrupt_files: bool = False,
+) -> DataFrame:
+    """``path, line_no, value`` of files read whole (compressed ones decompressed)."""
     files = (
         spark.read.option("ignoreCorruptFiles", "true" if ignore_corrupt_files else "false")
-        .text(pattern, wholetext=True)
+        .text(paths, wholetext=True)
         .select(source_file_path().alias("path"), F.col("value").alias("text"))
     )
-    lines = files.select(
+    return files.select(
         "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
-    return _with_relative_path(lines, root)
+
+
+def is_compressed(path: Column) -> Column:
+    """Whether a file name ends like a compressed file (read whole, never in ranges)."""
+    return F.lower(path).rlike(COMPRESSED_SUFFIX)
 
 
 # File name endings of compressed files, which Spark decompresses and cannot split.

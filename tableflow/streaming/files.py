@@ -28,7 +28,13 @@ from tableflow.session import exists
 from tableflow.sinks.batches import commit_batch
 from tableflow.sinks.topic import publish
 from tableflow.sources.ranges import DEFAULT_RANGE_BYTES
-from tableflow.sources.text import LF_OR_CRLF, lines_of_files, source_file_path
+from tableflow.sources.text import (
+    LF_OR_CRLF,
+    is_compressed,
+    lines_of_files,
+    source_file_path,
+    whole_file_lines,
+)
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
@@ -72,7 +78,14 @@ def stream_file_lines(
     def each_batch(files: DataFrame, batch_id: int) -> None:
         if files.isEmpty():
             return
-        handle(lines_of_files(files, range_bytes), batch_id)
+        packed = is_compressed(F.col("path"))
+        lines = lines_of_files(files.where(~packed), range_bytes)
+        # Compressed files cannot be read in ranges; the batch's few names go to Spark's
+        # codec-aware reader.
+        names = [r.path for r in files.where(packed).select("path").collect()]
+        if names:
+            lines = lines.unionByName(whole_file_lines(spark, names))
+        handle(lines, batch_id)
 
     writer = (
         arriving_files(spark, pattern, max_files_per_trigger=max_files_per_trigger)

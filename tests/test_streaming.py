@@ -72,3 +72,16 @@ def test_score_stream_matches_batch_report(spark, sf_dir):
     want = user_year_scores(q, a)
     for got in (ss.current_scores(spark, log), ss.current_scores(spark, log, snaps)):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compressed_files_in_a_stream(spark):
+    import gzip
+
+    work = tempfile.mkdtemp(prefix="streamgz-")
+    landing, table, ck = f"{work}/in", f"{work}/t", f"{work}/ck"
+    header = b"state,gender,year,name,number,created_date\n"
+    _land(landing, "a.csv", header + b"KS,F,1923,Dorothy,654,11/28/2016\n", time.time())
+    _land(landing, "b.csv.gz", gzip.compress(header + b"NY,M,1930,Al,5,x\n"), time.time())
+    sf.names_to_table_stream(spark, f"{landing}/*", table, ck, trigger={"availableNow": True}).awaitTermination()
+    rows = sorted(tuple(r) for r in sf.read_stream_table(spark, table, NAME_SCHEMA).collect())
+    assert rows == [("KS", "F", "1923", "Dorothy", "654", "11/28/2016"), ("NY", "M", "1930", "Al", "5", "x")]
