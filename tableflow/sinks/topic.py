@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -120,8 +121,12 @@ class TopicDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("tableflow_topic")`` available in this session."""
-    spark.dataSource.register(TopicDataSource)
+    """Make ``format("tableflow_topic")`` available in this session (idempotent)."""
+    try:
+        spark.dataSource.register(TopicDataSource)
+    except AnalysisException as exc:
+        if "DATA_SOURCE_ALREADY_EXISTS" not in str(exc):
+            raise
 
 
 def _check_topic(topic: str | None) -> str:

@@ -7,9 +7,10 @@ stops and restarts. Its ``maxFileAge`` is raised far beyond the one-week default
 that lands late with an old modification time is still processed (the cost is that the
 source remembers every file it has seen).
 
-Each micro-batch then reads its files with the batch line reader in byte ranges
-(:func:`tableflow.sources.text.lines_of_files`): exact line numbers, byte-order marks and
-lone CRs kept, memory bounded by the range however large a file is. Table outputs are
+Each micro-batch then reads its files like the batch line reader: files up to one range
+whole, larger ones in byte ranges (:func:`tableflow.sources.text.lines_of_files`), with
+exact line numbers, byte-order marks and lone CRs kept and memory bounded by the range
+however large a file is. Table outputs are
 appended per batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
 adds nothing; topic outputs publish each batch at least once.
 """
@@ -76,15 +77,23 @@ def stream_file_lines(
     ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
     """
     def each_batch(files: DataFrame, batch_id: int) -> None:
-        if files.isEmpty():
+        # The batch's file names and sizes (metadata, as in Spark's own file index): files
+        # larger than one range that are not compressed are read in ranges, the others
+        # whole by Spark's codec-aware text reader.
+        listed = files.select("path", "length", is_compressed(F.col("path")).alias("packed")).collect()
+        if not listed:
             return
-        packed = is_compressed(F.col("path"))
-        lines = lines_of_files(files.where(~packed), range_bytes)
-        # Compressed files cannot be read in ranges; the batch's few names go to Spark's
-        # codec-aware reader.
-        names = [r.path for r in files.where(packed).select("path").collect()]
-        if names:
-            lines = lines.unionByName(whole_file_lines(spark, names))
+        big = [(r.path, r.length) for r in listed if r.length > range_bytes and not r.packed]
+        whole = [r.path for r in listed if not (r.length > range_bytes and not r.packed)]
+        # Frames of the batch belong to the batch's own session (the query's), like ``files``.
+        session = files.sparkSession
+        parts = []
+        if whole:
+            parts.append(whole_file_lines(session, whole))
+        if big:
+            big_files = session.createDataFrame(big, "path string, length long")
+            parts.append(lines_of_files(big_files, range_bytes))
+        lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         handle(lines, batch_id)
 
     writer = (
