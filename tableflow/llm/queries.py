@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm import decontamination, substrings
+from tableflow.llm import decontamination, near_duplicates, substrings
 from tableflow.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near copies and its number of links."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
