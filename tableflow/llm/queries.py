@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm import decontamination, near_duplicates, substrings
+from tableflow.llm import decontamination, mixing, near_duplicates, substrings
 from tableflow.sources.tables import read_table
 
 
@@ -36,3 +36,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its class of near copies and its number of links."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words that the mix of all sources takes from it."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
