@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm import decontamination, mixing, near_duplicates, substrings
+from tableflow.llm import decontamination, languages, mixing, near_duplicates, substrings
 from tableflow.sources.tables import read_table
 
 
@@ -43,3 +43,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a fixed fifth by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language as a network trained on the other four fifths reads it."""
+    docs = read_table(spark, folder, "documents")
+    network = languages.train(docs.where(~held_out()).select("text", "lang"))
+    found = languages.identify(docs, network)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
