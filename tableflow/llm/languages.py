@@ -38,33 +38,40 @@ class ByteNetwork:
         self.weights = random.normal(0, 0.2, (pooled, len(languages))).astype(np.float32)
         self.bias = np.zeros(len(languages), np.float32)
 
-    def _pairs(self) -> list[list[np.ndarray]]:
-        """The filters as tables indexed by two bytes at a time, to look up half as often."""
+    def _tables(self) -> tuple[list[list[np.ndarray]], float]:
+        """Filters as 16-bit tables indexed by two bytes at a time, and their scale.
+
+        Looking up whole rows of 32 bytes is several times faster than rows of floats.
+        """
+        most = max(np.abs(bank).max(axis=(1, 2)).sum() for bank in self.filters)
+        scale = 30_000 / max(float(most), 1e-6)
         tables = []
         for bank in self.filters:
             steps = [
                 (bank[j][:, None] + bank[j + 1][None]).reshape(-1, FILTERS)
                 for j in range(0, len(bank) - 1, 2)
             ]
-            tables.append(steps + ([bank[-1]] if len(bank) % 2 else []))
-        return tables
+            steps += [bank[-1]] if len(bank) % 2 else []
+            tables.append([np.round(t * scale).astype(np.int16) for t in steps])
+        return tables, scale
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Language probabilities of windows given as rows of bytes."""
-        tables = self._pairs()
+        tables, scale = self._tables()
         out = np.zeros((len(windows), len(self.languages)), np.float32)
         for low in range(0, len(windows), BATCH):
-            x = windows[low : low + BATCH].astype(np.int32)
-            pairs = (x[:, :-1] << 8) | x[:, 1:]
+            single = np.ascontiguousarray(windows[low : low + BATCH].T).astype(np.intp)
+            pairs = (single[:-1] << 8) | single[1:]
             pooled = []
             for width, steps in zip(WIDTHS, tables, strict=True):
                 n = WINDOW_BYTES - width + 1
-                total = np.take(steps[0], pairs[:, :n], axis=0)
+                total = np.take(steps[0], pairs[:n], axis=0, mode="clip")
                 for j, table in enumerate(steps[1:], 1):
-                    index = x if len(table) == 256 else pairs
-                    total += np.take(table, index[:, 2 * j : 2 * j + n], axis=0)
-                pooled.append(total.max(axis=1))
-            out[low : low + BATCH] = self._softmax(np.maximum(np.concatenate(pooled, 1), 0))
+                    index = single if len(table) == 256 else pairs
+                    total += np.take(table, index[2 * j : 2 * j + n], axis=0, mode="clip")
+                pooled.append(total.max(axis=0))
+            active = np.maximum(np.concatenate(pooled, 1), 0) / np.float32(scale)
+            out[low : low + BATCH] = self._softmax(active)
         return out
 
     def _softmax(self, pooled: np.ndarray) -> np.ndarray:
