@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.llm import decontamination, languages, mixing, near_duplicates, substrings
+from tableflow.llm import (
+    decontamination,
+    languages,
+    licenses,
+    main_text,
+    mixing,
+    near_duplicates,
+    substrings,
+)
 from tableflow.sources.tables import read_table
 
 
@@ -56,3 +64,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = languages.train(docs.where(~held_out()).select("text", "lang"))
     found = languages.identify(docs, network)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences it states and where three fixed phrases stand."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its article without the parts around it."""
+    texts = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
