@@ -12,7 +12,9 @@ from tableflow.llm import (
     main_text,
     mixing,
     near_duplicates,
+    nearest,
     substrings,
+    url_filters,
 )
 from tableflow.sources.tables import read_table
 
@@ -75,3 +77,14 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per web page, its article without the parts around it."""
     texts = main_text.extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, whether its url is allowed or blocked, and by which rule."""
+    return url_filters.judge_urls(read_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
