@@ -15,7 +15,9 @@ from tableflow.llm import (
     nearest,
     substrings,
     url_filters,
+    warc,
 )
+from tableflow.session import new_work_dir
 from tableflow.sources.tables import read_table
 
 
@@ -88,3 +90,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
+
+
+def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its record as read back from archives written into a new work folder."""
+    work = new_work_dir(spark, "warc")
+    warc.write_pages(read_table(spark, folder, "pages"), f"{work}/archives", work)
+    records = warc.read_archives(spark, f"{work}/archives").where(
+        F.col("record_type").isin("response", "revisit")
+    )
+
+    def page_id(column: str) -> Column:
+        return F.substring_index(column, ":", -1).cast("long")
+
+    return records.select(
+        page_id("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "http_length").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        "record_type",
+        page_id("refers_to").alias("refers_to"),
+    )
