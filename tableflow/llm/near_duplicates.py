@@ -81,7 +81,11 @@ def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of text keys to verify, each once; linear in the number of texts."""
+    """Pairs (a, b) of text keys to verify, each once; linear in the number of texts.
+
+    Shared nodes are written to the checkpoint folder, so joins with them can be split where
+    very many texts lie under one node.
+    """
     nodes = texts.select(
         "key", "copies", F.inline(F.arrays_zip("shallow", "deep")).alias("shallow", "deep")
     )
@@ -89,6 +93,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         nodes.groupBy("deep")
         .agg(F.count("*").alias("members"), F.min("key").alias("partner"))
         .where("members > 1")
+        .checkpoint()
     )
     near = nodes.join(close, "deep")
     # The original of a group shares more deep nodes than its altered copies do.
@@ -102,6 +107,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
             F.max(F.struct(F.xxhash64("key", "shallow"), "key"))["key"].alias("other"),
         )
         .where("members > 1")
+        .checkpoint()
     )
     met = nodes.join(hubs, "shallow").select("key", F.explode(F.array("centre", "other")).alias("partner"))
     return (

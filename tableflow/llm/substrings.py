@@ -141,9 +141,9 @@ def remove_repeats(
     by one space. A null text has no words and an empty kept_text. Repeated rows count as
     further documents.
 
-    The table of shared phrases is written to the checkpoint folder. No step gathers the
-    occurrences of a phrase: counts are aggregated before they are shuffled, and the
-    occurrences of a frequent phrase meet its count in joins that can be split.
+    The shared phrases and all counts are written to the checkpoint folder. No step gathers
+    the occurrences of a phrase: counts are aggregated before they are shuffled, and joins
+    with the written counts can split the occurrences of a frequent phrase.
     """
     place = F.xxhash64(key, text)
     keyed = docs.select(place.alias("key"), F.col(text).alias("text"))
@@ -151,11 +151,14 @@ def remove_repeats(
     phrases = add_text_columns(keyed, "text", ["key"], kind, _phrases).select(
         "key", F.inline("phrases")
     )
-    known = phrases.groupBy("anchor").count().where("count > 1").select("anchor")
+    counted = phrases.groupBy("anchor").count()
+    known = counted.where("count > 1").select("anchor").checkpoint()
     shared = phrases.join(known, "anchor").checkpoint()
 
-    copies = shared.groupBy("anchor", "phrase").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("at")
+    copies = (
+        shared.groupBy("anchor", "phrase")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "size")).alias("at"))
+        .checkpoint()
     )
     factors = shared.join(copies.where("copies > 1"), ["anchor", "phrase"])
     differing = (
@@ -165,7 +168,7 @@ def remove_repeats(
     )
     open_phrases = copies.join(differing, "anchor").select("at.*", F.expr("copies = 1 as lone"))
     windows = _boundary_windows(keyed, open_phrases).checkpoint()
-    repeated = windows.groupBy("window").count().where("count > 1")
+    repeated = windows.groupBy("window").count().where("count > 1").checkpoint()
     ends = windows.where("lone").join(repeated, "window").withColumn("size", F.lit(1))
 
     spans = (
