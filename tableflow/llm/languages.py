@@ -21,7 +21,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 BATCH = 64
 # Labelled texts used for training, per language; each gives one window.
-TRAINING_TEXTS = 2000
+TRAINING_TEXTS = 1000
 UNKNOWN = "und"
 
 

@@ -77,13 +77,15 @@ LICENSES = [
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike"),
     ("cc-by", "creative", r"creative commons attribution"),
 ]
+# Confidence of a name by itself, which must hold the word "license" to count.
+BARE = 0.6
 # Ways to state a licence, with the confidence of a detection; {} is its name.
 STATEMENTS = [
     (r"spdx license identifier {}", 1.0),
     (r"(?:is |are )?licensed under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.95),
     (r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?", 0.9),
     (r"(?:subject to|according to|under) (?:the )?(?:terms of )?(?:the )?{} licen[cs]e", 0.8),
-    (r"{} licen[cs]e", 0.6),
+    (r"{}(?: licen[cs]e)?", BARE),
 ]
 # Sentences that stand in one licence's own text.
 SENTENCES = [
@@ -132,6 +134,8 @@ def detections(text: str) -> list[tuple[int, int, str, float]]:
             continue
         for match in rule.pattern.finditer(text):
             low, high = match.span()
+            if rule.confidence == BARE and "licen" not in match[0]:
+                continue
             if not any(a <= low and high <= b for a, b, _, _ in kept):
                 kept.append((low, high, rule.label, rule.confidence))
     return sorted(kept)
