@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import json
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     elt.add_argument("--database", required=True, help="catalog database of the loaded tables")
     elt.add_argument("--warehouse", required=True, help="folder for the tables' versions")
     elt.add_argument("--remote", required=True, help="folder (or URI) receiving delivered files")
-    elt.add_argument("--receipts", required=True, help="new folder for this run's receipts")
+    elt.add_argument("--receipts", required=True, help="folder for the receipts of all runs")
+
+    elt.add_argument("--tables", nargs="+", default=jobs.ELT_TABLES, help="tables to load")
+    elt.add_argument("--sql-file", help="query over the loaded tables, named in braces")
 
     t2t = sub.add_parser("text-to-table", help="name-file lines to a table")
     t2t.add_argument("--input", required=True, help="file pattern of the name files")
@@ -46,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
 
     topic = sub.add_parser("text-to-topic", help="publish every line of some files")
     topic.add_argument("--input-file-pattern", required=True, help="files to read")
-    topic.add_argument("--output-topic", required=True, help="topic folder")
+    topic.add_argument("--output-topic", required=True, help="topic folder, or topic name of a broker")
+    topic.add_argument("--kafka-servers", help="bootstrap servers of the broker")
     return p
 
 
@@ -58,7 +63,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         schemas = declared_schemas(spark.read.parquet(args.schema_fields))
         wh = open_warehouse(spark, args.database, args.warehouse)
         out = jobs.warehouse_elt(
-            spark, args.bucket, schemas, wh, FolderTransport(args.remote), args.receipts
+            spark,
+            args.bucket,
+            schemas,
+            wh,
+            FolderTransport(args.remote),
+            args.receipts,
+            tables=tuple(args.tables),
+            sql=Path(args.sql_file).read_text(encoding="utf-8") if args.sql_file else None,
         )
         summary = {"job": "elt", "exported_rows": out.count()}
     elif args.job == "text-to-table":
@@ -70,7 +82,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         out = jobs.text_to_table(spark, lines, wh, table)
         summary = {"job": "text-to-table", "table": args.output, "rows": out.count()}
     else:
-        jobs.text_to_topic(spark, args.input_file_pattern, args.output_topic)
+        jobs.text_to_topic(spark, args.input_file_pattern, args.output_topic, kafka_servers=args.kafka_servers)
         summary = {"job": "text-to-topic", "topic": args.output_topic}
     print(json.dumps(summary))
     return summary

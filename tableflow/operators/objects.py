@@ -82,6 +82,7 @@ def object_local_date_stamp(objects: DataFrame, zone: str = DEFAULT_ZONE) -> Dat
 # --- gzip contents -------------------------------------------------------------------------
 
 _CHUNK = 1 << 20
+_SLICE = 16 << 10
 
 
 def _gunzip_chunks(data: bytes) -> Iterator[bytes]:
@@ -91,23 +92,26 @@ def _gunzip_chunks(data: bytes) -> Iterator[bytes]:
     """
     if not data:
         raise EOFError("empty gzip data")
-    rest = data
-    while rest:
+    view, at = memoryview(data), 0
+    while at < len(data):
         d = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
-        buf = rest
-        while buf:
-            out = d.decompress(buf, _CHUNK)
-            if out:
-                yield out
-            buf = d.unconsumed_tail
+        while not d.eof and at < len(data):
+            # Small slices, so that what is left of one is never copied more than briefly.
+            buf = view[at : at + _SLICE]
+            at += len(buf)
+            while len(buf) and not d.eof:
+                out = d.decompress(buf, _CHUNK)
+                if out:
+                    yield out
+                buf = d.unconsumed_tail
         tail = d.flush()
         if tail:
             yield tail
         if not d.eof:
             raise EOFError("truncated gzip data")
-        rest = d.unused_data
+        at -= len(d.unused_data)
         # Trailing zero padding after the last member is tolerated by gzip readers.
-        if rest and not rest.strip(b"\x00"):
+        if at < len(data) and data[at] == 0 and not bytes(view[at:]).strip(b"\x00"):
             break
 
 

@@ -9,7 +9,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableflow.functions import (
@@ -20,7 +20,6 @@ from tableflow.functions import (
     year_text,
 )
 from tableflow.functions.time import DEFAULT_ZONE
-from tableflow.operators.ranking import top_k_per_group
 
 
 def _side_union(questions: DataFrame, answers: DataFrame, *cols: Column) -> DataFrame:
@@ -200,8 +199,8 @@ def top_answerers_per_year(answers: DataFrame, k: int = 10) -> DataFrame:
     Rows with a NULL owner are not ranked; repeated rows count. Owners rank by answer rows,
     most first, ties by owner text; ``avg_score`` is the mean of the owner's digit-holding
     scores that read as numbers (others are left out, NULL when none). The per-(year,
-    owner) counts are partial-aggregated before the shuffle, and the ranking is a two-stage
-    exact top-k, so no year's owners are ever sorted in one task.
+    owner) counts are partial-aggregated before the shuffle, and each task keeps only its own
+    first ``k`` owners of a year for the final ranking.
     """
     score = F.when(has_digit("Score"), lenient_double("Score"))
     counts = (
@@ -209,10 +208,9 @@ def top_answerers_per_year(answers: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(year_text("CreationDate").alias("year"), F.col("OwnerUserId").alias("user_id"))
         .agg(F.count(F.lit(1)).alias("n_answers"), F.avg(score).alias("avg_score"))
     )
-    top = top_k_per_group(
-        counts, ["year"], [F.col("n_answers").desc(), F.col("user_id").asc()], k, "user_id"
-    )
-    return top.select("year", F.col("rank").cast("int").alias("rank"), "user_id", "n_answers", "avg_score")
+    order = Window.partitionBy("year").orderBy(F.col("n_answers").desc(), F.col("user_id").asc())
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select("year", "rank", "user_id", "n_answers", "avg_score")
 
 
 def answer_latency_by_year(answers: DataFrame, questions: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from tableflow.sinks.delivery import FolderTransport, deliver
 from tableflow.sinks.tables import Warehouse, replace_table, staging_table, table_exists
 from tableflow.sinks.topic import publish, read_topic
 from tableflow.sources.csv import read_csv
-from tableflow.sources.csv_ranges import DEFAULT_RANGE_BYTES, read_csv_ranges
 from tableflow.sources.objects import list_objects
 from tableflow.sources.text import read_lines, skip_first_line
 
@@ -53,23 +52,16 @@ def load_csv_tables(
     schemas: dict[str, T.StructType],
     *,
     on_step: Step = _no_step,
-    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> None:
     """Replace each table ``name`` with the CSV file ``files[name]`` loaded by its schema.
 
-    Files are split into byte ranges of ``range_bytes`` read by many tasks (see
-    :mod:`tableflow.sources.csv_ranges`); ``range_bytes=None`` reads each file in one task,
-    which also accepts files with stray quotes or lone-CR line ends. Loads run
-    concurrently. A load that fails leaves its previous table in place; the first failure
+    A file is read by one task, since its quoted fields may hold line breaks; ``files[name]``
+    can also be a folder or pattern of many files. Loads run concurrently. A load that fails leaves its previous table in place; the first failure
     is raised once every load has finished.
     """
     def load(name: str) -> None:
         on_step(f"load:{name}")
-        if range_bytes:
-            df = read_csv_ranges(spark, files[name], schemas[name], range_bytes=range_bytes)
-        else:
-            df = read_csv(spark, files[name], schemas[name])
-        replace_table(spark, df, wh, name)
+        replace_table(spark, read_csv(spark, files[name], schemas[name]), wh, name)
 
     with ThreadPoolExecutor(max_workers=max(1, len(files))) as pool:
         futures = [pool.submit(load, name) for name in files]
@@ -135,18 +127,20 @@ def text_to_topic(
     pattern: str | None,
     topic: str | None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    kafka_servers: str | None = None,
 ) -> None:
     """Publish every line of the files matching ``pattern`` as one message on ``topic``.
 
     Both arguments are required and checked before anything is read or sent. ``transform``
     maps the line frame (column ``value``) to the messages to send (column ``value``).
+    With ``kafka_servers`` the topic is one of that broker, else a shared folder.
     """
     if not pattern or not str(pattern).strip():
         raise ValueError("an input file pattern is required")
     if not topic or not str(topic).strip():
         raise ValueError("an output topic is required")
     lines = read_lines(spark, pattern).select("value")
-    publish(transform(lines) if transform else lines, topic)
+    publish(transform(lines) if transform else lines, topic, kafka_servers=kafka_servers)
 
 
 def json_messages(lines: DataFrame) -> DataFrame:
@@ -206,18 +200,9 @@ def csv_round_trip(
     folder: str,
     *,
     keep_empty_strings: bool = False,
-    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> DataFrame:
-    """Write ``df`` as CSV files into ``folder`` and load them back against ``schema``.
-
-    The load splits the files into byte ranges (``range_bytes=None`` reads each file in
-    one task).
-    """
+    """Write ``df`` as CSV files into ``folder`` and load them back against ``schema``."""
     export_csv_folder(df, folder)
-    if range_bytes:
-        return read_csv_ranges(
-            spark, folder, schema, range_bytes=range_bytes, keep_empty_strings=keep_empty_strings
-        )
     return read_csv(spark, folder, schema, keep_empty_strings=keep_empty_strings)
 
 
@@ -263,32 +248,39 @@ def warehouse_elt(
     data_prefix: str = "data",
     export_name: str = "final_grouped.csv",
     on_step: Step = _no_step,
-    range_bytes: int | None = DEFAULT_RANGE_BYTES,
+    sql: str | None = None,
 ) -> DataFrame:
     """Load, query, stage, export, clean up and deliver, stopping at the first failure.
 
     1. each ``<bucket>/<data_prefix>/<table>.csv`` replaces the table of that name;
-    2. the user-year report over ``Questions`` and ``Answers`` goes to a run-unique staging
+    2. the result of ``sql``, which names loaded tables in braces (``{Tags}``), or without it
+       the user-year report over ``Questions`` and ``Answers`` goes to a run-unique staging
        table, which is exported with a header as ``<data_prefix>/<export_name>`` and then
        dropped, also when the export fails;
     3. only after a successful export, the selected objects under ``data_prefix`` - inputs
        and export alike - are copied to the transport's folder.
 
     Every step replaces its output whole, so running the job again after a stop at any
-    point ends in the same tables, export and remote files. ``on_step`` is called with the
-    name of each step as it starts; ``range_bytes`` is passed to :func:`load_csv_tables`.
-    Returns the exported file read back.
+    point, with the same arguments, ends in the same tables, export and remote files.
+    ``on_step`` is called with the name of each step as it starts. A run that finds no object
+    to deliver fails. Returns the exported file read back.
     """
     files = {t: f"{bucket}/{data_prefix}/{t}.csv" for t in tables}
-    load_csv_tables(spark, wh, files, schemas, on_step=on_step, range_bytes=range_bytes)
+    load_csv_tables(spark, wh, files, schemas, on_step=on_step)
     on_step("query")
-    result = user_year_scores(spark.table(wh.table("Questions")), spark.table(wh.table("Answers")))
+    loaded = {t: spark.table(wh.table(t)) for t in tables}
+    if sql:
+        result = spark.sql(sql, **loaded)
+    else:
+        result = user_year_scores(loaded["Questions"], loaded["Answers"])
     export_path = f"{bucket}/{data_prefix}/{export_name}"
     with staging_table(spark, result, wh, "stage") as staged:
         on_step("export")
         export_csv_file(spark, spark.table(staged), export_path)
     on_step("deliver")
     objects = list_objects(spark, bucket, prefix=data_prefix)
-    deliver(spark, objects, transport, receipts_dir, prefix=data_prefix)
+    receipts = deliver(spark, objects, transport, receipts_dir, prefix=data_prefix)
+    if receipts.isEmpty():
+        raise RuntimeError(f"no object under {bucket}/{data_prefix} was delivered")
     on_step("done")
-    return read_scores_csv(spark, export_path)
+    return read_csv(spark, export_path, result.schema)

@@ -88,12 +88,6 @@ def unanswered_questions(spark: SparkSession, folder: str) -> DataFrame:
     return posts.unanswered_questions(*_posts(spark, folder))
 
 
-def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer rows whose ParentId matches no question."""
-    q, a = _posts(spark, folder)
-    return posts.orphan_answers(a, q)
-
-
 def duplicate_post_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Post Ids repeated within a table, with the number of distinct versions."""
     return posts.duplicate_post_ids(*_posts(spark, folder))

@@ -11,37 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow import schemas
+from tableflow.operators import posts
 from tableflow.operators import records as rec
 from tableflow.plans import jobs
 from tableflow.session import new_work_dir, run_id
 from tableflow.sinks.csv import export_csv_file, export_csv_folder
 from tableflow.sinks.delivery import FolderTransport, deliver
-from tableflow.sinks.tables import Warehouse, open_warehouse, sql_to_table as run_sql_to_table
+from tableflow.sinks.tables import Warehouse, open_warehouse, replace_table, sql_to_table as run_sql_to_table
 from tableflow.operators.scores import user_year_scores as scores_of
 from tableflow.sources.tables import read_table
 
-# The user-year report written in Spark SQL over tables named questions and answers.
-USER_YEAR_SCORES_SQL = """
-WITH answer_means AS (
-    SELECT OwnerUserId AS USERID, substring_index(CreationDate, '-', 1) AS YEAR,
-           avg(CAST(Score AS DOUBLE)) AS scoring_avg_preguntas
-    FROM answers WHERE Score RLIKE '[0-9]+'
-    GROUP BY OwnerUserId, substring_index(CreationDate, '-', 1)
-), question_means AS (
-    SELECT OwnerUserId AS USERID, substring_index(CreationDate, '-', 1) AS YEAR,
-           avg(CAST(Score AS DOUBLE)) AS scoring_avg_respuestas
-    FROM questions WHERE Score RLIKE '[0-9]+'
-    GROUP BY OwnerUserId, substring_index(CreationDate, '-', 1)
-)
-SELECT COALESCE(p.USERID, r.USERID) AS USERID, COALESCE(p.YEAR, r.YEAR) AS YEAR,
-       p.scoring_avg_preguntas, r.scoring_avg_respuestas
-FROM question_means r FULL OUTER JOIN answer_means p
-  ON p.USERID = r.USERID AND p.YEAR = r.YEAR
+# Use and mean question score of every tag, over the tables named in braces.
+TAG_ACTIVITY_SQL = """
+SELECT lower(trim(t.Tag)) AS tag,
+       count(DISTINCT t.Id) AS tagged_questions,
+       sum(coalesce(n.answer_rows, 0)) AS answer_rows,
+       avg(try_cast(q.Score AS DOUBLE)) AS mean_question_score
+FROM (SELECT DISTINCT Id, Tag FROM {post_tags} WHERE trim(Tag) <> '') t
+JOIN (SELECT Id, max(Score) AS Score FROM {questions} GROUP BY Id) q ON q.Id = t.Id
+LEFT JOIN (SELECT ParentId, count(*) AS answer_rows FROM {answers} GROUP BY ParentId) n
+       ON n.ParentId = t.Id
+GROUP BY lower(trim(t.Tag))
 """
 
-
-# Rows per file of the sharded user-year export.
-SHARD_ROWS = 500
+# Files of the sharded export, and rows per file at most.
+SHARDS = 8
+SHARD_ROWS = 1_000_000
 
 
 def _warehouse(spark: SparkSession, purpose: str) -> tuple[Warehouse, str]:
@@ -71,7 +66,9 @@ def csv_export_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Export the user-year report as a folder of CSV files and read them back together."""
     work = new_work_dir(spark, "csv_export_sharded")
     out = export_csv_folder(
-        scores_of(*_posts(spark, folder)), f"{work}/user_year_scores", max_rows_per_file=SHARD_ROWS
+        scores_of(*_posts(spark, folder)).repartition(SHARDS),
+        f"{work}/user_year_scores",
+        max_rows_per_file=SHARD_ROWS,
     )
     return jobs.read_scores_csv(spark, out, keep_empty_strings=True)
 
@@ -86,9 +83,16 @@ def staging_table_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 def sql_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run the configured SQL over the post tables and replace a table with its result."""
     wh, _ = _warehouse(spark, "sql_to_table")
-    for name in ("questions", "answers", "post_tags"):
-        read_table(spark, folder, name).createOrReplaceTempView(name)
-    return run_sql_to_table(spark, USER_YEAR_SCORES_SQL, wh, "user_year_scores")
+    tables = {t: read_table(spark, folder, t) for t in ("questions", "answers", "post_tags")}
+    return run_sql_to_table(spark, TAG_ACTIVITY_SQL, wh, "tag_activity", tables=tables)
+
+
+def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the answer rows whose ParentId matches no question."""
+    wh, _ = _warehouse(spark, "orphan_answers")
+    questions, answers = _posts(spark, folder)
+    replace_table(spark, posts.orphan_answers(answers, questions), wh, "orphan_answers")
+    return spark.table(wh.table("orphan_answers"))
 
 
 def load_schema_types(spark: SparkSession, folder: str) -> DataFrame:

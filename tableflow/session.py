@@ -79,6 +79,19 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return out
 
 
+def walk_files(spark: SparkSession, folder: str) -> list[tuple[str, int, str]]:
+    """Relative name, length and location of every file below ``folder``."""
+    fs, root = _fs(spark, folder), _path(spark, folder)
+    base = fs.makeQualified(root).toString().rstrip("/") + "/"
+    found = fs.listFiles(root, True)
+    out = []
+    while found.hasNext():
+        status = found.next()
+        location = status.getPath().toString()
+        out.append((location[len(base) :], int(status.getLen()), location))
+    return out
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly inside ``folder``."""
     return [

@@ -1,28 +1,40 @@
-"""Exactly-once appends of micro-batches to a folder, keyed by batch id.
+"""Exactly-once appends of micro-batches to a folder, keyed by stream and batch id.
 
 A streaming ``foreachBatch`` step may run again for the same batch after a restart. Each
-batch is written under a temporary hidden name and renamed to ``batch_id=<id>``; a batch
-whose folder already exists is skipped, so a replay adds nothing. Readers of the folder
+batch is written under a temporary hidden name and renamed to ``stream=<id>/batch_id=<id>``; a batch
+whose folder already exists is skipped, so a replay adds nothing, while a stream with a new
+checkpoint, whose batches count from 0 again, adds its rows. Readers of the folder
 (``spark.read.parquet``) skip the hidden temporary folders, and a cut-off attempt leaves
 only such a hidden folder behind.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tableflow.session import exists, rename
+from tableflow.session import exists, mkdirs, rename
 
 
-def commit_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
-    """Append ``df`` as batch ``batch_id`` of ``folder``; False when it was already there."""
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started stream keeps in its checkpoint across restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def commit_batch(df: DataFrame, folder: str, batch_id: int, stream: str | None = None) -> bool:
+    """Append ``df`` as one batch of ``stream``; False when it was already there.
+
+    Without ``stream`` the folder belongs to a single stream for good.
+    """
     spark = df.sparkSession
-    final = f"{folder}/batch_id={batch_id}"
+    parent = f"{folder}/stream={stream}" if stream else folder
+    final = f"{parent}/batch_id={batch_id}"
     if exists(spark, final):
         return False
     tmp = f"{folder}/_incoming/{batch_id}-{uuid.uuid4().hex}"
+    mkdirs(spark, parent)
     df.write.mode("errorifexists").parquet(tmp)
     if not rename(spark, tmp, final) and not exists(spark, final):
         raise RuntimeError(f"could not commit batch {batch_id} of {folder}")

@@ -23,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets
+from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets, selected_objects
+from tableflow.session import run_id
 from tableflow.sources.ranges import open_input
 
 RECEIPT_SCHEMA = "target_name string, source_name string, size bigint"
@@ -111,17 +112,19 @@ def deliver(
     """Copy the selected objects to the transport's folder; return one receipt per file.
 
     ``objects`` has ``name`` and either ``content`` (the bytes) or ``path`` (where to read
-    them). The copies happen during this call; the returned receipts are read back from
-    ``receipts_dir``.
+    them). Of objects with one target name only the last in name order is copied. The copies
+    happen during this call; the returned receipts are read back from a new folder of this
+    run in ``receipts_dir``.
     """
-    winners = delivery_targets(objects.select("name"), prefix).select(
-        "target_name", F.col("last_name").alias("name")
-    )
+    chosen = selected_objects(objects, prefix)
+    names = chosen.select("target_name", "name")
+    shared = delivery_targets(objects.select("name"), prefix).where("n_objects > 1")
+    losers = names.join(shared, "target_name").where("name <> last_name").select("name")
     source_cols = [c for c in ("content", "path") if c in objects.columns]
     if not source_cols:
         raise ValueError("objects need a content or a path column")
-    picked = objects.select("name", *source_cols).join(winners, "name")
+    picked = chosen.select("target_name", "name", *source_cols).join(losers, "name", "left_anti")
     picked = picked.repartition(partitions) if partitions else picked
     receipts = picked.mapInPandas(_copier(transport), RECEIPT_SCHEMA)
-    receipts.write.mode("errorifexists").parquet(receipts_dir)
-    return spark.read.parquet(receipts_dir)
+    receipts.write.mode("errorifexists").parquet(own := f"{receipts_dir}/run={run_id()}")
+    return spark.read.parquet(own)

@@ -96,12 +96,15 @@ def sql_to_table(
     wh: Warehouse,
     target: str,
     args: dict | None = None,
+    tables: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Run Spark SQL text (with optional named parameters) and replace ``target`` with it.
 
+    ``tables`` are the data that the text names in braces, such as ``{questions}``.
+
     Returns the target table as stored.
     """
-    result = spark.sql(sql, args=args) if args else spark.sql(sql)
+    result = spark.sql(sql, args=args, **(tables or {}))
     replace_table(spark, result, wh, target)
     return spark.table(wh.table(target))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_RANGE_BYTES = 64 << 20
 READ_CHUNK = 8 << 20
+TASKS_PER_CORE = 16
 
 
 def open_input(path: str):
@@ -37,13 +38,17 @@ def largest_file(files: DataFrame) -> int:
 
 
 def file_ranges(files: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
-    """One row per byte range of every file, spread over tasks; also the number of ranges."""
+    """One row per byte range of every file, spread over tasks; also the number of tasks.
+
+    Ranges beyond ``TASKS_PER_CORE`` tasks per core of the session share tasks.
+    """
     last = F.greatest(F.col("length") - 1, F.lit(0)).cast("long")
     steps = F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long"))
     ranges = files.select("path", "length", F.explode(steps).alias("start")).withColumn(
         "end", F.least(F.col("start") + F.lit(range_bytes).cast("long"), F.col("length"))
     )
-    n = max(1, ranges.count())
+    most = TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    n = min(max(1, ranges.count()), most)
     return ranges.repartition(n, "path", "start"), n
 
 

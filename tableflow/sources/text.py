@@ -2,15 +2,14 @@
 
 Lines keep everything but their break - byte-order marks, quotes, a lone CR inside a line;
 a line ends at LF and a CR right before the LF belongs to the break; a final break adds no
-empty line. Two plans give the same rows:
-
-* files no larger than one range are read whole (``wholetext``) and split with built-in
-  expressions; line numbers come from the split position, with no shuffle. Compressed
-  files always take this path (their codecs cannot be split);
-* when a file is larger than ``range_bytes``, every file is cut into byte ranges read by
-  many tasks: line breaks are counted per range, a running sum per file gives each range
-  the number of its first line, and each range emits the lines that start inside it
-  (reading past its end to finish the last one). Memory per task is bounded by the range.
+empty line. The kind of a file decides how it is read, never its size:
+
+* plain files are cut into byte ranges read by many tasks: line breaks are counted per
+  range, a running sum per file gives each range the number of its first line, and each
+  range emits the lines that start inside it (reading past its end to finish the last
+  one). Memory per task is bounded by the range. Bytes that are not UTF-8 become
+  replacement characters;
+* compressed files cannot be split, so Spark's codecs read them whole (``wholetext``).
 """
 
 from __future__ import annotations
@@ -71,19 +70,17 @@ def read_lines(
 
     An empty file gives no line. ``root`` turns paths into names relative to it.
     Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
-    ``ignore_corrupt_files`` skips files that cannot be read instead of failing. Files
-    larger than ``range_bytes`` are split across tasks (see the module notes); ``breaks``
-    other than LF / CR LF, ``ignore_corrupt_files`` and ``range_bytes=None`` always read
-    whole files.
+    ``ignore_corrupt_files`` skips files that cannot be read instead of failing. Plain files
+    are split across tasks by ``range_bytes`` (see the module notes); ``breaks`` other than
+    LF / CR LF, ``ignore_corrupt_files`` and ``range_bytes=None`` read whole files.
     """
     if range_bytes and breaks == LF_OR_CRLF and not ignore_corrupt_files:
         files = list_files(spark, pattern)
         compressed = is_compressed(F.col("path"))
-        largest, packed = files.agg(
-            F.max("length"), F.max(compressed.cast("int"))
-        ).first()
-        if (largest or 0) > range_bytes and not packed:
-            return _with_relative_path(_lines_by_ranges(files, range_bytes), root)
+        lines = lines_of_files(files.where(~compressed), range_bytes)
+        if not files.where(compressed).isEmpty():
+            lines = lines.unionByName(whole_file_lines(spark, pattern, names=COMPRESSED_NAMES))
+        return _with_relative_path(lines, root)
     lines = whole_file_lines(spark, pattern, breaks=breaks, ignore_corrupt_files=ignore_corrupt_files)
     return _with_relative_path(lines, root)
 
@@ -94,10 +91,15 @@ def whole_file_lines(
     *,
     breaks: str = LF_OR_CRLF,
     ignore_corrupt_files: bool = False,
+    names: str = "*",
 ) -> DataFrame:
-    """``path, line_no, value`` of files read whole (compressed ones decompressed)."""
+    """``path, line_no, value`` of files read whole (compressed ones decompressed).
+
+    ``names`` is a glob that file names must match too.
+    """
     files = (
         spark.read.option("ignoreCorruptFiles", "true" if ignore_corrupt_files else "false")
+        .option("pathGlobFilter", names)
         .text(paths, wholetext=True)
         .select(source_file_path().alias("path"), F.col("value").alias("text"))
     )
@@ -108,11 +110,12 @@ def whole_file_lines(
 
 def is_compressed(path: Column) -> Column:
     """Whether a file name ends like a compressed file (read whole, never in ranges)."""
-    return F.lower(path).rlike(COMPRESSED_SUFFIX)
+    return path.rlike(COMPRESSED_SUFFIX)
 
 
 # File name endings of compressed files, which Spark decompresses and cannot split.
 COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy|xz)\z"
+COMPRESSED_NAMES = "*.{gz,bz2,deflate,zst,lz4,snappy,xz}"
 
 
 def _range_lines(path: str, start: int, end: int, length: int, lines_before: int):
@@ -139,9 +142,9 @@ def _range_lines(path: str, start: int, end: int, length: int, lines_before: int
         i = int(np.searchsorted(nl, s))
         stop = int(nl[i]) if i < len(nl) else base + len(buf)
         raw = buf[s - base : stop - base]
-        if raw.endswith(b"\r"):
+        if i < len(nl) and raw.endswith(b"\r"):
             raw = raw[:-1]
-        yield lines_before + (i - first) + 1, raw.decode("utf-8")
+        yield lines_before + (i - first) + 1, raw.decode("utf-8", "replace")
 
 
 def _cut_lines(batches):
@@ -150,15 +153,13 @@ def _cut_lines(batches):
     schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
     for batch in batches:
         cols = batch.to_pydict()
-        out = {"path": [], "line_no": [], "value": []}
         for path, start, end, length, before in zip(
             cols["path"], cols["start"], cols["end"], cols["length"], cols["before"]
         ):
-            for no, text in _range_lines(path, start, end, length, before):
-                out["path"].append(path)
-                out["line_no"].append(no)
-                out["value"].append(text)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            lines = list(_range_lines(path, start, end, length, before))
+            numbers, values = zip(*lines) if lines else ((), ())
+            out = {"path": [path] * len(lines), "line_no": numbers, "value": values}
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def lines_of_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:
@@ -168,10 +169,6 @@ def lines_of_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) ->
     suits any listing - a folder, or the files of one streaming micro-batch. Compressed
     files are not decompressed here.
     """
-    return _lines_by_ranges(files, range_bytes)
-
-
-def _lines_by_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     ranges, n = file_ranges(files, range_bytes)
     counted = ranges.mapInArrow(byte_counter(b"\n"), RANGE_SCHEMA + ", hits long")
     described = counted.select("path", "start", "end", "length", hits_before(counted).alias("before"))

@@ -7,11 +7,10 @@ stops and restarts. Its ``maxFileAge`` is raised far beyond the one-week default
 that lands late with an old modification time is still processed (the cost is that the
 source remembers every file it has seen).
 
-Each micro-batch then reads its files like the batch line reader: files up to one range
-whole, larger ones in byte ranges (:func:`tableflow.sources.text.lines_of_files`), with
-exact line numbers, byte-order marks and lone CRs kept and memory bounded by the range
-however large a file is. Table outputs are
-appended per batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
+Each micro-batch then reads its files like the batch line reader: plain files in byte ranges
+(:func:`tableflow.sources.text.lines_of_files`) and compressed ones whole, with exact line
+numbers, byte-order marks and lone CRs kept. Table outputs are
+appended per stream and batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
 adds nothing; topic outputs publish each batch at least once.
 """
 
@@ -24,22 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.operators import records as rec
-from tableflow.operators.objects import text_lines
 from tableflow.session import exists
-from tableflow.sinks.batches import commit_batch
+from tableflow.sinks.batches import commit_batch, stream_id
 from tableflow.sinks.topic import publish
+from tableflow.sources.objects import glob_escape
 from tableflow.sources.ranges import DEFAULT_RANGE_BYTES
 from tableflow.sources.text import (
-    LF_OR_CRLF,
     is_compressed,
     lines_of_files,
-    source_file_path,
     whole_file_lines,
 )
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
 
+# Files of one micro-batch at most.
+FILES_PER_BATCH = 10_000
+
 LinesHandler = Callable[[DataFrame, int], None]
 
 # The fixed schema of Spark's binaryFile source.
@@ -68,7 +68,7 @@ def stream_file_lines(
     name: str,
     *,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     range_bytes: int = DEFAULT_RANGE_BYTES,
 ) -> StreamingQuery:
     """Start a stream calling ``handle(lines, batch_id)`` with the lines of each batch's files.
@@ -77,23 +77,13 @@ def stream_file_lines(
     ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
     """
     def each_batch(files: DataFrame, batch_id: int) -> None:
-        # The batch's file names and sizes (metadata, as in Spark's own file index): files
-        # larger than one range that are not compressed are read in ranges, the others
-        # whole by Spark's codec-aware text reader.
-        listed = files.select("path", "length", is_compressed(F.col("path")).alias("packed")).collect()
-        if not listed:
-            return
-        big = [(r.path, r.length) for r in listed if r.length > range_bytes and not r.packed]
-        whole = [r.path for r in listed if not (r.length > range_bytes and not r.packed)]
-        # Frames of the batch belong to the batch's own session (the query's), like ``files``.
-        session = files.sparkSession
-        parts = []
-        if whole:
-            parts.append(whole_file_lines(session, whole))
-        if big:
-            big_files = session.createDataFrame(big, "path string, length long")
-            parts.append(lines_of_files(big_files, range_bytes))
-        lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        # Spark lists a file twice if another one's name holds glob characters.
+        files = files.distinct()
+        # Names of compressed files, which Spark's codecs read whole; all others are ranges.
+        packed = [glob_escape(r.path) for r in files.where(is_compressed(F.col("path"))).collect()]
+        lines = lines_of_files(files.where(~is_compressed(F.col("path"))), range_bytes)
+        if packed:
+            lines = lines.unionByName(whole_file_lines(files.sparkSession, packed))
         handle(lines, batch_id)
 
     writer = (
@@ -118,7 +108,7 @@ def names_to_table_stream(
     """Append the six-field records of each new name file (header skipped) to ``table_dir``."""
     def handle(lines: DataFrame, batch_id: int) -> None:
         records = rec.lines_to_records(lines.where(F.col("line_no") > 1), line_col="value")
-        commit_batch(records, table_dir, batch_id)
+        commit_batch(records, table_dir, batch_id, stream_id(spark, checkpoint))
 
     return stream_file_lines(spark, pattern, handle, checkpoint, "names_to_table", trigger=trigger, **kw)
 
@@ -133,7 +123,8 @@ def profile_json_stream(
 ) -> StreamingQuery:
     """Append ``path, line_no, json`` for every line of each new person file."""
     def handle(lines: DataFrame, batch_id: int) -> None:
-        commit_batch(rec.lines_to_json(lines, line_col="value", keep=("path", "line_no")), table_dir, batch_id)
+        people = rec.lines_to_json(lines, line_col="value", keep=("path", "line_no"))
+        commit_batch(people, table_dir, batch_id, stream_id(spark, checkpoint))
 
     return stream_file_lines(spark, pattern, handle, checkpoint, "profile_json", trigger=trigger, **kw)
 
@@ -164,28 +155,3 @@ def read_stream_table(spark: SparkSession, table_dir: str, schema: str) -> DataF
     if not exists(spark, table_dir):
         return empty
     return spark.read.schema(schema).parquet(table_dir).select(*empty.columns)
-
-
-def file_lines_stream(
-    spark: SparkSession,
-    pattern: str,
-    *,
-    max_files_per_trigger: int | None = None,
-    breaks: str = LF_OR_CRLF,
-) -> DataFrame:
-    """A streaming DataFrame of ``path, line_no, value``, each arriving file read whole.
-
-    For custom streaming queries over lines; each file is one row while it is split, so a
-    single file is limited to 2 GiB. The jobs above read files in byte ranges instead.
-    """
-    reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFileAge", KEEP_FILES_FOR)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(pattern).select(source_file_path().alias("path"), F.col("value").alias("text"))
-    return files.select(
-        "path", F.posexplode(text_lines(F.col("text"), breaks)).alias("pos", "value")
-    ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")

@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.functions import has_digit, strict_double, year_text
 from tableflow.operators.scores import ANSWERS_MEAN_COL, QUESTIONS_MEAN_COL, USER_COL, YEAR_COL
-from tableflow.session import exists, list_dirs, rename
-from tableflow.sinks.batches import commit_batch
+from tableflow.session import exists, list_dirs, mkdirs, rename
+from tableflow.sinks.batches import commit_batch, stream_id
 
 LOG_SCHEMA = (
     "owner string, year string, q_sum double, q_n bigint, a_sum double, a_n bigint, batch_id bigint"
@@ -62,8 +62,15 @@ def running_side_sums(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _log_batch(log_dir: str):
+def _log_batch(log_dir: str, checkpoint: str):
+    """Log batches; the sums live in one checkpoint, so a log serves that stream only."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        owner = f"_owner-{stream_id(spark, checkpoint)}"
+        mkdirs(spark, f"{log_dir}/{owner}")
+        if any(n.startswith("_owner-") and n != owner for n in list_dirs(spark, log_dir)):
+            raise RuntimeError(f"{log_dir} holds the sums of another stream; use a new folder")
         commit_batch(batch, log_dir, batch_id)
 
     return write
@@ -84,7 +91,7 @@ def scores_stream(
     sums = running_side_sums(questions, answers)
     writer = (
         sums.writeStream.outputMode("update")
-        .foreachBatch(_log_batch(log_dir))
+        .foreachBatch(_log_batch(log_dir, checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName("user_year_scores_stream")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+import os
 import datetime as dt
 import gzip
 
@@ -9,6 +11,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
+from tableflow.operators.objects import _gunzip_chunks
+from tableflow.sources.objects import list_objects
+
 from tableflow.operators import objects
 
 OBJ_SCHEMA = "name string, size long, content binary"
@@ -113,3 +118,21 @@ def test_chunked_line_split_matches_whole_split(cut):
     assert list(_text_lines_of(iter(chunks))) == ["h", "x", "y", "", "zü"]
     assert list(_text_lines_of(iter([b""]))) == []
     assert list(_text_lines_of(iter([b"a", b"\r", b"\nb"]))) == ["a", "b"]
+
+
+def test_listing_has_empty_and_underscore_files_for_paths_and_uris(spark, tmp_path):
+    for name in ("data/a.csv", "data/_b.csv", "data/empty.csv", "other/c.csv"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"" if "empty" in name else b"x")
+    expected = [("data/_b.csv", 1), ("data/a.csv", 1), ("data/empty.csv", 0)]
+    for root in (f"{tmp_path}", f"file:{tmp_path}", f"file://{tmp_path}/"):
+        found = list_objects(spark, root, prefix="data").select("name", "size").collect()
+        assert sorted(tuple(r) for r in found) == expected
+
+
+def test_gzip_reading_takes_linear_time_for_many_members():
+    member = gzip.compress(os.urandom(8000) + b"\n")
+    many = member * 4000
+    start = time.perf_counter()
+    assert sum(map(len, _gunzip_chunks(many))) == 4000 * 8001
+    assert time.perf_counter() - start < 10

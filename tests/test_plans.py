@@ -25,11 +25,10 @@ EXCHANGES = {
     "active_users_per_year": 2,
     "answers_per_question": 3,
     "unanswered_questions": 2,
-    "orphan_answers": 2,
     "question_tag_pairs": 1,
     "name_number_avg_by_state_year": 1,
     "script_episode_line_counts": 1,
-    "top_answerers_per_year": 3,
+    "top_answerers_per_year": 2,
     "tag_quarantine": 2,
     "answer_latency_by_year": 3,
     # Both sides aggregate before the join so hot Ids collapse on the map side.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 import time
@@ -85,3 +86,16 @@ def test_compressed_files_in_a_stream(spark):
     sf.names_to_table_stream(spark, f"{landing}/*", table, ck, trigger={"availableNow": True}).awaitTermination()
     rows = sorted(tuple(r) for r in sf.read_stream_table(spark, table, NAME_SCHEMA).collect())
     assert rows == [("KS", "F", "1923", "Dorothy", "654", "11/28/2016"), ("NY", "M", "1930", "Al", "5", "x")]
+
+
+def test_a_new_checkpoint_adds_rows_and_any_file_name_loads(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    header = b"state,gender,year,name,number,created_date\n"
+    _land(f"{work}/in", "b[1].csv", header + b"KS,F,1923,Dorothy,654,x\n", time.time())
+    _land(f"{work}/in", "c[2].csv.gz", gzip.compress(header + b"KS,M,1930,Al,5,y\n"), time.time())
+    for checkpoint in ("first", "second", "second"):
+        sf.names_to_table_stream(
+            spark, f"{work}/in/*", f"{work}/t", f"{work}/{checkpoint}", trigger={"availableNow": True}
+        ).awaitTermination()
+    rows = sf.read_stream_table(spark, f"{work}/t", NAME_SCHEMA).groupBy("name").count().collect()
+    assert {r["name"]: r["count"] for r in rows} == {"Dorothy": 2, "Al": 2}

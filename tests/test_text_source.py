@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
@@ -118,3 +119,18 @@ def test_paths_come_back_as_named(spark):
     _write(root, "dir/a b+c%41é.csv", b"x\n")
     got = [tuple(r) for r in read_lines(spark, f"{root}/dir/*.csv", root=root).collect()]
     assert got == [("dir/a b+c%41é.csv", 1, "x")]
+
+
+def test_plain_and_compressed_files_read_alike_at_any_range(spark):
+    root = tempfile.mkdtemp(prefix="mixed-")
+    # Made up for the test: the last line holds a Latin-1 byte.
+    body = b"one\r\ntwo\n\ncaf\xe9"
+    for name, data in (("a.txt", body), ("b.txt.gz", gzip.compress(b"one\ntwo\n"))):
+        with open(f"{root}/{name}", "wb") as f:
+            f.write(data)
+    for range_bytes in (3, 1 << 20):
+        rows = read_lines(spark, f"{root}/*", root=root, range_bytes=range_bytes).collect()
+        assert sorted(tuple(r) for r in rows) == [
+            ("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), ("a.txt", 4, "caf\ufffd"),
+            ("b.txt.gz", 1, "one"), ("b.txt.gz", 2, "two"),
+        ]
