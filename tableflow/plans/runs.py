@@ -23,15 +23,15 @@ from tableflow.sources.tables import read_table
 
 # Use and mean question score of every tag, over the tables named in braces.
 TAG_ACTIVITY_SQL = """
-SELECT lower(trim(t.Tag)) AS tag,
-       count(DISTINCT t.Id) AS tagged_questions,
+SELECT t.tag,
+       count(*) AS tagged_questions,
        sum(coalesce(n.answer_rows, 0)) AS answer_rows,
        avg(try_cast(q.Score AS DOUBLE)) AS mean_question_score
-FROM (SELECT DISTINCT Id, Tag FROM {post_tags} WHERE trim(Tag) <> '') t
+FROM (SELECT DISTINCT Id, lower(trim(Tag)) AS tag FROM {post_tags} WHERE trim(Tag) <> '') t
 JOIN (SELECT Id, max(Score) AS Score FROM {questions} GROUP BY Id) q ON q.Id = t.Id
 LEFT JOIN (SELECT ParentId, count(*) AS answer_rows FROM {answers} GROUP BY ParentId) n
        ON n.ParentId = t.Id
-GROUP BY lower(trim(t.Tag))
+GROUP BY t.tag
 """
 
 # Files of the sharded export, and rows per file at most.

@@ -117,3 +117,15 @@ def test_elt_restart_after_stop_during_export(spark):
     assert [t.name for t in spark.catalog.listTables(wh.database) if t.name.startswith("stage")] == []
     out = warehouse_elt(spark, bucket, SCHEMAS, wh, transport, f"{work}/r2")
     assert _sorted(out.collect()) == EXPECTED
+
+
+def test_elt_runs_given_sql_twice_with_the_same_arguments(spark):
+    bucket, work = _bucket(), tempfile.mkdtemp(prefix="elt-")
+    wh = open_warehouse(spark, f"elt_{run_id()}".replace("-", "_"), f"{work}/wh")
+    sql = "SELECT t.Tag, q.Score FROM {Tags} t JOIN {Questions} q ON q.Id = t.Id"
+    for _ in range(2):
+        out = warehouse_elt(
+            spark, f"file:{bucket}", SCHEMAS, wh, FolderTransport(f"{work}/remote"), f"{work}/receipts", sql=sql
+        )
+        assert sorted(tuple(r) for r in out.collect()) == [("python", "4"), ("spark", "7")]
+    assert "final_grouped.csv" in os.listdir(f"{work}/remote")
