@@ -249,3 +249,35 @@ def answer_latency_by_year(answers: DataFrame, questions: DataFrame) -> DataFram
             F.max("lag").alias("max_lag_hours"),
         )
     )
+
+
+def user_return_by_cohort(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Users by the year of their first post, and how many of them posted in each year.
+
+    Rows without an owner (NULL, '' or 'NA') or without a four-digit year do not count. Each
+    user leaves one row per year before anything is joined, so busy users weigh no more.
+    """
+    posts = questions.select("OwnerUserId", "CreationDate").unionByName(
+        answers.select("OwnerUserId", "CreationDate")
+    )
+    seen = (
+        posts.select(F.col("OwnerUserId").alias("user_id"), year_text("CreationDate").alias("year"))
+        .where(~F.col("user_id").isin("", "NA") & F.col("year").rlike(r"^[0-9]{4}\z"))
+        .distinct()
+    )
+    first = seen.groupBy("user_id").agg(F.min("year").alias("cohort_year"))
+    active = (
+        seen.join(first, "user_id")
+        .groupBy("cohort_year", "year")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+    )
+    # Every user of a cohort posted in its first year.
+    size = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("active_users")))
+    users = size.over(Window.partitionBy("cohort_year"))
+    return active.select(
+        "cohort_year",
+        "year",
+        users.alias("cohort_users"),
+        "active_users",
+        (F.col("active_users") / users).alias("active_share"),
+    )

@@ -207,3 +207,13 @@ def event_local_dates(spark: SparkSession, folder: str) -> DataFrame:
         stamp = local_date_stamp("ts")
     return events.select("event_id", stamp.alias("stamp"))
 
+
+
+def top_names_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent names per year and gender in the parsed name records."""
+    return records.top_names_by_year(name_records(spark, folder))
+
+
+def user_return_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each first year posted again in later years."""
+    return posts.user_return_by_cohort(*_posts(spark, folder))

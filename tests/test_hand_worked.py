@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tableflow.operators.records import top_names_by_year
 from tableflow.plans import reports, runs
 
 POST = "Id long, OwnerUserId string, CreationDate string, Score string"
@@ -41,6 +42,9 @@ EXPECTED = {
     reports.active_users_per_year: [("2010", 1, 2, 0), ("2011", 1, 1, 0)],
     reports.year_score_averages: [("2010", 4.0, 4.5, 1, 2), ("2011", -2.0, 1.0, 2, 1)],
     reports.user_score_averages: [("ann", 4.0, 1.0, 1, 1), ("bob", -2.0, 4.5, 2, 2)],
+    reports.user_return_by_cohort: [
+        ("2010", "2010", 3, 3, 1.0), ("2010", "2011", 3, 2, 2 / 3),
+    ],
     reports.question_tag_pairs: [(1, "sql", 2), (2, "sql", 1), (3, "spark", 1), (9, "spark", 1)],
     reports.tag_usage_counts: [("spark", 1, 1), ("sql", 2, 0)],
     reports.tag_year_scores: [("spark", "2011", -2.0, 2), ("sql", "2010", 4.0, 1)],
@@ -57,3 +61,14 @@ EXPECTED = {
 def test_report_on_hand_worked_rows(spark, folder, report):
     rows = [tuple(r) for r in report(spark, folder).collect()]
     assert sorted(rows, key=str) == sorted(EXPECTED[report], key=str)
+
+
+def test_top_names(spark):
+    rows = [
+        ("KS", "f", "1923", "Ada ", "5"), ("TX", "F", "1923", "Ada", "7"), ("TX", "F", "1923", "Zoe", "12"),
+        ("TX", "M", "1923", "Al", "1x"), ("TX", "M", "23", "Al", "1"), ("TX", "", "1923", "Al", "1"),
+        ("TX", "M", "1924", None, "1"), ("TX", "F", "1923", "Éva", "12"), ("TX", "F", "1923", "Bea", "2"),
+    ]
+    records = spark.createDataFrame(rows, "state string, gender string, year string, name string, number string")
+    got = [tuple(r) for r in top_names_by_year(records, k=3).collect()]
+    assert sorted(got) == [("1923", "F", 1, "Ada", 12), ("1923", "F", 2, "Zoe", 12), ("1923", "F", 3, "Éva", 12)]
