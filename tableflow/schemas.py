@@ -6,6 +6,8 @@ header's names are ignored. Type names are matched ignoring case.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +59,28 @@ def struct_from_fields(fields: list[tuple[str, str, str]]) -> T.StructType:
     )
 
 
+def struct_from_text(text: str) -> T.StructType:
+    """A ``StructType`` from the compact form ``name:TYPE,name:TYPE``; all fields nullable."""
+    fields = []
+    for part in text.split(","):
+        name, colon, type_ = part.strip().partition(":")
+        if not name or not colon:
+            raise ValueError(f"expected name:TYPE, found {part!r}")
+        fields.append((name, type_, "NULLABLE"))
+    return struct_from_fields(fields)
+
+
+def structs_from_json(text: str) -> dict[str, T.StructType]:
+    """Schemas by table from a JSON object of field lists.
+
+    Each field is an object with name, type and, if not NULLABLE, mode.
+    """
+    return {
+        table: struct_from_fields([(f["name"], f["type"], f.get("mode", "NULLABLE")) for f in fields])
+        for table, fields in json.loads(text).items()
+    }
+
+
 def column_type(declared: Column) -> Column:
     """Column form of :func:`spark_type_name`; an unknown type fails the job."""
     key = F.upper(F.trim(declared))
