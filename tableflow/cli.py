@@ -22,7 +22,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tableflow.plans import jobs
-from tableflow.schemas import declared_schemas
+from tableflow.schemas import declared_schemas, structs_from_json
 from tableflow.sinks.delivery import FolderTransport
 from tableflow.sinks.tables import open_warehouse
 from tableflow.sources.text import read_lines
@@ -34,13 +34,15 @@ def _parser() -> argparse.ArgumentParser:
 
     elt = sub.add_parser("elt", help="load, query, export, clean up and deliver")
     elt.add_argument("--bucket", required=True, help="folder holding data/<table>.csv")
-    elt.add_argument("--schema-fields", required=True, help="Parquet table of declared fields")
+    declared = elt.add_mutually_exclusive_group(required=True)
+    declared.add_argument("--schema-fields", help="Parquet table of declared fields")
+    declared.add_argument("--schema-map", help="JSON file of field lists by table; all of them load")
     elt.add_argument("--database", required=True, help="catalog database of the loaded tables")
     elt.add_argument("--warehouse", required=True, help="folder for the tables' versions")
     elt.add_argument("--remote", required=True, help="folder (or URI) receiving delivered files")
     elt.add_argument("--receipts", required=True, help="folder for the receipts of all runs")
 
-    elt.add_argument("--tables", nargs="+", default=jobs.ELT_TABLES, help="tables to load")
+    elt.add_argument("--tables", nargs="+", help="tables to load, if not the usual ones")
     elt.add_argument("--sql-file", help="query over the loaded tables, named in braces")
 
     t2t = sub.add_parser("text-to-table", help="name-file lines to a table")
@@ -60,7 +62,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"tableflow-{args.job}").getOrCreate()
     if args.job == "elt":
-        schemas = declared_schemas(spark.read.parquet(args.schema_fields))
+        if args.schema_map:
+            schemas = structs_from_json(Path(args.schema_map).read_text(encoding="utf-8"))
+            tables = args.tables or schemas
+        else:
+            schemas = declared_schemas(spark.read.parquet(args.schema_fields))
+            tables = args.tables or jobs.ELT_TABLES
         wh = open_warehouse(spark, args.database, args.warehouse)
         out = jobs.warehouse_elt(
             spark,
@@ -69,7 +76,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
             wh,
             FolderTransport(args.remote),
             args.receipts,
-            tables=tuple(args.tables),
+            tables=tuple(tables),
             sql=Path(args.sql_file).read_text(encoding="utf-8") if args.sql_file else None,
         )
         summary = {"job": "elt", "exported_rows": out.count()}

@@ -9,6 +9,7 @@ from tableflow.functions.text import (
     is_decimal_number,
     lenient_double,
     normalized_tag,
+    plain_number,
     positional_fields,
     split_element,
     split_fields,
@@ -38,6 +39,7 @@ __all__ = [
     "local_date_stamp",
     "local_date_stamp_of_utc_wall",
     "normalized_tag",
+    "plain_number",
     "positional_fields",
     "split_element",
     "split_fields",

@@ -55,6 +55,33 @@ def strict_double(c: Column | str, what: str = "value") -> Column:
     )
 
 
+def plain_number(number: Column) -> Column:
+    """The shortest decimal text that reads back as the same double.
+
+    It has no exponent, plus sign or needless zeros (``3``, ``-2``, ``0.5``); zero of either
+    sign is ``0``. NULL, infinities and NaN give NULL.
+    """
+    size = F.abs(number)
+    # The fewest digits that read back: scores have few, so later tries are rare.
+    tries = [F.format_string(f"%.{more}e", size) for more in range(17)]
+    shortest = F.coalesce(*[F.when(t.try_cast("double") == size, t) for t in tries])
+    plain = F.get(F.transform(F.array(shortest), _without_exponent), 0)
+    return F.when(number == 0, "0").otherwise(F.concat(F.when(number < 0, "-").otherwise(""), plain))
+
+
+def _without_exponent(shown: Column) -> Column:
+    """A text like ``1.5e-03`` as ``0.0015``."""
+    digits = F.replace(F.substring_index(shown, "e", 1), F.lit("."), F.lit(""))
+    # How many of the digits stand before the decimal point.
+    before = F.substring_index(shown, "e", -1).try_cast("int") + 1
+    some = F.greatest(before, F.lit(0))
+    whole = F.when(before > 0, F.rpad(F.left(digits, before), before, F.lit("0"))).otherwise("0")
+    rest = F.concat(F.repeat(F.lit("0"), some - before), F.substring(digits, some + 1, F.length(digits)))
+    return F.when(
+        before.isNotNull(), F.concat(whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    )
+
+
 def split_element(c: Column | str, delimiter: str, index: int) -> Column:
     """Element ``index`` (zero-based) of the text split on a literal delimiter.
 

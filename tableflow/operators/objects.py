@@ -17,6 +17,7 @@ import codecs
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -240,6 +241,16 @@ def text_lines(text: Column, breaks: str = ANY_LINE_BREAK) -> Column:
     return F.when(F.get(parts, n - 1) == "", F.slice(parts, 1, n - 1)).otherwise(parts)
 
 
+def data_objects(
+    objects: DataFrame, folder: str = "data/", suffixes: tuple[str, ...] = (".csv", ".csv.gz")
+) -> DataFrame:
+    """Data files under ``folder``, any depth: last segments starting with '_' or '.' are not data."""
+    name = F.col("name")
+    last = F.element_at(F.split(name, "/", -1), -1)
+    ends = reduce(Column.__or__, [name.endswith(s) for s in suffixes])
+    return objects.where(name.startswith(folder) & ~last.startswith("_") & ~last.startswith(".") & ends)
+
+
 def data_object_lines(
     objects: DataFrame,
     *,
@@ -247,21 +258,14 @@ def data_object_lines(
     folder: str = "data/",
     suffixes: tuple[str, ...] = (".csv", ".csv.gz"),
 ) -> DataFrame:
-    """Lines of the data CSV and gzip-compressed CSV objects under ``folder``, any depth.
+    """Lines of the data CSV and gzip-compressed CSV objects (see :func:`data_objects`).
 
-    Names whose last segment starts with '_' or '.' are not data. ``.gz`` objects are
-    decompressed. With ``tolerant`` an object that cannot be decoded - not valid gzip, or
+    ``.gz`` objects are decompressed. With ``tolerant`` an object that cannot be decoded - not valid gzip, or
     not valid UTF-8 - is skipped whole; otherwise the job fails on it. Text is split at
     CR LF, LF or a lone CR.
     """
     name = F.col("name")
-    last = F.element_at(F.split(name, "/", -1), -1)
-    cond = name.startswith(folder) & ~last.startswith("_") & ~last.startswith(".")
-    ends = None
-    for s in suffixes:
-        e = name.endswith(s)
-        ends = e if ends is None else ends | e
-    picked = objects.where(cond & ends)
+    picked = data_objects(objects, folder, suffixes)
     is_gz = name.endswith(".gz")
     # Plain objects are split in the JVM; only compressed ones cross into Python.
     raw_text = F.col("content").cast("string")

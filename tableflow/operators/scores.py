@@ -19,6 +19,8 @@ Rules shared by every report here:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from tableflow.functions import (
     has_digit,
     is_decimal_number,
     lenient_double,
+    plain_number,
     strict_double,
     year_text,
 )
@@ -205,3 +208,47 @@ def score_quality_report(questions: DataFrame, answers: DataFrame) -> DataFrame:
         .groupBy("table_name", "score_class")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def score_text_normalisation(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table, the score texts holding a digit and how many are not spelled plainly.
+
+    Spaces around a score are ignored; :func:`tableflow.functions.plain_number` gives the
+    plain spelling. A table without such scores has a row of zeros, and a score with a digit
+    that is not a number fails the job.
+    """
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        text = F.regexp_replace("Score", r"^\s+|\s+\z", "")
+        changed = ~text.eqNullSafe(plain_number(strict_double("Score", "Score")))
+        return df.where(has_digit("Score")).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("n_scores"),
+            F.count_if(changed).alias("n_changed"),
+        )
+
+    return reduce(DataFrame.unionByName, [counts(df, name) for name, df in tables.items()])
+
+
+def split_updates(updates: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Score updates that can be applied, and the others.
+
+    An update is usable when its ``AnswerId`` is an answer's and its ``Score`` is a number.
+    """
+    known = answers.select(F.col("Id").alias("AnswerId")).distinct()
+    is_number = F.coalesce(is_decimal_number("Score"), F.lit(False))
+    usable = updates.where(is_number).join(known, "AnswerId", "left_semi")
+    unknown = updates.where(is_number).join(known, "AnswerId", "left_anti")
+    return usable, updates.where(~is_number).unionByName(unknown.select(*updates.columns))
+
+
+def with_latest_scores(answers: DataFrame, usable: DataFrame) -> DataFrame:
+    """``answers`` with the score text of each answer's latest usable update.
+
+    Of updates exported at the same time the one with the largest ``UpdateId`` counts. There
+    is one score per answer, so the join adds no rows, and applying it twice changes nothing.
+    """
+    latest = usable.groupBy(F.col("AnswerId").alias("Id")).agg(
+        F.max_by("Score", F.struct("ExportedAt", "UpdateId")).alias("_latest")
+    )
+    score = F.coalesce("_latest", "Score").alias("Score")
+    return answers.join(latest, "Id", "left").select(*(score if c == "Score" else c for c in answers.columns))

@@ -85,3 +85,26 @@ def tag_quarantine(post_tags: DataFrame, questions: DataFrame) -> DataFrame:
         .when(F.col("known").isNull(), F.lit("unknown_question"))
     )
     return marked.select("question_id", "tag", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def related_tags(questions: DataFrame, post_tags: DataFrame) -> DataFrame:
+    """Tags used together: how many questions carry both, and their share of those with either.
+
+    One row per two different tags that a question carries together, the smaller first in
+    byte order. Each question's tags are made distinct before they are paired.
+    """
+    known = questions.select(F.col("Id").alias("question_id")).distinct()
+    pairs = normalized_pairs(post_tags).distinct().join(known, "question_id", "left_semi")
+    both = (
+        pairs.withColumnRenamed("tag", "tag_a")
+        .join(pairs.withColumnRenamed("tag", "tag_b"), "question_id")
+        .where("tag_a < tag_b")
+        .groupBy("tag_a", "tag_b")
+        .agg(F.count(F.lit(1)).alias("n_both"))
+    )
+    uses = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        both.join(uses.toDF("tag_a", "n_a"), "tag_a")
+        .join(uses.toDF("tag_b", "n_b"), "tag_b")
+        .select("tag_a", "tag_b", "n_both", F.expr("n_both / (n_a + n_b - n_both)").alias("overlap"))
+    )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableflow.operators import records as rec
+from tableflow.operators.exports import export_records, unreadable_exports
 from tableflow.operators.posts import row_digest
-from tableflow.operators.scores import user_year_scores
+from tableflow.operators.scores import split_updates, user_year_scores, with_latest_scores
 from tableflow.sinks.csv import export_csv_file, export_csv_folder
 from tableflow.sinks.delivery import FolderTransport, deliver
 from tableflow.sinks.tables import Warehouse, replace_table, staging_table, table_exists
@@ -56,8 +57,8 @@ def load_csv_tables(
     """Replace each table ``name`` with the CSV file ``files[name]`` loaded by its schema.
 
     A file is read by one task, since its quoted fields may hold line breaks; ``files[name]``
-    can also be a folder or pattern of many files. Loads run concurrently. A load that fails leaves its previous table in place; the first failure
-    is raised once every load has finished.
+    can also be a folder or pattern of many files. Loads run concurrently. A load that fails
+    leaves its previous table in place; the first failure is raised once all have finished.
     """
     def load(name: str) -> None:
         on_step(f"load:{name}")
@@ -191,6 +192,32 @@ def staged_export(
     return exported.select(*status, "exported_rows")
 
 
+def merge_answer_scores(
+    spark: SparkSession, answers: DataFrame, updates: DataFrame, wh: Warehouse, target: str = "Answers"
+) -> DataFrame:
+    """Replace ``target`` with ``answers`` carrying their latest usable scores.
+
+    Unusable updates replace the table ``<target>_score_quarantine`` first. A failure leaves
+    the previous answers in place. Returns the table as stored.
+    """
+    usable, unusable = split_updates(updates, answers)
+    replace_table(spark, unusable, wh, f"{target}_score_quarantine")
+    replace_table(spark, with_latest_scores(answers, usable), wh, target)
+    return spark.table(wh.table(target))
+
+
+def bucket_exports_to_table(
+    spark: SparkSession, objects: DataFrame, wh: Warehouse, target: str = "exports"
+) -> DataFrame:
+    """Replace ``target`` with the records of all readable CSV exports in a bucket.
+
+    Names of the exports set aside replace the table ``<target>_quarantine``.
+    """
+    replace_table(spark, unreadable_exports(objects), wh, f"{target}_quarantine")
+    replace_table(spark, export_records(objects), wh, target)
+    return spark.table(wh.table(target))
+
+
 # --- round trips ---------------------------------------------------------------------------
 
 def csv_round_trip(

@@ -217,3 +217,14 @@ def top_names_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def user_return_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """How many users of each first year posted again in later years."""
     return posts.user_return_by_cohort(*_posts(spark, folder))
+
+
+def related_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags used together on questions and how strongly they overlap."""
+    return tags.related_tags(read_table(spark, folder, "questions"), read_table(spark, folder, "post_tags"))
+
+
+def score_text_normalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How many score texts of each table are not spelled as plain numbers."""
+    names = ("questions", "answers", "score_updates")
+    return scores.score_text_normalisation({n: read_table(spark, folder, n) for n in names})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow import schemas
+from tableflow.functions import DECIMAL_NUMBER_PATTERN
 from tableflow.operators import posts
 from tableflow.operators import records as rec
 from tableflow.plans import jobs
@@ -34,6 +35,31 @@ LEFT JOIN (SELECT ParentId, count(*) AS answer_rows FROM {answers} GROUP BY Pare
 GROUP BY t.tag
 """
 
+# Questions and answers of every tag, over the loaded tables: distinct ones, and the mean of all
+# scores that hold a digit. Scores that are not numbers fail the query.
+TAG_ANSWERS_SQL = rf"""
+WITH tagged AS (
+  SELECT DISTINCT Id, lower(regexp_replace(Tag, r'(?U)^\s+|\s+\z', '')) AS tag
+  FROM {{Tags}} LEFT SEMI JOIN {{Questions}} USING (Id)
+), scored AS (
+  SELECT ParentId, Id, CASE
+           WHEN (Score RLIKE '[0-9]') IS NOT TRUE THEN NULL
+           WHEN Score RLIKE r'{DECIMAL_NUMBER_PATTERN}' THEN CAST(Score AS DOUBLE)
+           ELSE raise_error('Score is not a number: ' || Score)
+         END AS score
+  FROM {{Answers}}
+), replies AS (
+  SELECT ParentId, Id, sum(score) AS total, count(score) AS n FROM scored GROUP BY ParentId, Id
+)
+SELECT tag,
+       count(DISTINCT tagged.Id) AS n_questions,
+       count(DISTINCT replies.Id) AS n_answers,
+       try_divide(sum(total), sum(n)) AS avg_answer_score
+FROM tagged LEFT JOIN replies ON replies.ParentId = tagged.Id
+WHERE tag <> ''
+GROUP BY tag
+"""
+
 # Files of the sharded export, and rows per file at most.
 SHARDS = 8
 SHARD_ROWS = 1_000_000
@@ -155,3 +181,16 @@ def export_delivery(spark: SparkSession, folder: str) -> DataFrame:
     objects = read_table(spark, folder, "bucket_objects").select("name", "content")
     transport = FolderTransport(f"{work}/remote")
     return deliver(spark, objects, transport, f"{work}/receipts")
+
+
+def answer_scores_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Give answers their latest exported scores and set unusable updates aside."""
+    wh, _ = _warehouse(spark, "answer_scores_merge")
+    answers, updates = (read_table(spark, folder, t) for t in ("answers", "score_updates"))
+    return jobs.merge_answer_scores(spark, answers, updates, wh)
+
+
+def bucket_exports_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bucket's CSV exports into one table and set unreadable ones aside."""
+    wh, _ = _warehouse(spark, "bucket_exports_to_table")
+    return jobs.bucket_exports_to_table(spark, read_table(spark, folder, "bucket_objects"), wh)

@@ -14,8 +14,10 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableflow.session import exists, mkdirs, rename
+from tableflow.sinks.tables import Warehouse, table_exists
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -39,3 +41,21 @@ def commit_batch(df: DataFrame, folder: str, batch_id: int, stream: str | None =
     if not rename(spark, tmp, final) and not exists(spark, final):
         raise RuntimeError(f"could not commit batch {batch_id} of {folder}")
     return True
+
+
+class BatchTable:
+    """A catalog table that holds the batches that streams have committed to its folder."""
+
+    def __init__(self, spark: SparkSession, wh: Warehouse, name: str, schema: StructType):
+        self.spark, self.name = spark, wh.table(name)
+        self.folder = f"{wh.root}/{name}/batches"
+        mkdirs(spark, self.folder)
+        if not table_exists(spark, wh, name):
+            spark.catalog.createTable(
+                self.name, self.folder, "parquet", schema, recursiveFileLookup="true"
+            )
+
+    def append(self, df: DataFrame, batch_id: int, checkpoint: str) -> None:
+        """Append one batch of the stream that keeps its progress in ``checkpoint``, once."""
+        commit_batch(df, self.folder, batch_id, stream_id(self.spark, checkpoint))
+        self.spark.catalog.refreshTable(self.name)

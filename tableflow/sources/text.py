@@ -32,6 +32,8 @@ from tableflow.sources.ranges import (
 
 # A line ends at LF; a CR right before the LF belongs to the break.
 LF_OR_CRLF = "\r?\n"
+# A line ends at LF only; a CR before it stays.
+LF = "\n"
 
 
 def source_file_path() -> Column:
@@ -72,14 +74,16 @@ def read_lines(
     Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
     ``ignore_corrupt_files`` skips files that cannot be read instead of failing. Plain files
     are split across tasks by ``range_bytes`` (see the module notes); ``breaks`` other than
-    LF / CR LF, ``ignore_corrupt_files`` and ``range_bytes=None`` read whole files.
+    ``LF_OR_CRLF`` and ``LF``, ``ignore_corrupt_files`` and ``range_bytes=None`` read whole files.
     """
-    if range_bytes and breaks == LF_OR_CRLF and not ignore_corrupt_files:
+    if range_bytes and breaks in (LF_OR_CRLF, LF) and not ignore_corrupt_files:
         files = list_files(spark, pattern)
         compressed = is_compressed(F.col("path"))
-        lines = lines_of_files(files.where(~compressed), range_bytes)
+        lines = lines_of_files(files.where(~compressed), range_bytes, breaks)
         if not files.where(compressed).isEmpty():
-            lines = lines.unionByName(whole_file_lines(spark, pattern, names=COMPRESSED_NAMES))
+            lines = lines.unionByName(
+                whole_file_lines(spark, pattern, breaks=breaks, names=COMPRESSED_NAMES)
+            )
         return _with_relative_path(lines, root)
     lines = whole_file_lines(spark, pattern, breaks=breaks, ignore_corrupt_files=ignore_corrupt_files)
     return _with_relative_path(lines, root)
@@ -118,7 +122,7 @@ COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy|xz)\z"
 COMPRESSED_NAMES = "*.{gz,bz2,deflate,zst,lz4,snappy,xz}"
 
 
-def _range_lines(path: str, start: int, end: int, length: int, lines_before: int):
+def _range_lines(path: str, start: int, end: int, length: int, lines_before: int, drop_cr: bool):
     """(line number, text) of the lines starting in [start, end) of one file."""
     base = start - 1 if start > 0 else 0
     with open_input(path) as f:
@@ -142,27 +146,33 @@ def _range_lines(path: str, start: int, end: int, length: int, lines_before: int
         i = int(np.searchsorted(nl, s))
         stop = int(nl[i]) if i < len(nl) else base + len(buf)
         raw = buf[s - base : stop - base]
-        if i < len(nl) and raw.endswith(b"\r"):
+        if drop_cr and i < len(nl) and raw.endswith(b"\r"):
             raw = raw[:-1]
         yield lines_before + (i - first) + 1, raw.decode("utf-8", "replace")
 
 
-def _cut_lines(batches):
-    import pyarrow as pa
+def _line_cutter(drop_cr: bool):
+    """``mapInArrow`` body from byte ranges to their lines."""
+    def cut(batches):
+        import pyarrow as pa
 
-    schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, start, end, length, before in zip(
-            cols["path"], cols["start"], cols["end"], cols["length"], cols["before"]
-        ):
-            lines = list(_range_lines(path, start, end, length, before))
-            numbers, values = zip(*lines) if lines else ((), ())
-            out = {"path": [path] * len(lines), "line_no": numbers, "value": values}
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+        schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
+        for batch in batches:
+            cols = batch.to_pydict()
+            for path, start, end, length, before in zip(
+                cols["path"], cols["start"], cols["end"], cols["length"], cols["before"]
+            ):
+                lines = list(_range_lines(path, start, end, length, before, drop_cr))
+                numbers, values = zip(*lines) if lines else ((), ())
+                out = {"path": [path] * len(lines), "line_no": numbers, "value": values}
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
 
+    return cut
 
-def lines_of_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) -> DataFrame:
+
+def lines_of_files(
+    files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES, breaks: str = LF_OR_CRLF
+) -> DataFrame:
     """``path, line_no, value`` of the files listed in ``files`` (columns ``path``, ``length``).
 
     The files are read in byte ranges (see the module notes), whatever their size, so this
@@ -173,7 +183,7 @@ def lines_of_files(files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES) ->
     counted = ranges.mapInArrow(byte_counter(b"\n"), RANGE_SCHEMA + ", hits long")
     described = counted.select("path", "start", "end", "length", hits_before(counted).alias("before"))
     return described.repartition(n, "path", "start").mapInArrow(
-        _cut_lines, "path string, line_no long, value string"
+        _line_cutter(breaks == LF_OR_CRLF), "path string, line_no long, value string"
     )
 
 

@@ -20,11 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableflow.operators import records as rec
 from tableflow.session import exists
-from tableflow.sinks.batches import commit_batch, stream_id
+from tableflow.sinks.batches import BatchTable, commit_batch, stream_id
+from tableflow.sinks.tables import Warehouse
 from tableflow.sinks.topic import publish
 from tableflow.sources.objects import glob_escape
 from tableflow.sources.ranges import DEFAULT_RANGE_BYTES
@@ -100,15 +102,19 @@ def stream_file_lines(
 def names_to_table_stream(
     spark: SparkSession,
     pattern: str,
-    table_dir: str,
+    wh: Warehouse,
     checkpoint: str,
     trigger: dict | None = None,
+    table: str = "usa_names",
     **kw,
 ) -> StreamingQuery:
-    """Append the six-field records of each new name file (header skipped) to ``table_dir``."""
+    """Append the six-field records of each new name file (header skipped) to ``table``."""
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in rec.NAME_FIELDS])
+    stored = BatchTable(spark, wh, table, fields)
+
     def handle(lines: DataFrame, batch_id: int) -> None:
         records = rec.lines_to_records(lines.where(F.col("line_no") > 1), line_col="value")
-        commit_batch(records, table_dir, batch_id, stream_id(spark, checkpoint))
+        stored.append(records, batch_id, checkpoint)
 
     return stream_file_lines(spark, pattern, handle, checkpoint, "names_to_table", trigger=trigger, **kw)
 

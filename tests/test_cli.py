@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -54,3 +55,19 @@ def test_elt_command(spark):
                 "--receipts", f"{root}/receipts"], spark=spark)
     assert out["exported_rows"] == 8
     assert sorted(os.listdir(f"{root}/remote")) == ["Answers.csv", "Questions.csv", "Tags.csv", "final_grouped.csv"]
+
+
+def test_elt_command_with_a_schema_map_and_sql(spark):
+    from .test_elt import _bucket
+
+    root = tempfile.mkdtemp(prefix="clielt-")
+    fields = [{"name": "Id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "Tag", "type": "STRING"}]
+    with open(f"{root}/schemas.json", "w") as f:
+        json.dump({"Tags": fields}, f)
+    with open(f"{root}/report.sql", "w") as f:
+        f.write("SELECT Tag FROM {Tags} WHERE Id > 1")
+    out = main(["elt", "--bucket", _bucket(), "--schema-map", f"{root}/schemas.json",
+                "--sql-file", f"{root}/report.sql", "--database", "cli_map", "--warehouse", f"{root}/wh",
+                "--remote", f"{root}/remote", "--receipts", f"{root}/receipts"], spark=spark)
+    assert out["exported_rows"] == 1
+    assert [t.name for t in spark.catalog.listTables("cli_map")] == ["tags"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -58,3 +59,16 @@ def test_normalized_tag(spark):
 def test_today_stamp_is_eight_digits(spark):
     got = spark.range(1).select(tf.today_stamp().alias("d")).first().d
     assert len(got) == 8 and got.isdigit()
+
+
+def test_plain_number_is_the_shortest_spelling(spark):
+    numbers = [
+        0.0, -0.0, 3.0, -2.0, 2.5, 0.5, 1000.0, 1e21, 1.5e-7, -123456.789, 0.1 + 0.2, 2e-3, 2.0**-44, 1e23,
+        1.7976931348623157e308, 9007199254740993.0, 1 / 3,
+    ]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double")
+    got = [r.t for r in df.orderBy("i").select(tf.plain_number(F.col("x")).alias("t")).collect()]
+    # Python's repr is the shortest text that reads back; adding 0.0 drops the sign of zero.
+    assert got == [format(Decimal(repr(x + 0.0)), "f").removesuffix(".0") for x in numbers]
+    odd = spark.createDataFrame([(None,), (float("inf"),), (float("nan"),)], "x double")
+    assert [r.t for r in odd.select(tf.plain_number(F.col("x")).alias("t")).collect()] == [None] * 3

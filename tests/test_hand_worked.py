@@ -72,3 +72,10 @@ def test_top_names(spark):
     records = spark.createDataFrame(rows, "state string, gender string, year string, name string, number string")
     got = [tuple(r) for r in top_names_by_year(records, k=3).collect()]
     assert sorted(got) == [("1923", "F", 1, "Ada", 12), ("1923", "F", 2, "Zoe", 12), ("1923", "F", 3, "Éva", 12)]
+
+
+def test_tag_answers(spark, folder):
+    names = {"Questions": "questions", "Answers": "answers", "Tags": "post_tags"}
+    tables = {name: spark.read.parquet(f"{folder}/{table}.parquet") for name, table in names.items()}
+    got = [tuple(r) for r in spark.sql(runs.TAG_ANSWERS_SQL, **tables).collect()]
+    assert sorted(got) == [("spark", 1, 0, None), ("sql", 2, 3, 4.5)]

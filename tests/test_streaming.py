@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from tableflow.operators.scores import user_year_scores
 from tableflow.streaming import files as sf
 from tableflow.streaming import scores as ss
-from tableflow.sinks.topic import read_topic
+from tableflow.schemas import struct_from_text
+from tableflow.session import run_id
+from tableflow.sinks.tables import open_warehouse
+from tableflow.sinks.topic import publish, read_topic
+from tableflow.streaming.topics import json_topic_to_table_stream
 
-NAME_SCHEMA = "state string, gender string, year string, name string, number string, created_date string"
+
+def _warehouse(spark, work):
+    return open_warehouse(spark, f"streams_{run_id()}".replace("-", "_"), f"{work}/warehouse")
 
 
 def _land(folder: str, name: str, data: bytes, mtime: float) -> None:
@@ -27,11 +33,12 @@ def _land(folder: str, name: str, data: bytes, mtime: float) -> None:
 
 def test_name_files_append_once_across_restart_and_late_files(spark):
     work = tempfile.mkdtemp(prefix="stream-")
-    landing, table, ck, topic = f"{work}/in", f"{work}/t", f"{work}/ck", f"{work}/topic"
+    landing, ck, topic = f"{work}/in", f"{work}/ck", f"{work}/topic"
+    wh = _warehouse(spark, work)
     now = time.time()
 
     def run():
-        sf.names_to_table_stream(spark, f"{landing}/*.csv", table, ck, trigger={"availableNow": True}).awaitTermination()
+        sf.names_to_table_stream(spark, f"{landing}/*.csv", wh, ck, trigger={"availableNow": True}).awaitTermination()
         sf.lines_to_topic_stream(spark, f"{landing}/*.csv", topic, f"{ck}-topic", trigger={"availableNow": True}).awaitTermination()
 
     header = b"state,gender,year,name,number,created_date\n"
@@ -41,7 +48,7 @@ def test_name_files_append_once_across_restart_and_late_files(spark):
     _land(landing, "b.csv", header + b'"KS","M","1930","Al","5","x"\r\n\n', now - 90 * 86400)
     run()
     run()
-    rows = sorted(tuple(r) for r in sf.read_stream_table(spark, table, NAME_SCHEMA).collect())
+    rows = sorted(tuple(r) for r in spark.table(wh.table("usa_names")).collect())
     assert rows == sorted(
         [("KS", "F", "1923", "Dorothy", "654", "11/28/2016"), ("KS", "M", "1930", "Al", "5", "x"),
          ("", None, None, None, None, None)]
@@ -79,12 +86,12 @@ def test_compressed_files_in_a_stream(spark):
     import gzip
 
     work = tempfile.mkdtemp(prefix="streamgz-")
-    landing, table, ck = f"{work}/in", f"{work}/t", f"{work}/ck"
+    landing, ck, wh = f"{work}/in", f"{work}/ck", _warehouse(spark, work)
     header = b"state,gender,year,name,number,created_date\n"
     _land(landing, "a.csv", header + b"KS,F,1923,Dorothy,654,11/28/2016\n", time.time())
     _land(landing, "b.csv.gz", gzip.compress(header + b"NY,M,1930,Al,5,x\n"), time.time())
-    sf.names_to_table_stream(spark, f"{landing}/*", table, ck, trigger={"availableNow": True}).awaitTermination()
-    rows = sorted(tuple(r) for r in sf.read_stream_table(spark, table, NAME_SCHEMA).collect())
+    sf.names_to_table_stream(spark, f"{landing}/*", wh, ck, trigger={"availableNow": True}).awaitTermination()
+    rows = sorted(tuple(r) for r in spark.table(wh.table("usa_names")).collect())
     assert rows == [("KS", "F", "1923", "Dorothy", "654", "11/28/2016"), ("NY", "M", "1930", "Al", "5", "x")]
 
 
@@ -93,9 +100,23 @@ def test_a_new_checkpoint_adds_rows_and_any_file_name_loads(spark):
     header = b"state,gender,year,name,number,created_date\n"
     _land(f"{work}/in", "b[1].csv", header + b"KS,F,1923,Dorothy,654,x\n", time.time())
     _land(f"{work}/in", "c[2].csv.gz", gzip.compress(header + b"KS,M,1930,Al,5,y\n"), time.time())
+    wh = _warehouse(spark, work)
     for checkpoint in ("first", "second", "second"):
         sf.names_to_table_stream(
-            spark, f"{work}/in/*", f"{work}/t", f"{work}/{checkpoint}", trigger={"availableNow": True}
+            spark, f"{work}/in/*", wh, f"{work}/{checkpoint}", trigger={"availableNow": True}
         ).awaitTermination()
-    rows = sf.read_stream_table(spark, f"{work}/t", NAME_SCHEMA).groupBy("name").count().collect()
+    rows = spark.table(wh.table("usa_names")).groupBy("name").count().collect()
     assert {r["name"]: r["count"] for r in rows} == {"Dorothy": 2, "Al": 2}
+
+
+def test_json_messages_become_rows_once(spark):
+    work = tempfile.mkdtemp(prefix="topic-")
+    wh, people = _warehouse(spark, work), struct_from_text("name:STRING,age:STRING")
+    # Made-up messages: a missing key, an empty value, quotes, equal messages.
+    for messages in (['{"name":"Ann","age":""}', '{"age":"5"}'], [], ['{"name":"\\"É\\" "}'] * 2):
+        publish(spark.createDataFrame([(m,) for m in messages], "value string"), f"{work}/topic")
+        json_topic_to_table_stream(
+            spark, f"{work}/topic", people, wh, "people", f"{work}/ck", trigger={"availableNow": True}
+        ).awaitTermination()
+    rows = sorted((tuple(r) for r in spark.table(wh.table("people")).collect()), key=str)
+    assert rows == [('"É" ', None), ('"É" ', None), ("Ann", ""), (None, "5")]

@@ -11,7 +11,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tableflow.sources.text import read_lines, skip_first_line
+from tableflow.sinks.text import rewrite_as_utf8
+from tableflow.sources.text import LF, read_lines, skip_first_line
 
 
 def _write(root: str, name: str, data: bytes) -> None:
@@ -134,3 +135,18 @@ def test_plain_and_compressed_files_read_alike_at_any_range(spark):
             ("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), ("a.txt", 4, "caf\ufffd"),
             ("b.txt.gz", 1, "one"), ("b.txt.gz", 2, "two"),
         ]
+
+
+def test_files_are_rewritten_as_utf8(spark):
+    root = tempfile.mkdtemp(prefix="latin1-")
+    _write(root, "in/a.csv", "é,ÿ\r\n\nx".encode("latin-1"))
+    _write(root, "in/deep/b.csv", b"")
+    assert rewrite_as_utf8(spark, f"{root}/in", f"file://{root}/out") == 2
+    with open(f"{root}/out/a.csv", "rb") as f:
+        assert f.read() == "é,ÿ\r\n\nx".encode()
+    assert os.path.getsize(f"{root}/out/deep/b.csv") == 0
+    for size in (2, 1 << 20):
+        lines = read_lines(spark, f"{root}/out/*.csv", breaks=LF, root=f"{root}/out", range_bytes=size)
+        assert sorted(tuple(r) for r in lines.collect()) == [
+            ("a.csv", 1, "é,ÿ\r"), ("a.csv", 2, ""), ("a.csv", 3, "x"),
+        ]
