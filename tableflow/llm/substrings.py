@@ -30,6 +30,7 @@ from tableflow.llm.words import (
     span_hashes,
     text_bytes,
 )
+from tableflow.session import new_work_dir
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
@@ -167,7 +168,10 @@ def remove_repeats(
         .where("kinds > 1 and least = 1")
     )
     open_phrases = copies.join(differing, "anchor").select("at.*", F.expr("copies = 1 as lone"))
-    windows = _boundary_windows(keyed, open_phrases).checkpoint()
+    # Neighbouring windows differ little, so columns take far less room than checkpointed rows.
+    written = f"{new_work_dir(docs.sparkSession, 'repeated_passages')}/windows"
+    _boundary_windows(keyed, open_phrases).write.parquet(written)
+    windows = docs.sparkSession.read.parquet(written)
     repeated = windows.groupBy("window").count().where("count > 1").checkpoint()
     ends = windows.where("lone").join(repeated, "window").withColumn("size", F.lit(1))
 
