@@ -3,20 +3,23 @@
 Candidates come from a MinHash LSH forest. A signature is cut into trees of hash values, and
 documents that share the first values of a tree lie under one node of its sorted trie. The
 shared prefix is shortened from the full depth until a pair at the threshold meets in some
-tree with the target probability. Under each node, documents are compared with a few hubs
-instead of with each other, so candidates grow in proportion to the documents however large
-a group of near copies is. Every candidate is then verified on the texts.
+tree with the target probability. Documents that shared nodes connect form a group, and all
+pairs of a group are compared by their 5-grams. Large groups are cut into blocks, and tasks
+compare block with block as matrix products: they return each document's number of links and
+one link to its class, never the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableflow.llm.components import connected_components
-from tableflow.llm.texts import add_text_columns, map_slices
+from tableflow.llm.texts import add_text_columns
 from tableflow.llm.words import LETTER_WORDS, find_words, gram_hashes, mix, span_hashes, text_bytes
 
 GRAM_WORDS = 5
@@ -24,6 +27,11 @@ SIMILARITY = 0.8
 TREES = 16
 DEPTH = 8
 RECALL = 0.999
+# Texts and bytes of text in a block; a task compares two blocks at a time.
+BLOCK_TEXTS = 1000
+BLOCK_BYTES = 4 << 20
+# Grams whose columns are multiplied at once.
+COLUMNS = 4096
 
 
 def prefix_length(similarity: float, recall: float = RECALL) -> int:
@@ -50,108 +58,167 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document: its words' hash and two trie nodes per tree; none without words."""
-    shallow = prefix_length(SIMILARITY)
+    """Per document: its words' hash and its trie node in every tree; none without words."""
+    depth = prefix_length(SIMILARITY)
 
     def sketch(part: pa.RecordBatch) -> list[pa.Array]:
         grams, bounds, whole = _grams(part.column(text))
         full = np.flatnonzero(np.diff(bounds))
         seeds = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
-        nodes = np.zeros((2, len(full), TREES), np.uint64)
+        nodes = np.zeros((len(full), TREES), np.uint64)
         for tree in range(TREES) if len(full) else ():
             path = np.full(len(full), tree + 1, np.uint64)
-            for level in range(DEPTH):
+            for level in range(depth):
                 least = np.minimum.reduceat(grams * seeds[tree * DEPTH + level], bounds[full])
                 path = mix(path ^ least)
-                if level + 1 == shallow:
-                    nodes[0, :, tree] = path
-            nodes[1, :, tree] = path
+            nodes[:, tree] = path
         has = np.diff(bounds) > 0
         offsets = pa.array(np.concatenate([[0], np.cumsum(has)]) * TREES, pa.int32())
         return [
             pa.array(whole.view(np.int64), mask=~has),
-            *(
-                pa.ListArray.from_arrays(offsets, pa.array(side.ravel().view(np.int64)))
-                for side in nodes
-            ),
+            pa.ListArray.from_arrays(offsets, pa.array(nodes.ravel().view(np.int64))),
         ]
 
-    kind = "words long, shallow array<long>, deep array<long>"
-    return add_text_columns(docs, text, [key, "_key"], kind, sketch)
+    return add_text_columns(docs, text, [key, "_key", "_bytes"], "words long, nodes array<long>", sketch)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of text keys to verify, each once; linear in the number of texts.
+def _groups(texts: DataFrame, block_texts: int) -> DataFrame:
+    """Columns unit, tree, blocks, key and nodes: the texts to compare with each other.
 
-    Shared nodes are written to the checkpoint folder, so joins with them can be split where
-    very many texts lie under one node.
+    A unit is a group of texts that shared nodes connect. Where a large group hangs together
+    so loosely that comparing under each node takes fewer pairs, its nodes are the units;
+    only these have a tree and nodes, by which a pair is counted once.
     """
-    nodes = texts.select(
-        "key", "copies", F.inline(F.arrays_zip("shallow", "deep")).alias("shallow", "deep")
-    )
-    close = (
-        nodes.groupBy("deep")
-        .agg(F.count("*").alias("members"), F.min("key").alias("partner"))
+    room = 1 / F.lit(block_texts) + F.col("bytes") / BLOCK_BYTES
+    sized = texts.select("key", "nodes", room.alias("room"))
+    placed = sized.select("key", "room", F.posexplode("nodes").alias("tree", "node"))
+    shared = (
+        placed.groupBy("node")
+        .agg(F.count("*").alias("members"), F.sum("room").alias("blocks"), F.min("key").alias("least"))
         .where("members > 1")
         .checkpoint()
     )
-    near = nodes.join(close, "deep")
-    # The original of a group shares more deep nodes than its altered copies do.
-    weight = near.groupBy("key").agg(F.sum("members").alias("weight"))
-    hubs = (
-        nodes.join(weight, "key", "left")
-        .groupBy("shallow")
-        .agg(
-            F.count("*").alias("members"),
-            F.max(F.struct(F.coalesce("weight", F.lit(0)), "copies", "key"))["key"].alias("centre"),
-            F.max(F.struct(F.xxhash64("key", "shallow"), "key"))["key"].alias("other"),
-        )
-        .where("members > 1")
-        .checkpoint()
+    met = placed.join(shared, "node")
+    links = met.where("key <> least").select(F.col("least").alias("a"), F.col("key").alias("b"))
+    groups = connected_components(links.distinct().checkpoint()).withColumnRenamed("node", "key")
+    work = (
+        shared.join(groups, F.col("least") == F.col("key"))
+        .groupBy("component")
+        .agg(F.sum(F.col("members").cast("double") * F.col("members")).alias("work"))
     )
-    met = nodes.join(hubs, "shallow").select("key", F.explode(F.array("centre", "other")).alias("partner"))
-    return (
-        near.select("key", "partner")
-        .unionByName(met)
-        .where("key <> partner")
-        .select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
-        .distinct()
+    whole = (F.col("size") <= block_texts) | (F.col("size").cast("double") * F.col("size") <= F.col("work"))
+    sizes = (
+        groups.join(sized, "key")
+        .groupBy("component")
+        .agg(F.count("*").alias("size"), F.sum("room").alias("blocks"))
+        .join(work, "component")
+        .select("component", "blocks", whole.alias("whole"))
     )
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose similarity reaches the threshold."""
-
-    def similar(part: pa.RecordBatch) -> pa.RecordBatch:
-        sides = [_grams(part.column(c))[:2] for c in ("text_a", "text_b")]
-        keep = np.zeros(part.num_rows, bool)
-        for i in range(part.num_rows):
-            a, b = (np.unique(grams[bounds[i] : bounds[i + 1]]) for grams, bounds in sides)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep[i] = shared >= SIMILARITY * (len(a) + len(b) - shared)
-        return part.select(["a", "b"]).filter(pa.array(keep))
-
-    first = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    return map_slices(
-        pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b"),
-        "text_a",
-        similar,
-        "a long, b long",
+    members = groups.join(sizes, "component").checkpoint()
+    together = members.where("whole").select(
+        F.col("component").alias("unit"),
+        F.lit(None).cast("int").alias("tree"),
+        "blocks",
+        "key",
+        F.lit(None).cast("array<long>").alias("nodes"),
+    )
+    loose = members.where("not whole").select("key").join(sized.select("key", "nodes"), "key")
+    by_node = loose.select("key", "nodes", F.posexplode("nodes").alias("tree", "node")).join(shared, "node")
+    return together.unionByName(
+        by_node.select(F.col("node").alias("unit"), "tree", "blocks", "key", "nodes")
+    ).withColumn("blocks", F.ceil("blocks"))
+
+
+def _similar(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each text of ``left`` reaches the threshold with each of ``right``."""
+    grams, bounds, _ = _grams(texts)
+    values, column = np.unique(grams, return_inverse=True)
+    entries = np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * len(values) + column)
+    text, column = np.divmod(entries, len(values))
+    size = np.bincount(text, minlength=len(texts))
+    # Grams of a single text are in no intersection.
+    common = np.bincount(column, minlength=len(values)) > 1
+    text, column = text[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for low in range(0, int(common.sum()), COLUMNS):
+        start, end = np.searchsorted(column, [low, low + COLUMNS])
+        has = np.zeros((len(texts), min(COLUMNS, int(common.sum()) - low)), np.float32)
+        has[text[start:end], column[start:end] - low] = 1
+        shared += has[left] @ has[right].T
+    return shared >= SIMILARITY * (size[left][:, None] + size[right] - shared)
+
+
+def _linked(members: pa.StructArray, tree: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the linked texts of one or two blocks, their numbers of links and least keys.
+
+    The least key is that of all texts which links within these blocks reach.
+    """
+    keys, block = (members.field(c).to_numpy() for c in ("key", "block"))
+    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    linked = np.zeros((len(keys), len(keys)), bool)
+    linked[np.ix_(left, right)] = _similar(members.field("text"), left, right)
+    linked |= linked.T
+    np.fill_diagonal(linked, False)
+    counted = linked
+    if tree:
+        # Pairs that meet in an earlier tree are counted there.
+        nodes = members.field("nodes").flatten().to_numpy().reshape(len(keys), TREES)
+        counted = linked.copy()
+        for earlier in nodes.T[:tree]:
+            counted &= earlier[:, None] != earlier
+    a, b = np.nonzero(linked)
+    least, before = keys.copy(), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+    ends = linked.any(axis=1)
+    return keys[ends], counted.sum(axis=1)[ends], least[ends]
+
+
+def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Columns key, links and least: per linked text and pair of blocks, what was found."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                _linked(members.values, tree.as_py())
+                for tree, members in zip(batch.column("tree"), batch.column("members"), strict=True)
+                if len(members) > 1
+            ]
+            if found:
+                columns = [np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "links", "least"])
+
+    own = F.pmod("key", "blocks")
+    dealt = groups.join(texts, "key").select(
+        "unit",
+        "tree",
+        # Repeated rows are equal here, and the set keeps one.
+        F.struct("key", own.alias("block"), "text", "nodes").alias("member"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
+    )
+    low, high = F.least("member.block", "other"), F.greatest("member.block", "other")
+    pairs = dealt.groupBy("unit", "tree", low.alias("low"), high.alias("high")).agg(
+        F.collect_set("member").alias("members")
     )
+    return pairs.select("tree", "members").mapInArrow(compare, "key long, links long, least long")
 
 
-def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", block_texts: int = BLOCK_TEXTS
+) -> DataFrame:
     """One row per document: ``key``, class_id and n_links.
 
     Documents whose 5-gram sets have a Jaccard similarity of 0.8 or more are linked, and
     linked documents share a class, named by its least ``key``. Letter case and punctuation
-    do not count; a text of fewer than five words is one gram. n_links counts the verified
-    links of the document's text to other texts and its further copies; links are kept to the
-    hubs of a group, not between all its members. A text that is null or has no words is
-    alone with 0 links. Repeated rows are copies.
+    do not count; a text of fewer than five words is one gram. n_links counts the different
+    texts that the document's text is linked to and its own further copies. A text that is
+    null or has no words is alone with 0 links. Repeated rows are copies. Groups of more than
+    ``block_texts`` texts are compared in blocks of about that size.
     """
-    keyed = docs.select(key, text, F.xxhash64(key, text).alias("_key"))
+    keyed = docs.select(key, text, F.xxhash64(key, text).alias("_key"), F.octet_length(text).alias("_bytes"))
     sketched = _sketches(keyed, key, text).checkpoint()
     texts = (
         sketched.where("words is not null")
@@ -160,21 +227,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             F.min("_key").alias("key"),
             F.count("*").alias("copies"),
             F.min(key).alias("first"),
-            F.any_value("shallow").alias("shallow"),
-            F.any_value("deep").alias("deep"),
+            F.max("_bytes").alias("bytes"),
+            F.any_value("nodes").alias("nodes"),
         )
     )
-    pairs = _candidates(texts).checkpoint()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
-    compared = keyed.join(involved, "_key").select(
-        F.col("_key").alias("key"), F.col(text).alias("text")
-    )
-    links = _verified(pairs, compared.checkpoint()).distinct().checkpoint()
+    bodies = keyed.select(F.col("_key").alias("key"), F.col(text).alias("text"))
+    found = _links(_groups(texts, block_texts), bodies).checkpoint()
+    links = found.where("key <> least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct()
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("key"))
     members = texts.select("words", "key", "copies", "first").join(
-        connected_components(links).withColumnRenamed("node", "key"), "key", "left"
-    ).join(ends.groupBy("key").agg(F.count("*").alias("links")), "key", "left")
+        connected_components(links.checkpoint()).withColumnRenamed("node", "key"), "key", "left"
+    ).join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     members = members.withColumn("component", F.coalesce("component", "key"))
     classes = members.groupBy("component").agg(F.min("first").alias("class_id"))
     named = members.join(classes, "component").select(

@@ -61,6 +61,30 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     rows = [(i, " ".join([*base[: i % 140], f"edit{i}", *base[i % 140 + 1 :]])) for i in range(300)]
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.class_id for r in got} == {0}
+    assert {r.doc_id: r.n_links for r in got} == brute_force_links(rows)
+
+
+def brute_force_links(rows):
+    grams = {i: {tuple(w[j : j + 5]) for j in range(len(w) - 4)} for i, w in ((i, letter_words(t)) for i, t in rows)}
+    return {
+        a: sum(a != b and len(x & y) >= 0.8 * len(x | y) for b, y in grams.items()) for a, x in grams.items()
+    }
+
+
+@pytest.mark.parametrize("block", [1000, 40, 7])
+def test_pairs_under_a_crowded_template_find_each_other(spark, block):
+    # Letters from one template are alike below the threshold; two of each kind are above it.
+    template = prose(21, 150)
+    rows = []
+    for i in range(120):
+        letter = template + prose(100 + i, 25)
+        rows += [(2 * i, " ".join(letter)), (2 * i + 1, " ".join([*letter[:-1], "end"]))]
+    expected = brute_force_links(rows)
+    assert set(expected.values()) == {1}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicate_classes(table.unionAll(table.where("doc_id = 0")), block_texts=block).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i, _ in rows}
+    assert {r.doc_id: r.n_links for r in got} == {**expected, 0: 2, 1: 1}
 
 
 def test_prefixes_shorten_until_the_recall_is_reached():
