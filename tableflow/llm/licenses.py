@@ -28,33 +28,68 @@ PHRASES = {
 }
 
 # Licences: label, keyword, and the pattern of the name as it stands in running text.
-_VERSION = r"(?: version| v)?"
+_VERSION = r"(?: version)? ?v? ?"
+
+
+def _short(name: str, version: str) -> str:
+    """Pattern of a short name with its version, as in GPLv3, GNU GPL 3 and GPL-3.0-or-later."""
+    return rf"(?:gnu )?{name}(?: licen[cs]e)?{_VERSION}{version}(?: only| or later)?"
+
+
 LICENSES = [
     ("mit", "mit", r"mit(?: expat)?"),
-    ("apache-2", "apache", rf"apache(?: software)?(?: license)?{_VERSION} 2(?: 0)?"),
-    ("apache-1.1", "apache", rf"apache(?: software)?(?: license)?{_VERSION} 1 1"),
-    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public(?: license)?{_VERSION} 3(?: 0)?"),
+    ("apache-2", "apache", rf"apache(?: software)?(?: license)?{_VERSION}2(?: 0)?"),
+    ("apache-1.1", "apache", rf"apache(?: software)?(?: license)?{_VERSION}1 1"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero general public(?: license)?{_VERSION}3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public"),
-    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public(?: license)?{_VERSION} 3(?: 0)?"),
-    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public(?: license)?{_VERSION} 2 1"),
+    ("lgpl-3.0", "lesser", rf"(?:gnu )?lesser general public(?: license)?{_VERSION}3(?: 0)?"),
+    ("lgpl-2.1", "lesser", rf"(?:gnu )?lesser general public(?: license)?{_VERSION}2 1"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public"),
     ("lgpl-2.0", "library", r"gnu library general public"),
-    ("gpl-3.0", "general", rf"(?:gnu )?general public(?: license)?{_VERSION} 3(?: 0)?"),
-    ("gpl-2.0", "general", rf"(?:gnu )?general public(?: license)?{_VERSION} 2(?: 0)?"),
+    ("gpl-3.0", "general", rf"(?:gnu )?general public(?: license)?{_VERSION}3(?: 0)?"),
+    ("gpl-2.0", "general", rf"(?:gnu )?general public(?: license)?{_VERSION}2(?: 0)?"),
     ("gpl", "general", r"gnu general public"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation"),
+    ("agpl-3.0", "agpl", _short("agpl", "3(?: 0)?")),
+    ("agpl-1.0", "agpl", _short("agpl", "1(?: 0)?")),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("lgpl-3.0", "lgpl", _short("lgpl", "3(?: 0)?")),
+    ("lgpl-2.1", "lgpl", _short("lgpl", "2 1")),
+    ("lgpl-2.0", "lgpl", _short("lgpl", "2(?: 0)?")),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("gpl-3.0", "gpl", _short("gpl", "3(?: 0)?")),
+    ("gpl-2.0", "gpl", _short("gpl", "2(?: 0)?")),
+    ("gpl-1.0", "gpl", _short("gpl", "1(?: 0)?")),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gfdl", "gfdl", _short("gfdl", "1 [1-3]")),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
     ("bsd-2-clause", "bsd", r"(?:2 clause|simplified|freebsd) bsd|bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:3 clause|new|modified|revised) bsd|bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:4 clause|original|old) bsd|bsd 4 clause"),
     ("bsd", "bsd", r"bsd(?: style)?"),
     ("isc", "isc", r"isc"),
-    ("mpl-2.0", "mozilla", rf"mozilla public(?: license)?{_VERSION} 2(?: 0)?"),
-    ("mpl-1.1", "mozilla", rf"mozilla public(?: license)?{_VERSION} 1 1"),
-    ("epl-2.0", "eclipse", rf"eclipse public(?: license)?{_VERSION} 2(?: 0)?"),
-    ("epl-1.0", "eclipse", rf"eclipse public(?: license)?{_VERSION} 1(?: 0)?"),
+    ("mpl-2.0", "mozilla", rf"mozilla public(?: license)?{_VERSION}2(?: 0)?"),
+    ("mpl-1.1", "mozilla", rf"mozilla public(?: license)?{_VERSION}1 1"),
+    ("epl-2.0", "eclipse", rf"eclipse public(?: license)?{_VERSION}2(?: 0)?"),
+    ("epl-1.0", "eclipse", rf"eclipse public(?: license)?{_VERSION}1(?: 0)?"),
+    ("mpl-2.0", "mpl", _short("mpl", "2(?: 0)?")),
+    ("mpl-1.1", "mpl", _short("mpl", "1 1")),
+    ("mpl-1.0", "mpl", _short("mpl", "1(?: 0)?")),
+    ("mpl", "mpl", r"mpl"),
+    ("epl-2.0", "epl", _short("epl", "2(?: 0)?")),
+    ("epl-1.0", "epl", _short("epl", "1(?: 0)?")),
+    ("epl", "epl", r"epl"),
+    ("cddl-1.1", "cddl", _short("cddl", "1 1")),
+    ("cddl-1.0", "cddl", r"cddl(?: 1 0)?"),
+    ("eupl-1.1", "eupl", _short("eupl", "1 1")),
+    ("eupl-1.2", "eupl", r"eupl(?: v?1 2)?"),
+    ("boost-1.0", "bsl", r"bsl 1 0"),
+    ("psf-2.0", "psf", r"psf(?: 2 0)?"),
+    ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
+    ("odbl-1.0", "odbl", r"odbl(?: 1 0)?"),
     ("cddl-1.0", "distribution", r"common development and distribution"),
-    ("eupl-1.2", "european", rf"european union public(?: licen[cs]e)?(?:{_VERSION} 1 2)?"),
-    ("artistic-2.0", "artistic", rf"artistic(?: license)?{_VERSION} 2(?: 0)?"),
+    ("eupl-1.2", "european", rf"european union public(?: licen[cs]e)?(?:{_VERSION}1 2)?"),
+    ("artistic-2.0", "artistic", rf"artistic(?: license)?{_VERSION}2(?: 0)?"),
     ("artistic-1.0", "artistic", r"artistic"),
     ("boost-1.0", "boost", r"boost software"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
@@ -77,8 +112,10 @@ LICENSES = [
     ("cc-by-sa", "creative", r"creative commons attribution share ?alike"),
     ("cc-by", "creative", r"creative commons attribution"),
 ]
-# Confidence of a name by itself, which must hold the word "license" to count.
+# Confidence of a name by itself. It must hold the word "license" or a short name that means
+# nothing else.
 BARE = 0.6
+_CLEAR = re.compile(r"licen|gpl|gfdl")
 # Ways to state a licence, with the confidence of a detection; {} is its name.
 STATEMENTS = [
     (r"spdx license identifier {}", 1.0),
@@ -98,7 +135,11 @@ SENTENCES = [
 ]
 # Words of which every rule needs one; texts without them are not searched.
 GATE = "license licence licensed unlicense permission redistribution unencumbered domain reserved " \
-       "released distributed published available provided spdx"
+       "released distributed published available provided spdx " + " ".join(
+           name + version
+           for name in ("gpl", "lgpl", "agpl", "gfdl")
+           for version in ("", "1", "2", "3", "v1", "v2", "v3")
+       )
 
 
 @dataclass(frozen=True)
@@ -134,7 +175,7 @@ def detections(text: str) -> list[tuple[int, int, str, float]]:
             continue
         for match in rule.pattern.finditer(text):
             low, high = match.span()
-            if rule.confidence == BARE and "licen" not in match[0]:
+            if rule.confidence == BARE and not _CLEAR.search(match[0]):
                 continue
             if not any(a <= low and high <= b for a, b, _, _ in kept):
                 kept.append((low, high, rule.label, rule.confidence))

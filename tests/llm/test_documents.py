@@ -155,6 +155,40 @@ def test_license_statements(spark):
     assert [d[2] for d in detections("licensed under the gnu affero general public license")] == ["agpl"]
 
 
+def test_short_license_names(spark):
+    lines = {
+        "This tool is licensed under the GPLv3.": "gpl-3.0",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "SPDX-License-Identifier: GPL-1.0+": "gpl-1.0",
+        "Released under the GNU GPL, version 2": "gpl-2.0",
+        "GNU General Public License v3": "gpl-3.0",
+        "You may copy it under the GPL": "gpl",
+        "LGPL-2.1": "lgpl-2.1",
+        "LGPLv3+": "lgpl-3.0",
+        "SPDX-License-Identifier: LGPL-2.0-or-later": "lgpl-2.0",
+        "distributed under the LGPL": "lgpl",
+        "AGPL-3.0-only": "agpl-3.0",
+        "licensed under the AGPL": "agpl",
+        "GFDL-1.3-or-later": "gfdl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2.0",
+        "licensed under MPL 1.1": "mpl-1.1",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2.0",
+        "available under the EPL v1.0": "epl-1.0",
+        "SPDX-License-Identifier: CDDL-1.0": "cddl-1.0",
+        "SPDX-License-Identifier: EUPL-1.2": "eupl-1.2",
+        "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+        "SPDX-License-Identifier: OFL-1.1": "ofl-1.1",
+        "SPDX-License-Identifier: ODbL-1.0": "odbl-1.0",
+        "SPDX-License-Identifier: PSF-2.0": "psf-2.0",
+        "Licensed under Apache v2.0": "apache-2",
+        "The EPL season ended 2-0": "",
+    }
+    got = scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    found = {r.doc_id: (r.labels, r.score > 0) for r in got.collect()}
+    assert found == {i: (label, bool(label)) for i, label in enumerate(lines.values())}
+
+
 def test_empty_tables_and_clashing_columns(spark, texts):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
