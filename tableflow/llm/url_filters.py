@@ -2,8 +2,8 @@
 
 Rules judge the pages they fit. All pages then form one tree of path templates per host:
 segments that vary become wildcards, branches whose blocked share does not differ from their
-host's are merged, and a template is rejected if its smoothed share of blocked pages is at
-least one half.
+host's are merged, and a template is rejected if blocked pages are at least one half of its
+pages with a rule, after smoothing.
 """
 
 from __future__ import annotations
@@ -73,25 +73,37 @@ def _templates(pages: DataFrame) -> DataFrame:
     return pages.drop("_segments", "_segment")
 
 
-def template_purity(pages: DataFrame) -> DataFrame:
-    """Columns host, template and purity, the smoothed share of blocked pages.
+def _with_share(nodes: DataFrame, n: str, name: str) -> DataFrame:
+    """``nodes`` with the smoothed share of blocked pages among the ``n`` of a template.
 
-    ``pages`` has host, template and label; pages without a label count as not blocked.
+    Templates that do not differ from their host count as one.
     """
     host = Window.partitionBy("host")
-    blocked = F.count_if(F.col("label") == "block")
-    nodes = (
-        pages.groupBy("host", "template")
-        .agg(F.count("*").alias("n"), blocked.alias("blocked"))
-        .withColumn("above", F.sum("blocked").over(host) / (F.sum("n").over(host) + SMOOTHING))
+    above = F.sum("blocked").over(host) / (F.sum(n).over(host) + SMOOTHING)
+    some = F.greatest(F.col(n), F.lit(1))
+    spread = F.sqrt(F.col("_above") * (1 - F.col("_above")) / some)
+    alike = F.abs(F.col("blocked") / some - F.col("_above")) <= 2 * spread
+    branch = Window.partitionBy("host", "_alike", F.when(~F.col("_alike"), F.col("template")))
+    share = (F.sum("blocked").over(branch) + SMOOTHING * F.col("_above")) / (F.sum(n).over(branch) + SMOOTHING)
+    return (
+        nodes.withColumn("_above", above).withColumn("_alike", alike).withColumn(name, share).drop("_above", "_alike")
     )
-    spread = F.sqrt(F.col("above") * (1 - F.col("above")) / F.col("n"))
-    alike = F.abs(F.col("blocked") / F.col("n") - F.col("above")) <= 2 * spread
-    branch = Window.partitionBy("host", F.when(F.col("alike"), "*").otherwise(F.col("template")))
-    n, hits = F.sum("n").over(branch), F.sum("blocked").over(branch)
-    return nodes.withColumn("alike", alike).select(
-        "host", "template", ((hits + SMOOTHING * F.col("above")) / (n + SMOOTHING)).alias("purity")
+
+
+def template_purity(pages: DataFrame) -> DataFrame:
+    """Columns host, template and purity, the smoothed share of blocked pages.
+
+    ``pages`` has host, template and label. The share is that of the pages with a label; in
+    templates without any, all pages of the host count, those without a label as not blocked.
+    """
+    nodes = pages.groupBy("host", "template").agg(
+        F.count("*").alias("n"),
+        F.count("label").alias("labelled"),
+        F.count_if(F.col("label") == "block").alias("blocked"),
     )
+    shares = _with_share(_with_share(nodes, "n", "of_all"), "labelled", "of_labelled")
+    purity = F.when(F.col("labelled") > 0, F.col("of_labelled")).otherwise(F.col("of_all"))
+    return shares.select("host", "template", purity.alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES, key: str = "page_id", url: str = "url") -> DataFrame:

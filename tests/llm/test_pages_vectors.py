@@ -66,6 +66,12 @@ def test_url_rules(spark):
     assert judge_urls(pages.where("false")).collect() == []
 
 
+def test_pages_without_a_rule_do_not_clear_their_template(spark):
+    urls = ["http://shop.net"] * 300 + ["http://shop.net/"] * 200
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.verdict for r in judge_urls(pages).collect()} == {"block"}
+
+
 def test_archives_round_trip(spark):
     body = "ä<p>" * 400
     rows = [(1, "http://a/", body), (2, "http://b\n/", body), (3, None, body), (4, "u", "short\r\n\r\n"), (5, "u", "short\r\n\r\n"), (6, "u", None)]
