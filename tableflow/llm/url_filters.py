@@ -20,6 +20,7 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
+# Every path is split this deep, and deeper where a branch outweighs the smoothing.
 DEPTH = 2
 # A segment stays literal if it holds this share of the pages of the branch above it.
 LEAST_SHARE = 0.01
@@ -51,26 +52,44 @@ def fitting_rule(rules: tuple[tuple[str, str, str], ...], result: int | None = N
     return fitted
 
 
+def _split(pages: DataFrame, depth: int) -> DataFrame:
+    """``pages`` with the segment at ``depth``, or a wildcard, added to their templates."""
+    # Numbers vary from page to page wherever they stand.
+    segment = F.regexp_replace(F.coalesce(F.get("_segments", F.lit(depth)), F.lit("")), r"\d+", "*")
+    pages = pages.withColumn("_segment", segment)
+    branches = pages.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
+    above = Window.partitionBy("host", "template")
+    kept = branches.withColumn("share", F.col("n") / F.sum("n").over(above)).select(
+        "host", "template", "_segment", (F.col("share") >= LEAST_SHARE).alias("_literal")
+    )
+    named = F.when(F.col("_literal"), F.col("_segment")).otherwise("*")
+    return (
+        pages.join(kept, ["host", "template", "_segment"])
+        .withColumn("template", F.concat("template", F.lit("/"), named))
+        .drop("_literal", "_segment")
+    )
+
+
 def _templates(pages: DataFrame) -> DataFrame:
     """``pages`` with template, its host's path template."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     pages = pages.withColumn("_segments", segments).withColumn("template", F.lit(""))
+    deepest = pages.agg(F.max(F.size("_segments"))).first()[0] or 0
     for depth in range(DEPTH):
-        # Numbers vary from page to page wherever they stand.
-        segment = F.regexp_replace(F.coalesce(F.get("_segments", F.lit(depth)), F.lit("")), r"\d+", "*")
-        pages = pages.withColumn("_segment", segment)
-        branches = pages.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
-        above = Window.partitionBy("host", "template")
-        kept = branches.withColumn("share", F.col("n") / F.sum("n").over(above)).select(
-            "host", "template", "_segment", (F.col("share") >= LEAST_SHARE).alias("_literal")
-        )
-        named = F.when(F.col("_literal"), F.col("_segment")).otherwise("*")
-        pages = (
-            pages.join(kept, ["host", "template", "_segment"])
-            .withColumn("template", F.concat("template", F.lit("/"), named))
-            .drop("_literal")
-        )
-    return pages.drop("_segments", "_segment")
+        pages = _split(pages, depth)
+    placed = []
+    for depth in range(DEPTH, deepest):
+        pages = pages.checkpoint()
+        if pages.isEmpty():
+            break
+        grows = (F.count("*") >= SMOOTHING) & (F.max(F.size("_segments")) > depth)
+        branches = pages.groupBy("host", "template").agg(grows.alias("_grows"))
+        marked = pages.join(branches, ["host", "template"])
+        placed.append(marked.where("not _grows").drop("_grows"))
+        pages = _split(marked.where("_grows").drop("_grows"), depth)
+    for part in placed:
+        pages = pages.unionByName(part)
+    return pages.drop("_segments")
 
 
 def _with_share(nodes: DataFrame, n: str, name: str) -> DataFrame:

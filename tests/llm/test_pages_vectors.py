@@ -72,6 +72,13 @@ def test_pages_without_a_rule_do_not_clear_their_template(spark):
     assert {r.verdict for r in judge_urls(pages).collect()} == {"block"}
 
 
+def test_deep_branches_are_judged_apart(spark):
+    urls = [f"http://x.com/a/b/{branch}/{i}" for branch in ("ads", "news") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge_urls(pages, (("x.com", "/a/b/ads/", "block"),)).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "block" if i < 40 else "allow" for i in range(80)}
+
+
 def test_archives_round_trip(spark):
     body = "ä<p>" * 400
     rows = [(1, "http://a/", body), (2, "http://b\n/", body), (3, None, body), (4, "u", "short\r\n\r\n"), (5, "u", "short\r\n\r\n"), (6, "u", None)]
