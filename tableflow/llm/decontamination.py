@@ -137,6 +137,9 @@ def find_benchmark_words(
     results = "n_words long, hit_words array<int>, item_ids array<long>"
     windows = _benchmark_windows(benchmark)
     blocks = max(1, -(-windows.count() // block_windows))
+    if blocks > 1:
+        # Tells different texts apart whose kept columns are equal.
+        docs, keep = docs.withColumn("_text_hash", F.xxhash64(text)), (*keep, "_text_hash")
     parts = []
     for block in range(blocks):
         own = windows.where(F.pmod("window", F.lit(blocks)) == block).toPandas()
@@ -164,7 +167,7 @@ def find_benchmark_words(
     )
     return merged.select(
         *merged.columns[:-1], F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    ).drop("col")
+    ).drop("col", "_text_hash")
 
 
 def is_contaminated() -> Column:

@@ -103,6 +103,7 @@ def test_benchmark_passages(spark, block):
     item, other = prose(11, 40), prose(12, 20)
     rows = [
         (1, " ".join(prose(13, 50) + item[5:25] + prose(14, 9))),
+        (1, " ".join(prose(15, 79))),
         (2, " ".join(item[5:17])),
         (3, "Ab, CD! ef"),
         (4, " ".join(item[:15]).upper() + " x " + " ".join(other)),
