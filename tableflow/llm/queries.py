@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableflow.llm import (
+    conversations,
     decontamination,
     languages,
     licenses,
+    lines,
     main_text,
     mixing,
     near_duplicates,
@@ -16,6 +20,7 @@ from tableflow.llm import (
     substrings,
     url_filters,
     warc,
+    whitening,
 )
 from tableflow.session import new_work_dir
 from tableflow.sources.tables import read_table
@@ -110,3 +115,49 @@ def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         page_id("refers_to").alias("refers_to"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the lines that documents with smaller ids hold, and a digest of the rest."""
+    runs = f"{new_work_dir(spark, 'lines')}/runs"
+    batches = lines.in_id_order(read_table(spark, folder, "documents"))
+    parts = [lines.drop_known_lines(batch, runs) for batch in batches]
+    return reduce(DataFrame.unionByName, parts).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of conversations that begin like the first of their group of five.
+
+    A conversation takes its first turns, 0 to 8 by a checksum of its id, from the one whose id
+    is the next multiple of five below, and continues with its own turns after as many.
+    """
+    lists = conversations.turn_lists(read_table(spark, folder, "conversations"))
+    own = lists.withColumn("first_id", F.expr("conv_id - conv_id % 5"))
+    firsts = lists.select(F.col("conv_id").alias("first_id"), F.col("turns").alias("first_turns"))
+    shared = (F.crc32(F.col("conv_id").cast("string")) % 9).cast("int")
+    begin = F.coalesce(F.slice("first_turns", 1, shared), F.array().cast("array<string>"))
+    rest = F.slice("turns", shared + 1, F.greatest(F.size("turns"), F.lit(1)))
+    rebuilt = own.join(firsts, "first_id", "left")
+    return conversations.prefix_trie(rebuilt.select("conv_id", F.concat(begin, rest).alias("turns")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the first 16 principal components, scaled to unit variance.
+
+    A deviation beyond the range of a long is null.
+    """
+    rows = whitening.whole_vectors(read_table(spark, folder, "embeddings"))
+    found = whitening.fit(rows)
+    shares = found.variances / found.total_variance if found else []
+    explained = F.get(F.array(*(F.lit(float(x)) for x in shares)).cast("array<double>"), F.col("component") - 1)
+    return whitening.whiten(rows, found).select(
+        "vec_id",
+        "component",
+        F.lit(found.n if found else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        explained.alias("explained"),
+        F.lit(found.identity_error if found else 0.0).alias("identity_error"),
+    )
