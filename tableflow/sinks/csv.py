@@ -8,9 +8,11 @@ printed by Spark (``3.0``, ``1.0E7``); compare them by value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tableflow.session import list_files, remove_own, replace_file, run_id
+from tableflow.sources.csv_records import read_records
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -68,3 +70,32 @@ def export_csv_file(spark: SparkSession, df: DataFrame, path: str) -> str:
     finally:
         remove_own(spark, tmp)
     return path
+
+
+def cut_csv_file(spark: SparkSession, path: str, folder: str, part_bytes: int) -> str:
+    """Copy the CSV file at ``path`` into part files of about ``part_bytes`` in a new ``folder``.
+
+    A record belongs to the part in whose range of bytes it begins, so parts end at record
+    boundaries wherever quoted fields hold line breaks. Each part is a CSV file with the
+    header and its records, unchanged and in order, and lies in a folder of its own that
+    names the part and its first record's place in the large file
+    (``part_no=3/first_start=786460``). The large file is only read. Parts are written by
+    many tasks; :func:`tableflow.sources.csv.read_csv_parts` reads them back with their places.
+    """
+    records = read_records(spark, path).select("record_start", "record")
+    header = records.where("record_start = 0").first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    part = Window.partitionBy("part_no")
+    with_header = F.concat(F.lit(header["record"] + "\n"), "record")
+    parts = (
+        records.where("record_start > 0")
+        .withColumn("part_no", F.floor(F.col("record_start") / part_bytes))
+        .withColumn("first_start", F.min("record_start").over(part))
+        .sortWithinPartitions("part_no", "first_start", "record_start")
+    )
+    first = F.col("record_start") == F.col("first_start")
+    parts.select(
+        "part_no", "first_start", F.when(first, with_header).otherwise(F.col("record")).alias("value")
+    ).write.partitionBy("part_no", "first_start").option("lineSep", "\n").text(folder)
+    return folder

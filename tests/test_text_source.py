@@ -96,12 +96,15 @@ def test_corrupt_compressed_files_fail_unless_tolerated(spark):
     from pyspark.errors import PySparkException
 
     from tableflow.schemas import struct_from_fields
-    from tableflow.sources.csv import read_csv
+    from tableflow.sources.csv import damaged_files, read_csv
 
     root = tempfile.mkdtemp(prefix="gz-")
     _write(root, "ok.csv.gz", gzip.compress(b"a,b\n1,x\n2,y\n"))
     # Made up for the test: a file named like gzip whose bytes are not gzip data.
     _write(root, "bad.csv.gz", b"\x1f\x8b\x08\x00 this is not deflate data at all")
+    # Made up for the test: a file that was cut off after most of its records.
+    cut = gzip.compress("".join(f"{i},{i * 7919}\n" for i in range(200_000)).encode())
+    _write(root, "cut/cut.csv.gz", cut[: len(cut) * 2 // 3])
     pattern = f"{root}/*.csv.gz"
     fails = (Py4JJavaError, PySparkException)
     with pytest.raises(fails):
@@ -113,6 +116,9 @@ def test_corrupt_compressed_files_fail_unless_tolerated(spark):
         read_csv(spark, pattern, schema).collect()
     rows = sorted(tuple(r) for r in read_csv(spark, pattern, schema, ignore_corrupt_files=True).collect())
     assert rows == [(1, "x"), (2, "y")]
+    assert read_csv(spark, f"{root}/cut", schema, ignore_corrupt_files=True).count() == 0
+    damaged = [r.path for name in ("", "/cut") for r in damaged_files(spark, f"{root}{name}/*.gz").collect()]
+    assert [path.rpartition("/")[2] for path in damaged] == ["bad.csv.gz", "cut.csv.gz"]
 
 
 def test_paths_come_back_as_named(spark):
