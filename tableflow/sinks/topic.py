@@ -1,14 +1,14 @@
 """Publishing rows as string messages on a topic.
 
 The sink is a Spark data source (``format("tableflow_topic")``) with a batch and a streaming
-writer, so ``df.write`` and ``df.writeStream`` publish the same way. Each task publishes
-its partition's ``value`` column as one message file of the topic: Arrow batches are
-written to a hidden temporary name and renamed into place when the partition is done, so
-a message file is either whole or absent. Messages carry no attributes and no order.
-
-Delivery is at least once: a task that is retried publishes its partition again, so a
-failed attempt can leave repeats of messages it had already published, but no message is
-lost. A topic here is a folder reachable by every executor; a broker-backed topic plugs in
+writer, so ``df.write`` and ``df.writeStream`` publish the same way. Each task writes its
+partition's ``value`` column to one message file under a hidden name. Once all tasks are done,
+Spark names the attempts that count, and only their files are renamed into the topic: a task
+that fails after writing and is run again leaves each message once, and a job that fails
+publishes nothing. Messages carry no attributes and no order.
+
+A job that is started again publishes its messages again; receivers can tell repeats apart by
+what the messages hold (see :mod:`tableflow.streaming.topics`). A topic here is a folder reachable by every executor; a broker-backed topic plugs in
 through Spark's own ``kafka`` format where that connector is installed (see
 :func:`publish`).
 """
@@ -33,27 +33,26 @@ from tableflow.session import exists
 
 FORMAT = "tableflow_topic"
 VALUE_SCHEMA = "value string"
+HIDDEN = ".publishing-"
 
 
 @dataclass
 class PublishedFile(WriterCommitMessage):
-    """What one task published: the message file and its message count."""
+    """What one task attempt wrote: its hidden message file, if any, and the message count."""
 
     name: str | None
     messages: int
 
 
 def _publish_batches(topic: str, batches) -> PublishedFile:
-    """Write the ``value`` column of Arrow batches as one message file of ``topic``."""
+    """Write the ``value`` column of Arrow batches to one hidden message file of ``topic``."""
     import pyarrow as pa
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
     fs, root = pafs.FileSystem.from_uri(topic)
     fs.create_dir(root, recursive=True)
-    token = uuid.uuid4().hex
-    tmp = f"{root}/.publishing-{token}.parquet"
-    final = f"{root}/msg-{token}.parquet"
+    hidden = f"{root}/{HIDDEN}{uuid.uuid4().hex}.parquet"
     schema = pa.schema([("value", pa.string())])
     count = 0
     writer = None
@@ -62,7 +61,7 @@ def _publish_batches(topic: str, batches) -> PublishedFile:
             if batch.num_rows == 0:
                 continue
             if writer is None:
-                writer = pq.ParquetWriter(tmp, schema, filesystem=fs)
+                writer = pq.ParquetWriter(hidden, schema, filesystem=fs)
             col = batch.column(batch.schema.get_field_index("value"))
             writer.write_table(pa.Table.from_arrays([col.cast(pa.string())], schema=schema))
             count += batch.num_rows
@@ -71,8 +70,27 @@ def _publish_batches(topic: str, batches) -> PublishedFile:
             writer.close()
     if writer is None:
         return PublishedFile(None, 0)
-    fs.move(tmp, final)
-    return PublishedFile(final, count)
+    return PublishedFile(hidden, count)
+
+
+def _show(topic: str, messages: list[PublishedFile | None]) -> None:
+    """Rename the files of the attempts that count into the topic."""
+    import pyarrow.fs as pafs
+
+    fs, _ = pafs.FileSystem.from_uri(topic)
+    for written in messages:
+        if written is not None and written.name:
+            fs.move(written.name, written.name.replace(f"/{HIDDEN}", "/msg-"))
+
+
+def _discard(topic: str, messages: list[PublishedFile | None]) -> None:
+    """Remove the hidden files that this job's tasks have written."""
+    import pyarrow.fs as pafs
+
+    fs, _ = pafs.FileSystem.from_uri(topic)
+    for written in messages:
+        if written is not None and written.name:
+            fs.delete_file(written.name)
 
 
 class _TopicWriter(DataSourceArrowWriter):
@@ -82,6 +100,12 @@ class _TopicWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator) -> PublishedFile:
         return _publish_batches(self.topic, iterator)
 
+    def commit(self, messages) -> None:
+        _show(self.topic, messages)
+
+    def abort(self, messages) -> None:
+        _discard(self.topic, messages)
+
 
 class _TopicStreamWriter(DataSourceStreamArrowWriter):
     def __init__(self, topic: str):
@@ -91,10 +115,10 @@ class _TopicStreamWriter(DataSourceStreamArrowWriter):
         return _publish_batches(self.topic, iterator)
 
     def commit(self, messages, batchId: int) -> None:
-        pass
+        _show(self.topic, messages)
 
     def abort(self, messages, batchId: int) -> None:
-        pass
+        _discard(self.topic, messages)
 
 
 class TopicDataSource(DataSource):

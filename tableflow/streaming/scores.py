@@ -100,8 +100,11 @@ def scores_stream(
     return writer.start()
 
 
-def report_from_sums(sums: DataFrame) -> DataFrame:
-    """Report rows from per-group side sums (columns of :func:`running_side_sums`)."""
+def report_from_sums(sums: DataFrame, *, with_revised: bool = False) -> DataFrame:
+    """Report rows from per-group side sums (columns of :func:`running_side_sums`).
+
+    ``with_revised`` adds the groups' ``n_revised``, 0 in rows without answers.
+    """
     a_mean = F.when(F.col("a_n") > 0, F.col("a_sum") / F.col("a_n"))
     q_mean = F.when(F.col("q_n") > 0, F.col("q_sum") / F.col("q_n"))
     keyed = F.col("owner").isNotNull() & F.col("year").isNotNull()
@@ -119,11 +122,14 @@ def report_from_sums(sums: DataFrame) -> DataFrame:
             lambda x: x.isNotNull(),
         )
     )
-    return sums.select("owner", "year", F.explode(variants).alias("v")).select(
+    revised = F.when(F.col("v.a").isNull(), 0).otherwise(F.col("n_revised")).alias("n_revised")
+    more = {"n_revised": revised} if with_revised else {}
+    return sums.select("owner", "year", *more, F.explode(variants).alias("v")).select(
         F.col("owner").alias(USER_COL),
         F.col("year").alias(YEAR_COL),
         F.col("v.a").alias(ANSWERS_MEAN_COL),
         F.col("v.q").alias(QUESTIONS_MEAN_COL),
+        *more.values(),
     )
 
 
