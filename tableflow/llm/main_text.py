@@ -12,7 +12,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,13 +46,9 @@ NAMES_OF_NOISE = {
 NAMES_OUTSIDE = {"footer", "header", "masthead", "alert", "contentinfo", "complementary", "widget"}
 _EXEMPT = {"has", "with", "no", "without"}
 
-# An attribute value may hold angle brackets if it is not overlong.
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]{0,2000}\"|'[^']{0,2000}')*+)>"
-    r"|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>",
-    re.S,
-)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/<>]*)", re.S)
+_VALUE_OR_BRACKET = re.compile(r"""=\s*(["'])|[<>]""")
+_BRACKET = re.compile("[<>]")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
@@ -76,55 +73,106 @@ def _is_noise(tag: str, attributes: str, in_root: bool) -> bool:
     return bool(names & (NAMES_OF_NOISE if in_root or tag in ROOTS else NAMES_OF_NOISE | NAMES_OUTSIDE))
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+def _tag_end(page: str, start: int) -> int:
+    """Place of the > that ends a tag whose name ends at ``start``; -1 if it is no tag.
+
+    Quoted values may hold angle brackets. Where a quote is left open, or another tag begins
+    before the end, the first > counts, whatever stands in quotes.
+    """
+    at = start
+    while found := _VALUE_OR_BRACKET.search(page, at):
+        if found[0] == ">":
+            return found.start()
+        at = page.find(found[1], found.end()) + 1 if found[1] else 0
+        if not at:
+            break
+    plain = _BRACKET.search(page, start)
+    return plain.start() if plain and plain[0] == ">" else -1
+
+
+class Paths:
+    """Tag paths by number. Path 0 is empty, and a path's parent has a smaller number."""
+
+    def __init__(self):
+        self.tags, self.parents = [""], [0]
+        # The path up to the outermost marked root, where there is one.
+        self.marked: list[int | None] = [None]
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def below(self, parent: int, tag: str) -> int:
+        number = self._numbers.setdefault((parent, tag), len(self.tags))
+        if number == len(self.tags):
+            self.tags.append(tag)
+            self.parents.append(parent)
+            marked = self.marked[parent]
+            self.marked.append(number if marked is None and tag in ROOTS else marked)
+        return number
+
+
+@dataclass
+class _Element:
+    """An open element: whether it lies in noise and in a marked root, and its path."""
+
+    tag: str
+    noise: bool
+    in_root: bool
+    path: int
+    cut: int | None  # where inline noise begins among the pieces of the block
+
+
+def text_blocks(page: str) -> tuple[Paths, list[tuple[int, str]]]:
     """Tag path and text of every block outside noise, in page order.
 
     Character references are decoded and white space inside a block is one space. Missing end
     tags are supplied as browsers do for paragraphs, list items and table cells.
     """
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    # Tag, whether it lies in noise and in a marked root, and where inline noise begins.
-    stack: list[tuple[str, bool, bool, int | None]] = []
+    paths, blocks = Paths(), []
+    stack = [_Element("", False, False, 0, None)]
+    still_open: Counter[str] = Counter()
     pieces: list[str] = []
 
-    def depth() -> int:
-        return next((i for i in range(len(stack), 0, -1) if stack[i - 1][0] in BLOCKS), 0)
-
     def flush() -> None:
         if pieces:
-            top = depth()
-            cut = next((m for *_, m in stack[top:] if m is not None), None)
+            top = len(stack) - 1
+            while top and stack[top].tag not in BLOCKS:
+                top -= 1
+            inline = stack[top + 1 :]
+            cut = next((e.cut for e in inline if e.cut is not None), None)
             text = " ".join(html.unescape("".join(pieces[:cut])).split())
             pieces.clear()
-            stack[top:] = [(t, n, r, m and 0) for t, n, r, m in stack[top:]]
-            if text and not (top and stack[top - 1][1]):
-                blocks.append((tuple(t for t, *_ in stack[:top]), text))
+            for element in inline:
+                element.cut = element.cut and 0
+            if text and not stack[top].noise:
+                blocks.append((stack[top].path, text))
 
     def close(tags: set[str], stop: set[str]) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            tag, *_, mark = stack[i]
-            if tag in tags:
-                if tag in BLOCKS:
+        if not any(still_open[tag] for tag in tags):
+            return
+        for i in range(len(stack) - 1, 0, -1):
+            element = stack[i]
+            if element.tag in tags:
+                if element.tag in BLOCKS:
                     flush()
-                elif mark is not None:
-                    del pieces[mark:]
+                elif element.cut is not None:
+                    del pieces[element.cut :]
+                still_open.subtract(e.tag for e in stack[i:])
                 del stack[i:]
                 return
-            if tag in stop:
+            if element.tag in stop:
                 return
 
     at = 0
-    while at < len(page):
-        match = _TAG.search(page, at)
-        if not match:
-            break
+    while match := _MARKUP.search(page, at):
         pieces.append(page[at : match.start()])
         at = match.end()
-        ends, tag, attributes = match.group(1, 2, 3) if match[2] else match.group(4, 5, 6)
-        if tag is None:
+        if match[2] is None:
+            continue
+        end = _tag_end(page, at)
+        if end < 0:
+            pieces.append(match[0])
             continue
-        tag = tag.lower()
-        if ends:
+        tag, attributes, at = match[2].lower(), page[at:end], end + 1
+        if match[1]:
             close({tag}, set() if tag in BLOCKS else BLOCKS)
             continue
         if tag in RAW:
@@ -140,18 +188,20 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             close(_CLOSES[tag], _SCOPE[tag])
         if tag in VOID or attributes.endswith("/") and tag not in BLOCKS:
             continue
-        noise, in_root = stack[-1][1:3] if stack else (False, False)
-        mark = None
-        if not noise and _is_noise(tag, attributes, in_root):
+        around = stack[-1]
+        noise, cut = around.noise, None
+        if not noise and _is_noise(tag, attributes, around.in_root):
             noise = True
-            mark = None if tag in BLOCKS else len(pieces)
-        stack.append((tag, noise, in_root or tag in ROOTS, mark))
+            cut = None if tag in BLOCKS else len(pieces)
+        path = paths.below(around.path, tag)
+        stack.append(_Element(tag, noise, around.in_root or tag in ROOTS, path, cut))
+        still_open[tag] += 1
     pieces.append(page[at:])
     flush()
-    return blocks
+    return paths, blocks
 
 
-def _content_roots(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
+def _content_roots(paths: Paths, blocks: list[tuple[int, str]]) -> set[int]:
     """Containers whose paths hold long, punctuated text."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text in blocks:
@@ -159,20 +209,21 @@ def _content_roots(blocks: list[tuple[tuple[str, ...], str]]) -> set[tuple[str,
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
     own = {p: math.log1p(length[p] / count[p]) * (1 + math.log1p(marks[p] / count[p])) for p in count}
-    around: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0])
+    around: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0])
     for path, score in own.items():
-        total = around[path[:-1]]
+        total = around[paths.parents[path]]
         total[0] += score * length[path]
         total[1] += length[path]
-    fused = {p: (score + around[p[:-1]][0] / around[p[:-1]][1]) / 2 for p, score in own.items()}
-    fused = {p: score * (1 if ROOTS.isdisjoint(p) else MARKED) for p, score in fused.items()}
+    fused = {}
+    for path, score in own.items():
+        total = around[paths.parents[path]]
+        fused[path] = (score + total[0] / total[1]) / 2 * (1 if paths.marked[path] is None else MARKED)
     limit = 0.5 * max(fused.values())
-    roots = set()
-    for path, score in fused.items():
-        marked = [i + 1 for i, tag in enumerate(path) if tag in ROOTS]
-        if score >= limit:
-            roots.add(path[: marked[0]] if marked else path[:-1])
-    return roots
+    return {
+        paths.parents[path] if paths.marked[path] is None else paths.marked[path]
+        for path, score in fused.items()
+        if score >= limit
+    }
 
 
 def main_text(page: str) -> str:
@@ -181,14 +232,14 @@ def main_text(page: str) -> str:
     Paths inside an element that the page marks as its article or main part far outweigh
     others, and all text of that part is kept, as are top headings of pages without marks.
     """
-    blocks = text_blocks(page)
-    roots = _content_roots(blocks) if blocks else set()
-    marked = any(root and root[-1] in ROOTS for root in roots)
+    paths, blocks = text_blocks(page)
+    roots = _content_roots(paths, blocks) if blocks else set()
+    marked = any(paths.tags[root] in ROOTS for root in roots)
+    inside = [0 in roots]
+    for path in range(1, len(paths.tags)):
+        inside.append(path in roots or inside[paths.parents[path]])
     return "\n".join(
-        text
-        for path, text in blocks
-        if any(path[: len(root)] == root for root in roots)
-        or (not marked and path and path[-1] == "h1")
+        text for path, text in blocks if inside[path] or (not marked and paths.tags[path] == "h1")
     )
 
 

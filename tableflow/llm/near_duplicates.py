@@ -150,13 +150,16 @@ def _similar(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return shared >= SIMILARITY * (size[left][:, None] + size[right] - shared)
 
 
-def _linked(members: pa.StructArray, tree: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the linked texts of one or two blocks, their numbers of links and least keys.
+def _linked(
+    members: pa.StructArray, tree: int | None, low: int, high: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the texts linked between blocks ``low`` and ``high``, their links and least keys.
 
-    The least key is that of all texts which links within these blocks reach.
+    The least key is that of all texts which links between these blocks reach. Links inside a
+    block are found where it meets itself, so nothing is counted if one of two is empty.
     """
     keys, block = (members.field(c).to_numpy() for c in ("key", "block"))
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     linked = np.zeros((len(keys), len(keys)), bool)
     linked[np.ix_(left, right)] = _similar(members.field("text"), left, right)
     linked |= linked.T
@@ -182,9 +185,10 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = zip(*(batch.column(c) for c in ("members", "tree", "low", "high")), strict=True)
             found = [
-                _linked(members.values, tree.as_py())
-                for tree, members in zip(batch.column("tree"), batch.column("members"), strict=True)
+                _linked(members.values, *(place.as_py() for place in places))
+                for members, *places in rows
                 if len(members) > 1
             ]
             if found:
@@ -203,7 +207,7 @@ def _links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = dealt.groupBy("unit", "tree", low.alias("low"), high.alias("high")).agg(
         F.collect_set("member").alias("members")
     )
-    return pairs.select("tree", "members").mapInArrow(compare, "key long, links long, least long")
+    return pairs.select("tree", "low", "high", "members").mapInArrow(compare, "key long, links long, least long")
 
 
 def near_duplicate_classes(

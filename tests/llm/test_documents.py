@@ -87,6 +87,15 @@ def test_pairs_under_a_crowded_template_find_each_other(spark, block):
     assert {r.doc_id: r.n_links for r in got} == {**expected, 0: 2, 1: 1}
 
 
+@pytest.mark.parametrize("block", [1, 2, 1000])
+def test_links_do_not_depend_on_the_block_size(spark, block):
+    base = [prose(300 + i, 60) for i in range(12)]
+    rows = [(3 * i + k, " ".join([*words, f"end{k}"])) for i, words in enumerate(base) for k in range(3)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), block_texts=block)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in got.collect()}
+    assert found == {i: (i - i % 3, n) for i, n in brute_force_links(rows).items()}
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_length(0.99) > prefix_length(0.8) >= prefix_length(0.5)
     assert 1 - (1 - 0.8 ** prefix_length(0.8)) ** 16 >= 0.999

@@ -47,6 +47,22 @@ def test_hostile_markup_takes_linear_time():
     assert main_text("<div>" * 50_000 + "x") == "x"
 
 
+@pytest.mark.parametrize("size", [10, 10_000, 200_000])
+def test_attribute_values_of_any_length_stay_out_of_the_text(size):
+    value = ("<svg> a > b </svg> it's " * (size // 24 + 1))[:size]
+    page = f'<article><p>One <img src="data:image/svg+xml;utf8,{value}"> two.</p><p title=\'>"\'>Three</p></article>'
+    assert main_text(page) == "One two.\nThree"
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<section><p>", "<ul><li>", "<span>"])
+def test_text_at_every_level_of_a_deep_page(tag):
+    assert main_text(f"{tag}x" * 50_000).replace("\n", "") == "x" * 50_000
+
+
+def test_a_quote_that_is_never_closed():
+    assert main_text('<p>One</p><p title="a>Two</p><p>Three</p>') == "One\nTwo\nThree"
+
+
 def test_url_rules(spark):
     rows = [
         ("http://A.Example.NET/en/1?q", "a.example.net", "/en/1", "example.net/en/", "allow"),
