@@ -65,6 +65,12 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(_fs(spark, p).exists(_path(spark, p)))
 
 
+def file_version(spark: SparkSession, p: str) -> str:
+    """Length and modification time of a file: what changes when it is written anew."""
+    status = _fs(spark, p).getFileStatus(_path(spark, p))
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def mkdirs(spark: SparkSession, p: str) -> None:
     """Create a folder and its parents when missing."""
     _fs(spark, p).mkdirs(_path(spark, p))

@@ -50,19 +50,20 @@ def export_csv_folder(
     return folder
 
 
-def export_csv_file(spark: SparkSession, df: DataFrame, path: str) -> str:
+def export_csv_file(spark: SparkSession, df: DataFrame, path: str, attempt: str | None = None) -> str:
     """Write ``df`` as exactly one CSV file at ``path``, header first.
 
     The rows are computed in parallel and shuffled into a single writer task, which writes a
     hidden sibling folder; its one data file is then renamed onto ``path`` (replacing an
     earlier export in one rename where the file system allows). A single file is written by
     one task, so this mode suits results that fit one writer; use
-    :func:`export_csv_folder` for large results.
+    :func:`export_csv_folder` for large results. A job that may be killed names its
+    ``attempt``: the next call with that name writes over what the killed one left.
     """
     parent = path.rpartition("/")[0] if "/" in path else "."
-    tmp = f"{parent}/_export-{run_id()}"
+    tmp = f"{parent}/_export-{attempt or run_id()}"
     try:
-        df.repartition(1).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
+        df.repartition(1).write.mode("overwrite" if attempt else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
         parts = [n for n, _ in list_files(spark, tmp) if n.startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one CSV part file, found {len(parts)}")
