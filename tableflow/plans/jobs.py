@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tableflow.operators import records as rec
 from tableflow.operators.exports import export_records, unreadable_exports
+from tableflow.operators.objects import data_objects
 from tableflow.operators.posts import row_digest
 from tableflow.operators.scores import split_updates, user_year_scores, with_latest_scores
 from tableflow.sinks.csv import export_csv_file, export_csv_folder
@@ -218,6 +219,39 @@ def bucket_exports_to_table(
     return spark.table(wh.table(target))
 
 
+def refresh_bucket_exports(
+    spark: SparkSession, objects: DataFrame, wh: Warehouse, run: int, target: str = "exports"
+) -> DataFrame:
+    """Bring ``target`` up to date with a bucket, loading only new and changed exports.
+
+    The rows equal those of :func:`bucket_exports_to_table`, with ``loaded_run``, the number of
+    the run that loaded them; so does the quarantine. ``<target>_listing`` keeps name and digest
+    of every export of the last run. It is replaced last, so a run that stops before is repeated
+    in full by the next one. Without changes no table is written.
+    """
+    listing, quarantine = f"{target}_listing", f"{target}_quarantine"
+    digest = F.sha2(F.coalesce("content", F.lit(b"")), 256).alias("digest")
+    found = data_objects(objects).select("name", "content", digest)
+    if table_exists(spark, wh, listing):
+        listed = spark.table(wh.table(listing))
+        new = found.join(listed, ["name", "digest"], "left_anti")
+        same = listed.join(found, ["name", "digest"], "left_semi").select(F.col("name").alias("source_name"))
+        if new.isEmpty() and same.count() == listed.count():
+            return spark.table(wh.table(target))
+    else:
+        new, same = found, None
+
+    def update(table: str, rows: DataFrame) -> None:
+        if same is not None:
+            rows = spark.table(wh.table(table)).join(same, "source_name", "left_semi").unionByName(rows)
+        replace_table(spark, rows, wh, table)
+
+    update(quarantine, unreadable_exports(new))
+    update(target, export_records(new).withColumn("loaded_run", F.lit(run)))
+    replace_table(spark, found.select("name", "digest"), wh, listing)
+    return spark.table(wh.table(target))
+
+
 # --- round trips ---------------------------------------------------------------------------
 
 def csv_round_trip(

@@ -164,6 +164,16 @@ def name_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def name_records_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Load name records, those that a comma in the name had shifted put right."""
+    wh, _ = _warehouse(spark, "name_records_repair")
+    lines = read_table(spark, folder, "name_lines").where("line_no > 1")
+    loaded, unclear = rec.repaired_name_records(lines)
+    replace_table(spark, unclear, wh, "name_lines_quarantine")
+    replace_table(spark, loaded, wh, "usa_names")
+    return spark.table(wh.table("usa_names"))
+
+
 def profile_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine person lines without five fields before they become JSON."""
     wh, _ = _warehouse(spark, "profile_lines_quarantine")

@@ -12,6 +12,7 @@ from tableflow.session import run_id
 from tableflow.sinks.delivery import FolderTransport
 from tableflow.sinks.tables import open_warehouse
 from tableflow.plans.jobs import warehouse_elt
+from tableflow.plans.resume import resumable_elt
 
 # Made-up post exports: quoted commas, quoted newlines, doubled quotes, NA and empty values.
 QUESTIONS_CSV = b'''Id,OwnerUserId,CreationDate,Score,Body
@@ -129,3 +130,46 @@ def test_elt_runs_given_sql_twice_with_the_same_arguments(spark):
         )
         assert sorted(tuple(r) for r in out.collect()) == [("python", "4"), ("spark", "7")]
     assert "final_grouped.csv" in os.listdir(f"{work}/remote")
+
+
+def test_a_killed_run_is_carried_on_and_changes_are_taken_up(spark):
+    bucket, root = _bucket(), tempfile.mkdtemp(prefix="resume-")
+    wh = open_warehouse(spark, f"resume_{run_id()}".replace("-", "_"), f"{root}/warehouse")
+    transport = FolderTransport(f"{root}/remote")
+
+    def run(killed_at=None):
+        steps = []
+
+        def on_step(step):
+            steps.append(step)
+            # Nothing in the run cleans up after an error, so this leaves what a kill leaves.
+            if step == killed_at:
+                raise RuntimeError("killed")
+
+        journal = resumable_elt(spark, bucket, SCHEMAS, wh, transport, f"{root}/receipts", on_step=on_step)
+        return steps, {r.step: (r.run, r.n_items) for r in journal.collect()}
+
+    def staging():
+        return [t.name for t in spark.catalog.listTables(wh.database) if t.name.startswith("stage_")]
+
+    with pytest.raises(RuntimeError, match="killed"):
+        run("load Tags")
+    with pytest.raises(RuntimeError, match="killed"):
+        run("export")
+    assert len(staging()) == 1
+    assert not os.path.exists(f"{bucket}/data/final_grouped.csv")
+    steps, journal = run()
+    assert steps == ["export", "deliver"]
+    expected = {"load Questions": (1, 7), "load Answers": (1, 7), "load Tags": (2, 2), "query": (2, 8)}
+    assert journal == {**expected, "export": (3, 8), "deliver": (3, 4)}
+    assert staging() == []
+    assert sorted(os.listdir(f"{root}/remote")) == ["Answers.csv", "Questions.csv", "Tags.csv", "final_grouped.csv"]
+
+    assert run() == ([], journal)
+    with open(f"{bucket}/data/Questions.csv", "ab") as f:
+        f.write(b"8,50,2012-01-01T00:00:00Z,1,x\n")
+    steps, journal = run()
+    assert steps == ["load Questions", "query", "export", "deliver"]
+    assert journal["load Questions"] == (5, 8) and journal["load Answers"] == (1, 7)
+    with open(f"{root}/remote/final_grouped.csv", encoding="utf-8") as f:
+        assert "50,2012,,1.0\n" in f.readlines()

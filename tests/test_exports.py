@@ -95,3 +95,28 @@ def test_related_tags(spark):
     assert sorted(tuple(r) for r in related_tags(questions, tags).collect()) == [
         ("spark", "sql", 2, 2 / 3), ("spark", "éa", 1, 1 / 2), ("sql", "éa", 1, 1 / 3),
     ]
+
+
+def test_refresh_loads_only_what_changed(spark, warehouse):
+    def refresh(run, objects):
+        rows = [(name, bytearray(content)) for name, content in objects.items()]
+        bucket = spark.createDataFrame(rows, "name string, content binary")
+        loaded = jobs.refresh_bucket_exports(spark, bucket, warehouse, run)
+        aside = spark.table(warehouse.table("exports_quarantine")).collect()
+        return sorted((r.source_name, r.Id, r.loaded_run) for r in loaded.collect()), sorted(r[0] for r in aside)
+
+    # Made-up exports; "bad" ones have a record that does not fit.
+    one, two, bad = (HEADER + line for line in (b"1,a,b,1\n1,a,b,1\n", b"2,a,b,1\n", b"x,a,b,1\n"))
+    first = {"data/a.csv": one, "data/b.csv": two, "data/c.csv": bad, "data/d.csv": bad, "data/e.csv": two}
+    assert refresh(1, first) == (
+        [("data/a.csv", 1, 1), ("data/a.csv", 1, 1), ("data/b.csv", 2, 1), ("data/e.csv", 2, 1)],
+        ["data/c.csv", "data/d.csv"],
+    )
+    second = {"data/a.csv": one, "data/b.csv": bad, "data/c.csv": two, "data/d.csv": bad, "data/f.csv": one}
+    after = (
+        [("data/a.csv", 1, 1), ("data/a.csv", 1, 1), ("data/c.csv", 2, 2), ("data/f.csv", 1, 2), ("data/f.csv", 1, 2)],
+        ["data/b.csv", "data/d.csv"],
+    )
+    assert refresh(2, second) == after
+    assert refresh(3, second) == after
+    assert refresh(4, {"logs/x.txt": b""}) == ([], [])
