@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableflow.functions import (
@@ -252,3 +252,25 @@ def with_latest_scores(answers: DataFrame, usable: DataFrame) -> DataFrame:
     )
     score = F.coalesce("_latest", "Score").alias("Score")
     return answers.join(latest, "Id", "left").select(*(score if c == "Score" else c for c in answers.columns))
+
+
+def score_history(answers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Periods of equal score of each answer: answer_id, score, valid_from and valid_to.
+
+    Usable updates make the history, one per export (the largest ``UpdateId``). A period ends
+    where the next one begins, the last one is open. Scores compare as numbers, and -0 is 0.
+    """
+    usable, _ = split_updates(updates, answers)
+    exported = usable.groupBy("AnswerId", "ExportedAt").agg(
+        # Adding 0 takes the sign from a negative zero.
+        (F.max_by("Score", "UpdateId").cast("double") + F.lit(0.0)).alias("score")
+    )
+    over_time = Window.partitionBy("AnswerId").orderBy("ExportedAt")
+    before = F.lag("score").over(over_time)
+    periods = exported.withColumn("before", before).where("before IS NULL OR before <> score")
+    return periods.select(
+        F.col("AnswerId").alias("answer_id"),
+        "score",
+        F.col("ExportedAt").alias("valid_from"),
+        F.lead("ExportedAt").over(over_time).alias("valid_to"),
+    )

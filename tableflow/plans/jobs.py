@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableflow.operators import records as rec
+from tableflow.operators.dates import dates_by_file, unclear_files
 from tableflow.operators.exports import export_records, unreadable_exports
 from tableflow.operators.objects import data_objects
 from tableflow.operators.posts import row_digest
@@ -252,6 +253,17 @@ def refresh_bucket_exports(
     return spark.table(wh.table(target))
 
 
+def mixed_dates_to_table(
+    spark: SparkSession, rows: DataFrame, wh: Warehouse, target: str = "file_dates"
+) -> DataFrame:
+    """Replace ``target`` with the dates of ``rows``, and ``<target>_unclear`` with the files
+    whose dates fit both orders (see :mod:`tableflow.operators.dates`)."""
+    replace_table(spark, dates_by_file(rows), wh, target)
+    dates = spark.table(wh.table(target))
+    replace_table(spark, unclear_files(dates), wh, f"{target}_unclear")
+    return dates
+
+
 # --- round trips ---------------------------------------------------------------------------
 
 def csv_round_trip(

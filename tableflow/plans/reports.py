@@ -228,3 +228,8 @@ def score_text_normalisation(spark: SparkSession, folder: str) -> DataFrame:
     """How many score texts of each table are not spelled as plain numbers."""
     names = ("questions", "answers", "score_updates")
     return scores.score_text_normalisation({n: read_table(spark, folder, n) for n in names})
+
+
+def answer_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores that each answer has had, with the times from and to which they held."""
+    return scores.score_history(read_table(spark, folder, "answers"), read_table(spark, folder, "score_updates"))
