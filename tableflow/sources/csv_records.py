@@ -24,8 +24,8 @@ _PIECES = "path string, record_start long, record string, owner long, block long
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split of a file: bytes before it, whether it begins inside quotes, and the block
-    of the split in which the record that it begins in started."""
+    """Per split of a file: bytes before it, whether it begins inside quotes, the block of the
+    split in which the record that it begins in started, and whether it shares a record."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
     odd = quotes % 2 == 1
     splits = lines.groupBy("path", "block").agg(
@@ -33,7 +33,8 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         F.count_if(odd).alias("odd"),
         F.max_by(odd.cast("int"), "at").alias("last_odd"),
     )
-    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("path").orderBy("block")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2 == 1
     # A split that begins inside quotes starts a record after its first odd line, if one follows.
     starts_one = ~F.col("inside") | (F.col("odd") > F.col("last_odd"))
@@ -41,7 +42,8 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         splits.withColumn("inside", inside)
         .withColumn("start", F.coalesce(F.sum("bytes").over(before), F.lit(0)))
         .withColumn("opener", F.last(F.when(starts_one, F.col("block")), True).over(before))
-        .select("path", "block", "start", "inside", "opener")
+        .withColumn("shares", F.col("inside") | F.lead("inside", 1, False).over(in_order))
+        .select("path", "block", "start", "inside", "opener", "shares")
     )
 
 
@@ -129,7 +131,7 @@ def read_records(spark: SparkSession, path: str, *, ignore_corrupt_files: bool =
     rest of its file one record.
 
     The running sums hold one row per split (128 MB by default), which every task receives:
-    under 100 MB for 100 TB. Files are read twice, and lines next to split borders once more.
+    under 100 MB for 100 TB. Files are read twice, and splits that share a record with another once more.
     """
     reader = spark.read.option("lineSep", "\n")
     reader = reader.option("ignoreCorruptFiles", "true" if ignore_corrupt_files else "false")
@@ -141,12 +143,13 @@ def read_records(spark: SparkSession, path: str, *, ignore_corrupt_files: bool =
     )
     placed = lines.drop("at").join(F.broadcast(_split_starts(lines)), ["path", "block"])
     placed = placed.withColumn("split", F.xxhash64("path", "block"))
-    joined = placed.mapInArrow(_join_lines, _PIECES)
+    whole = placed.mapInArrow(_join_lines, _PIECES).where("owner is null")
+    pieces = placed.where("shares").mapInArrow(_join_lines, _PIECES).where("owner is not null")
     text = F.array_join(
         F.transform(F.array_sort(F.collect_list(F.struct("block", "record"))), lambda p: p["record"]), "\n"
     )
-    crossing = joined.where("owner is not null").groupBy("path", "owner").agg(
+    crossing = pieces.groupBy("path", "owner").agg(
         F.max("record_start").alias("record_start"), text.alias("record")
     )
     names = ["path", "record_start", "record"]
-    return joined.where("owner is null").select(*names).unionByName(crossing.select(*names))
+    return whole.select(*names).unionByName(crossing.select(*names))
