@@ -58,9 +58,9 @@ def load_csv_tables(
 ) -> None:
     """Replace each table ``name`` with the CSV file ``files[name]`` loaded by its schema.
 
-    A file is read by one task, since its quoted fields may hold line breaks; ``files[name]``
-    can also be a folder or pattern of many files. Loads run concurrently. A load that fails
-    leaves its previous table in place; the first failure is raised once all have finished.
+    Many tasks share a large file, and ``files[name]`` can also be a folder or pattern of many
+    files. Loads run concurrently. A load that fails leaves its previous table in place; the
+    first failure is raised once all have finished.
     """
     def load(name: str) -> None:
         on_step(f"load:{name}")
