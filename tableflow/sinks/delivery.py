@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets, selected_objects
 from tableflow.session import run_id
-from tableflow.sources.ranges import open_input
+from tableflow.sources.files import open_input
 
 RECEIPT_SCHEMA = "target_name string, source_name string, size bigint"
 _COPY_CHUNK = 8 << 20

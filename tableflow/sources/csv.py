@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableflow.sources.csv_records import read_records
-from tableflow.sources.ranges import READ_CHUNK, file_system
+from tableflow.sources.files import READ_CHUNK, file_system
 from tableflow.sources.text import source_file_path
 
 NULL_MARK = "￿"

@@ -1,91 +1,5 @@
-"""Byte ranges of files as Spark rows: the shared plumbing of the range-split readers.
+"""Former place of :func:`tableflow.sources.files.open_input`."""
 
-A file is cut into ranges of ``range_bytes``; one descriptor row per range (path, length,
-start, end) is spread over tasks with an explicit ``repartition(n)``, which adaptive
-execution does not coalesce, so even a single huge file is read by many tasks. Readers add
-a counting pass (a byte value per range) and a running sum per file over the small
-descriptor table, then cut their records range by range.
-"""
+from tableflow.sources.files import open_input
 
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-DEFAULT_RANGE_BYTES = 64 << 20
-READ_CHUNK = 8 << 20
-TASKS_PER_CORE = 16
-
-
-def file_system(path: str):
-    """The file system of a plain path or URI as Spark names it, and the path on it."""
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return pafs.FileSystem.from_uri(path)
-
-
-def open_input(path: str):
-    """Open a file named by a Spark listing path (``file:`` URIs included) for reading."""
-    fs, p = file_system(path)
-    return fs.open_input_file(p)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path, length`` of the files at ``path`` (file, folder or glob); no bytes are read."""
-    return spark.read.format("binaryFile").load(path).select("path", "length")
-
-
-def largest_file(files: DataFrame) -> int:
-    """Size of the largest listed file (0 when none)."""
-    return files.agg(F.max("length")).first()[0] or 0
-
-
-def file_ranges(files: DataFrame, range_bytes: int) -> tuple[DataFrame, int]:
-    """One row per byte range of every file, spread over tasks; also the number of tasks.
-
-    Ranges beyond ``TASKS_PER_CORE`` tasks per core of the session share tasks.
-    """
-    last = F.greatest(F.col("length") - 1, F.lit(0)).cast("long")
-    steps = F.sequence(F.lit(0).cast("long"), last, F.lit(range_bytes).cast("long"))
-    ranges = files.select("path", "length", F.explode(steps).alias("start")).withColumn(
-        "end", F.least(F.col("start") + F.lit(range_bytes).cast("long"), F.col("length"))
-    )
-    most = TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
-    n = min(max(1, ranges.count()), most)
-    return ranges.repartition(n, "path", "start"), n
-
-
-def byte_counter(byte: bytes):
-    """``mapInArrow`` body adding ``hits``: occurrences of ``byte`` in each range."""
-    def count(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            cols = batch.to_pydict()
-            hits = []
-            for path, start, end in zip(cols["path"], cols["start"], cols["end"]):
-                n = 0
-                with open_input(path) as f:
-                    f.seek(start)
-                    left = end - start
-                    while left > 0:
-                        chunk = f.read(min(READ_CHUNK, left))
-                        if not chunk:
-                            break
-                        n += chunk.count(byte)
-                        left -= len(chunk)
-                hits.append(n)
-            yield pa.RecordBatch.from_pydict({**cols, "hits": hits})
-
-    return count
-
-
-RANGE_SCHEMA = "path string, length long, start long, end long"
-
-
-def hits_before(counted: DataFrame) -> Column:
-    """Hits of all earlier ranges of the same file (a window over the descriptor rows)."""
-    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("hits").over(before), F.lit(0))
+__all__ = ["open_input"]

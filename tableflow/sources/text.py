@@ -2,38 +2,29 @@
 
 Lines keep everything but their break - byte-order marks, quotes, a lone CR inside a line;
 a line ends at LF and a CR right before the LF belongs to the break; a final break adds no
-empty line. The kind of a file decides how it is read, never its size:
-
-* plain files are cut into byte ranges read by many tasks: line breaks are counted per
-  range, a running sum per file gives each range the number of its first line, and each
-  range emits the lines that start inside it (reading past its end to finish the last
-  one). Memory per task is bounded by the range. Bytes that are not UTF-8 become
-  replacement characters;
-* compressed files cannot be split, so Spark's codecs read them whole (``wholetext``).
+empty line. Bytes that are not UTF-8 become replacement characters.
+
+Spark's own line reader reads plain files in splits, so many tasks share a large file. It
+gives neither line numbers nor a file's leading byte-order mark; both come from one row of
+sums per split. Compressed files cannot be split, so Spark's codecs read them whole.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableflow.operators.objects import text_lines
-from tableflow.sources.ranges import (
-    DEFAULT_RANGE_BYTES,
-    RANGE_SCHEMA,
-    READ_CHUNK,
-    byte_counter,
-    file_ranges,
-    hits_before,
-    list_files,
-    open_input,
-)
 
 # A line ends at LF; a CR right before the LF belongs to the break.
 LF_OR_CRLF = "\r?\n"
 # A line ends at LF only; a CR before it stays.
 LF = "\n"
+BYTE_ORDER_MARK = "\ufeff"
+
+# File name endings of compressed files, which Spark decompresses and cannot split.
+COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy|xz)\z"
+COMPRESSED_NAMES = "*.{gz,bz2,deflate,zst,lz4,snappy,xz}"
 
 
 def source_file_path() -> Column:
@@ -61,32 +52,23 @@ def _sql_str(s: str) -> str:
 
 def read_lines(
     spark: SparkSession,
-    pattern: str,
+    pattern: str | list[str],
     *,
     breaks: str = LF_OR_CRLF,
     root: str | None = None,
     ignore_corrupt_files: bool = False,
-    range_bytes: int | None = DEFAULT_RANGE_BYTES,
 ) -> DataFrame:
     """Lines of every file matching ``pattern``: ``path``, ``line_no`` (from 1), ``value``.
 
-    An empty file gives no line. ``root`` turns paths into names relative to it.
-    Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
-    ``ignore_corrupt_files`` skips files that cannot be read instead of failing. Plain files
-    are split across tasks by ``range_bytes`` (see the module notes); ``breaks`` other than
-    ``LF_OR_CRLF`` and ``LF``, ``ignore_corrupt_files`` and ``range_bytes=None`` read whole files.
+    A file that is empty, or holds a byte-order mark alone, gives no line. ``root`` turns paths
+    into names relative to it. Compressed files (``.gz`` ...) are decompressed by Spark's codecs;
+    ``ignore_corrupt_files`` skips those that cannot be read instead of failing. ``breaks``
+    is ``LF_OR_CRLF`` or ``LF``.
     """
-    if range_bytes and breaks in (LF_OR_CRLF, LF) and not ignore_corrupt_files:
-        files = list_files(spark, pattern)
-        compressed = is_compressed(F.col("path"))
-        lines = lines_of_files(files.where(~compressed), range_bytes, breaks)
-        if not files.where(compressed).isEmpty():
-            lines = lines.unionByName(
-                whole_file_lines(spark, pattern, breaks=breaks, names=COMPRESSED_NAMES)
-            )
-        return _with_relative_path(lines, root)
-    lines = whole_file_lines(spark, pattern, breaks=breaks, ignore_corrupt_files=ignore_corrupt_files)
-    return _with_relative_path(lines, root)
+    compressed = whole_file_lines(
+        spark, pattern, breaks=breaks, ignore_corrupt_files=ignore_corrupt_files, names=COMPRESSED_NAMES
+    )
+    return _with_relative_path(_plain_lines(spark, pattern, breaks).unionByName(compressed), root)
 
 
 def whole_file_lines(
@@ -112,79 +94,58 @@ def whole_file_lines(
     ).select("path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value")
 
 
-def is_compressed(path: Column) -> Column:
-    """Whether a file name ends like a compressed file (read whole, never in ranges)."""
-    return path.rlike(COMPRESSED_SUFFIX)
-
-
-# File name endings of compressed files, which Spark decompresses and cannot split.
-COMPRESSED_SUFFIX = r"\.(gz|bz2|deflate|zst|lz4|snappy|xz)\z"
-COMPRESSED_NAMES = "*.{gz,bz2,deflate,zst,lz4,snappy,xz}"
+def _split_sums(lines: DataFrame) -> DataFrame:
+    """Per split of a file: the row id before its first line less the lines of earlier splits,
+    whether the file begins with a byte-order mark, and the number of an unfinished last line."""
+    splits = lines.groupBy("path", "block").agg(
+        F.count("*").alias("lines"),
+        F.min("at").alias("at"),
+        F.sum(F.octet_length("value") + F.lit(1).cast("long")).alias("bytes"),
+        F.max("size").alias("size"),
+    )
+    file = Window.partitionBy("path")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader leaves out a mark's 3 bytes, and a last line without a break counts 1 too many.
+    unseen = F.col("size") - F.sum("bytes").over(file)
+    return splits.select(
+        "path",
+        "block",
+        (F.col("at") - 1 - F.coalesce(F.sum("lines").over(earlier), F.lit(0))).alias("base"),
+        (unseen >= 2).alias("marked"),
+        F.when(unseen.isin(-1, 2), F.sum("lines").over(file)).alias("unfinished"),
+    )
 
 
-def _range_lines(path: str, start: int, end: int, length: int, lines_before: int, drop_cr: bool):
-    """(line number, text) of the lines starting in [start, end) of one file."""
-    base = start - 1 if start > 0 else 0
-    with open_input(path) as f:
-        f.seek(base)
-        buf = f.read(end - base)
-        nl = np.flatnonzero(np.frombuffer(buf, dtype=np.uint8) == 10) + base
-        # Read on until a break at or after end - 1 closes the last line of the range.
-        while (len(nl) == 0 or nl[-1] < end - 1) and base + len(buf) < length:
-            more = f.read(READ_CHUNK)
-            if not more:
-                break
-            extra = np.flatnonzero(np.frombuffer(more, dtype=np.uint8) == 10) + base + len(buf)
-            buf += more
-            nl = np.concatenate([nl, extra])
-    starts = nl + 1
-    if start == 0:
-        starts = np.concatenate([[0], starts])
-    starts = starts[(starts >= start) & (starts < end)]
-    first = int(np.searchsorted(nl, start))
-    for s in starts.tolist():
-        i = int(np.searchsorted(nl, s))
-        stop = int(nl[i]) if i < len(nl) else base + len(buf)
-        raw = buf[s - base : stop - base]
-        if drop_cr and i < len(nl) and raw.endswith(b"\r"):
-            raw = raw[:-1]
-        yield lines_before + (i - first) + 1, raw.decode("utf-8", "replace")
-
-
-def _line_cutter(drop_cr: bool):
-    """``mapInArrow`` body from byte ranges to their lines."""
-    def cut(batches):
-        import pyarrow as pa
-
-        schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), ("value", pa.string())])
-        for batch in batches:
-            cols = batch.to_pydict()
-            for path, start, end, length, before in zip(
-                cols["path"], cols["start"], cols["end"], cols["length"], cols["before"]
-            ):
-                lines = list(_range_lines(path, start, end, length, before, drop_cr))
-                numbers, values = zip(*lines) if lines else ((), ())
-                out = {"path": [path] * len(lines), "line_no": numbers, "value": values}
-                yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-    return cut
-
-
-def lines_of_files(
-    files: DataFrame, range_bytes: int = DEFAULT_RANGE_BYTES, breaks: str = LF_OR_CRLF
-) -> DataFrame:
-    """``path, line_no, value`` of the files listed in ``files`` (columns ``path``, ``length``).
+def _plain_lines(spark: SparkSession, paths: str | list[str], breaks: str) -> DataFrame:
+    """``path, line_no, value`` of the files that are not compressed.
 
-    The files are read in byte ranges (see the module notes), whatever their size, so this
-    suits any listing - a folder, or the files of one streaming micro-batch. Compressed
-    files are not decompressed here.
+    They are read twice, first for the sums. Every task receives the sums, one row per split:
+    less than Spark's driver holds anyway to plan the scan.
     """
-    ranges, n = file_ranges(files, range_bytes)
-    counted = ranges.mapInArrow(byte_counter(b"\n"), RANGE_SCHEMA + ", hits long")
-    described = counted.select("path", "start", "end", "length", hits_before(counted).alias("before"))
-    return described.repartition(n, "path", "start").mapInArrow(
-        _line_cutter(breaks == LF_OR_CRLF), "path string, line_no long, value string"
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .text(paths)
+        .where(~F.col("_metadata.file_name").rlike(COMPRESSED_SUFFIX))
+        .select(
+            source_file_path().alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_size").alias("size"),
+            # Both reads have the same splits in the same tasks, so a line keeps its id.
+            F.monotonically_increasing_id().alias("at"),
+            "value",
+        )
+    )
+    numbered = lines.join(F.broadcast(_split_sums(lines)), ["path", "block"]).withColumn(
+        "line_no", F.col("at") - F.col("base")
     )
+    value = F.make_valid_utf8("value")
+    if breaks == LF_OR_CRLF:
+        finished = ~F.col("line_no").eqNullSafe(F.col("unfinished"))
+        ends_in_cr = F.endswith(value, F.lit("\r"))
+        value = F.when(finished & ends_in_cr, F.left(value, F.length(value) - 1)).otherwise(value)
+    marked = F.col("marked") & (F.col("line_no") == 1)
+    value = F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), value)).otherwise(value)
+    return numbered.select("path", "line_no", value.alias("value"))
 
 
 def skip_first_line(lines: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ stops and restarts. Its ``maxFileAge`` is raised far beyond the one-week default
 that lands late with an old modification time is still processed (the cost is that the
 source remembers every file it has seen).
 
-Each micro-batch then reads its files like the batch line reader: plain files in byte ranges
-(:func:`tableflow.sources.text.lines_of_files`) and compressed ones whole, with exact line
-numbers, byte-order marks and lone CRs kept. Table outputs are
+Each micro-batch then reads its files with :func:`tableflow.sources.text.read_lines`, with exact
+line numbers, byte-order marks and lone CRs kept. Table outputs are
 appended per stream and batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
 adds nothing; topic outputs publish each batch at least once.
 """
@@ -29,17 +28,12 @@ from tableflow.sinks.batches import BatchTable, commit_batch, stream_id
 from tableflow.sinks.tables import Warehouse
 from tableflow.sinks.topic import publish
 from tableflow.sources.objects import glob_escape
-from tableflow.sources.ranges import DEFAULT_RANGE_BYTES
-from tableflow.sources.text import (
-    is_compressed,
-    lines_of_files,
-    whole_file_lines,
-)
+from tableflow.sources.text import read_lines
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
 
-# Files of one micro-batch at most.
+# Files of one micro-batch at most; their names pass through the driver.
 FILES_PER_BATCH = 10_000
 
 LinesHandler = Callable[[DataFrame, int], None]
@@ -71,7 +65,6 @@ def stream_file_lines(
     *,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
-    range_bytes: int = DEFAULT_RANGE_BYTES,
 ) -> StreamingQuery:
     """Start a stream calling ``handle(lines, batch_id)`` with the lines of each batch's files.
 
@@ -80,12 +73,8 @@ def stream_file_lines(
     """
     def each_batch(files: DataFrame, batch_id: int) -> None:
         # Spark lists a file twice if another one's name holds glob characters.
-        files = files.distinct()
-        # Names of compressed files, which Spark's codecs read whole; all others are ranges.
-        packed = [glob_escape(r.path) for r in files.where(is_compressed(F.col("path"))).collect()]
-        lines = lines_of_files(files.where(~is_compressed(F.col("path"))), range_bytes)
-        if packed:
-            lines = lines.unionByName(whole_file_lines(files.sparkSession, packed))
+        names = [glob_escape(r.path) for r in files.select("path").distinct().collect()]
+        lines = read_lines(files.sparkSession, names)
         handle(lines, batch_id)
 
     writer = (

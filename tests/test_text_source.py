@@ -1,10 +1,11 @@
-"""Text files as numbered lines: whole-file and range-split reads, header skipping."""
+"""Text files as numbered lines: whole-file and reads in splits, header skipping."""
 
 from __future__ import annotations
 
 import gzip
 import os
 import tempfile
+from contextlib import contextmanager
 
 import pytest
 
@@ -12,7 +13,31 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tableflow.sinks.text import rewrite_as_utf8
-from tableflow.sources.text import LF, read_lines, skip_first_line
+from tableflow.sources.text import LF, read_lines, skip_first_line, whole_file_lines
+
+
+@contextmanager
+def split_size(spark, size):
+    """Let Spark cut files into splits of ``size`` bytes."""
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _lines_in_splits(spark, pattern, root, size):
+    with split_size(spark, size):
+        return sorted(map(tuple, read_lines(spark, pattern, root=root).collect()))
+
+
+def _whole_lines(spark, pattern, root):
+    rows = whole_file_lines(spark, pattern).collect()
+    return sorted((r.path.partition(f"{root}/")[2], r.line_no, r.value) for r in rows)
 
 
 def _write(root: str, name: str, data: bytes) -> None:
@@ -40,12 +65,12 @@ def test_whole_file_lines_keep_everything_but_the_break(spark):
     assert skipped == sorted(["a", "", "H", "b"])
 
 
-def test_split_reader_numbers_lines_across_ranges(spark):
+def test_lines_are_numbered_across_splits(spark):
     root = tempfile.mkdtemp(prefix="split-")
     body = "".join(f"line-{i:05d}\n" for i in range(1, 4001))
     _write(root, "big.txt", ("H\n" + body).encode())
     _write(root, "small.txt", b"H\nx\n")
-    rows = {(r.path, r.line_no): r.value for r in read_lines(spark, f"{root}/*.txt", root=root, range_bytes=4096).collect()}
+    rows = {(path, line_no): value for path, line_no, value in _lines_in_splits(spark, f"{root}/*.txt", root, 4096)}
     assert rows[("big.txt", 1)] == "H"
     assert all(rows[("big.txt", i + 1)] == f"line-{i:05d}" for i in range(1, 4001))
     assert rows[("small.txt", 2)] == "x"
@@ -61,15 +86,13 @@ ODD_FILES = {
 }
 
 
-@pytest.mark.parametrize("range_bytes", [1, 2, 3, 5, 8, 13])
-def test_split_reader_equals_whole_file_reader(spark, range_bytes):
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 8, 13])
+def test_split_reader_equals_whole_file_reader(spark, size):
     root = tempfile.mkdtemp(prefix="splitodd-")
     for name, data in ODD_FILES.items():
         _write(root, f"d/{name}", data)
     pattern = f"{root}/d/*.csv"
-    whole = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=None).collect()))
-    split = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=range_bytes).collect()))
-    assert split == whole
+    assert _lines_in_splits(spark, pattern, root, size) == _whole_lines(spark, pattern, root)
 
 
 line_bytes = st.binary(min_size=0, max_size=40).map(
@@ -79,14 +102,12 @@ line_bytes = st.binary(min_size=0, max_size=40).map(
 
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(line_bytes, min_size=1, max_size=4), st.integers(1, 9))
-def test_split_reader_property(spark, texts, range_bytes):
+def test_split_reader_property(spark, texts, size):
     root = tempfile.mkdtemp(prefix="splitprop-")
     for i, t in enumerate(texts):
         _write(root, f"p/f{i}.txt", t.encode())
     pattern = f"{root}/p/*.txt"
-    whole = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=None).collect()))
-    split = sorted(map(tuple, read_lines(spark, pattern, root=root, range_bytes=range_bytes).collect()))
-    assert split == whole
+    assert _lines_in_splits(spark, pattern, root, size) == _whole_lines(spark, pattern, root)
 
 
 def test_corrupt_compressed_files_fail_unless_tolerated(spark):
@@ -128,16 +149,15 @@ def test_paths_come_back_as_named(spark):
     assert got == [("dir/a b+c%41é.csv", 1, "x")]
 
 
-def test_plain_and_compressed_files_read_alike_at_any_range(spark):
+def test_plain_and_compressed_files_read_alike_at_any_split_size(spark):
     root = tempfile.mkdtemp(prefix="mixed-")
     # Made up for the test: the last line holds a Latin-1 byte.
     body = b"one\r\ntwo\n\ncaf\xe9"
     for name, data in (("a.txt", body), ("b.txt.gz", gzip.compress(b"one\ntwo\n"))):
         with open(f"{root}/{name}", "wb") as f:
             f.write(data)
-    for range_bytes in (3, 1 << 20):
-        rows = read_lines(spark, f"{root}/*", root=root, range_bytes=range_bytes).collect()
-        assert sorted(tuple(r) for r in rows) == [
+    for size in (3, 1 << 20):
+        assert _lines_in_splits(spark, f"{root}/*", root, size) == [
             ("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), ("a.txt", 4, "caf\ufffd"),
             ("b.txt.gz", 1, "one"), ("b.txt.gz", 2, "two"),
         ]
@@ -152,7 +172,8 @@ def test_files_are_rewritten_as_utf8(spark):
         assert f.read() == "é,ÿ\r\n\nx".encode()
     assert os.path.getsize(f"{root}/out/deep/b.csv") == 0
     for size in (2, 1 << 20):
-        lines = read_lines(spark, f"{root}/out/*.csv", breaks=LF, root=f"{root}/out", range_bytes=size)
-        assert sorted(tuple(r) for r in lines.collect()) == [
+        with split_size(spark, size):
+            lines = read_lines(spark, f"{root}/out/*.csv", breaks=LF, root=f"{root}/out").collect()
+        assert sorted(tuple(r) for r in lines) == [
             ("a.csv", 1, "é,ÿ\r"), ("a.csv", 2, ""), ("a.csv", 3, "x"),
         ]
