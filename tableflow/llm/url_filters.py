@@ -1,7 +1,7 @@
 """Judging page URLs by rules and by path templates learnt from them.
 
 Rules judge the pages they fit. All pages then form one tree of path templates per host:
-segments that vary become wildcards, branches whose blocked share does not differ from their
+segments that few of the host's pages have at their depth become wildcards, branches whose blocked share does not differ from their
 host's are merged, and a template is rejected if blocked pages are at least one half of its
 pages with a rule, after smoothing.
 """
@@ -20,9 +20,9 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-# Every path is split this deep, and deeper where a branch outweighs the smoothing.
+# Every tree is this deep, and deeper while the host's pages that go on outweigh the smoothing.
 DEPTH = 2
-# A segment stays literal if it holds this share of the pages of the branch above it.
+# A segment stays literal if it holds this share of the host's pages that reach its depth.
 LEAST_SHARE = 0.01
 # Pages' worth of weight that the branch above has in a template's purity.
 SMOOTHING = 10.0
@@ -52,44 +52,38 @@ def fitting_rule(rules: tuple[tuple[str, str, str], ...], result: int | None = N
     return fitted
 
 
-def _split(pages: DataFrame, depth: int) -> DataFrame:
-    """``pages`` with the segment at ``depth``, or a wildcard, added to their templates."""
-    # Numbers vary from page to page wherever they stand.
-    segment = F.regexp_replace(F.coalesce(F.get("_segments", F.lit(depth)), F.lit("")), r"\d+", "*")
-    pages = pages.withColumn("_segment", segment)
-    branches = pages.groupBy("host", "template", "_segment").agg(F.count("*").alias("n"))
-    above = Window.partitionBy("host", "template")
-    kept = branches.withColumn("share", F.col("n") / F.sum("n").over(above)).select(
-        "host", "template", "_segment", (F.col("share") >= LEAST_SHARE).alias("_literal")
-    )
-    named = F.when(F.col("_literal"), F.col("_segment")).otherwise("*")
-    return (
-        pages.join(kept, ["host", "template", "_segment"])
-        .withColumn("template", F.concat("template", F.lit("/"), named))
-        .drop("_literal", "_segment")
-    )
+def _levels(pages: DataFrame) -> DataFrame:
+    """Per host, ``_levels``: for each depth of its tree, the segments that stay literal.
+
+    At most 100 segments of a level hold the share that they need, so a host's row stays small.
+    """
+    segments = pages.select("host", F.posexplode("_segments").alias("depth", "segment"))
+    counts = segments.groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
+    reached = counts.groupBy("host", "depth").agg(F.sum("n").alias("pages"))
+    reached = reached.where((F.col("depth") < DEPTH) | (F.col("pages") >= SMOOTHING))
+    literal = F.when(F.col("n") >= LEAST_SHARE * F.col("pages"), F.col("segment"))
+    levels = counts.join(reached, ["host", "depth"]).groupBy("host", "depth")
+    levels = levels.agg(F.collect_list(literal).alias("segments"))
+    in_order = F.array_sort(F.collect_list(F.struct("depth", "segments")))
+    return levels.groupBy("host").agg(F.transform(in_order, lambda x: x["segments"]).alias("_levels"))
 
 
 def _templates(pages: DataFrame) -> DataFrame:
     """``pages`` with template, its host's path template."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumn("_segments", segments).withColumn("template", F.lit(""))
-    deepest = pages.agg(F.max(F.size("_segments"))).first()[0] or 0
-    for depth in range(DEPTH):
-        pages = _split(pages, depth)
-    placed = []
-    for depth in range(DEPTH, deepest):
-        pages = pages.checkpoint()
-        if pages.isEmpty():
-            break
-        grows = (F.count("*") >= SMOOTHING) & (F.max(F.size("_segments")) > depth)
-        branches = pages.groupBy("host", "template").agg(grows.alias("_grows"))
-        marked = pages.join(branches, ["host", "template"])
-        placed.append(marked.where("not _grows").drop("_grows"))
-        pages = _split(marked.where("_grows").drop("_grows"), depth)
-    for part in placed:
-        pages = pages.unionByName(part)
-    return pages.drop("_segments")
+    # Numbers vary from page to page wherever they stand.
+    segments = F.transform(
+        F.filter(F.split("path", "/"), lambda s: s != ""), lambda s: F.regexp_replace(s, r"\d+", "*")
+    )
+    pages = pages.withColumn("_segments", segments)
+    # A page has as many parts in its template as its path and its host's tree have levels.
+    named = F.zip_with(
+        "_segments",
+        "_levels",
+        lambda s, level: F.when(s.isNotNull() & level.isNotNull(), F.when(F.array_contains(level, s), s).otherwise("*")),
+    )
+    template = F.concat(F.lit("/"), F.coalesce(F.array_join(named, "/"), F.lit("")))
+    placed = pages.join(_levels(pages), "host", "left").withColumn("template", template)
+    return placed.drop("_segments", "_levels")
 
 
 def _with_share(nodes: DataFrame, n: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tableflow.llm import decontamination
 from tableflow.llm.components import connected_components
 from tableflow.llm.decontamination import find_benchmark_words
 from tableflow.llm.licenses import detections, scan_licenses, signature_rules
@@ -107,8 +108,12 @@ def test_components_of_a_chain(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("block", [4_000_000, 7])
-def test_benchmark_passages(spark, block):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_benchmark_passages(spark, monkeypatch, broadcast_limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # A filter this full lets many windows through that match nothing.
+    monkeypatch.setattr(decontamination, "FILTER_BITS", 1 << 26 if broadcast_limit == "10m" else 1 << 15)
     item, other = prose(11, 40), prose(12, 20)
     rows = [
         (1, " ".join(prose(13, 50) + item[5:25] + prose(14, 9))),
@@ -119,6 +124,7 @@ def test_benchmark_passages(spark, block):
         (5, None),
         (5, None),
         (6, ""),
+        (7, "ab cd ef ab cd ab"),
     ]
     items = [(7, " ".join(item)), (8, "ab cd"), (9, " ".join(item)), (10, " ".join(other)), (11, None)]
     windows = defaultdict(set)
@@ -139,9 +145,15 @@ def test_benchmark_passages(spark, block):
     got = find_benchmark_words(
         spark.createDataFrame(rows, "doc_id long, text string"),
         spark.createDataFrame(items, "item_id long, text string"),
-        block_windows=block,
     )
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_items_without_an_id_name_no_item(spark):
+    docs = spark.createDataFrame([(None, "x ab cd")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "ab cd")], "item_id long, text string")
+    assert [tuple(r) for r in find_benchmark_words(docs, items).collect()] == [(None, 3, [1, 2], [])]
 
 
 def test_license_statements(spark):

@@ -1,7 +1,10 @@
 """Pages, urls, archives and vectors on small tables made up for the tests."""
 
 import hashlib
+import random
+import re
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -95,6 +98,27 @@ def test_deep_branches_are_judged_apart(spark):
     assert {r.page_id: r.verdict for r in got} == {i: "block" if i < 40 else "allow" for i in range(80)}
 
 
+def test_templates_equal_a_plain_count(spark):
+    pick = random.Random(5)
+    paths = ["/".join(pick.choices(["a", "b", "c", "", "x7", "x8"], [50, 30, 1, 5, 5, 5], k=pick.randint(0, 6))) for _ in range(900)]
+    paths += [f"item/slug-{chr(97 + i % 26)}{chr(97 + i // 26)}/edit" for i in range(300)] + ["t/" * 1000] * 12 + ["u/" * 3000] * 5
+    split = [[re.sub(r"\d+", "*", s) for s in path.split("/") if s] for path in paths]
+    reached = Counter(depth for segments in split for depth in range(len(segments)))
+    held = Counter((depth, s) for segments in split for depth, s in enumerate(segments))
+    expected = [
+        "/" + "/".join(
+            s if held[depth, s] >= reached[depth] / 100 else "*"
+            for depth, s in enumerate(segments)
+            if depth < 2 or reached[depth] >= 10
+        )
+        for segments in split
+    ]
+    pages = spark.createDataFrame([(i, f"http://h.com/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    got = {r.page_id: r.template for r in judge_urls(pages).collect()}
+    assert got == dict(enumerate(expected))
+    assert "/item/*/edit" in expected
+
+
 def test_archives_round_trip(spark):
     body = "ä<p>" * 400
     rows = [(1, "http://a/", body), (2, "http://b\n/", body), (3, None, body), (4, "u", "short\r\n\r\n"), (5, "u", "short\r\n\r\n"), (6, "u", None)]
