@@ -16,13 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tableflow.session import exists, mkdirs, rename
+from tableflow.session import exists, mkdirs, read_text, rename
 from tableflow.sinks.tables import Warehouse, table_exists
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that a started stream keeps in its checkpoint across restarts."""
-    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
 
 
 def commit_batch(df: DataFrame, folder: str, batch_id: int, stream: str | None = None) -> bool:
@@ -56,6 +56,12 @@ class BatchTable:
             )
 
     def append(self, df: DataFrame, batch_id: int, checkpoint: str) -> None:
-        """Append one batch of the stream that keeps its progress in ``checkpoint``, once."""
+        """Append one batch of the stream that keeps its progress in ``checkpoint``, once.
+
+        Readers list the table's files when they next use it. Refreshing the table would list
+        them all here, after every batch, however few it added.
+        """
         commit_batch(df, self.folder, batch_id, stream_id(self.spark, checkpoint))
-        self.spark.catalog.refreshTable(self.name)
+        # Spark forgets the files that it knows of a table when the table is altered.
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('last_batch' = '{batch_id}')")
+        self.spark.catalog.refreshByPath(self.folder)

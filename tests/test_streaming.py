@@ -14,6 +14,7 @@ from tableflow.streaming import files as sf
 from tableflow.streaming import scores as ss
 from tableflow.schemas import struct_from_text
 from tableflow.session import run_id
+from tableflow.sinks.batches import BatchTable
 from tableflow.sinks.tables import open_warehouse
 from tableflow.sinks.topic import publish, read_topic
 from tableflow.streaming.topics import json_topic_to_table_stream
@@ -60,6 +61,27 @@ def test_name_files_append_once_across_restart_and_late_files(spark):
     )
 
 
+def test_an_append_lists_no_earlier_batches(spark):
+    work = tempfile.mkdtemp(prefix="append-")
+    os.makedirs(f"{work}/ck")
+    with open(f"{work}/ck/metadata", "w") as f:
+        f.write('{"id":"made-up-for-the-test"}')
+    rows = spark.range(3)
+    stored = BatchTable(spark, _warehouse(spark, work), "numbers", rows.schema)
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    spark.conf.set(threshold, "0")  # every listing is a job of its own
+    try:
+        for batch in range(3):
+            assert spark.table(stored.name).count() == 3 * batch
+            spark.sparkContext.setJobGroup(f"{work}-{batch}", "append")
+            stored.append(rows, batch, f"{work}/ck")
+            assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{work}-{batch}")) == 1
+    finally:
+        spark.conf.unset(threshold)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.table(stored.name).count() == 9
+
+
 def test_score_stream_matches_batch_report(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="scores-")
     q = spark.read.parquet(f"{sf_dir}/questions.parquet")
