@@ -7,8 +7,9 @@ stops and restarts. Its ``maxFileAge`` is raised far beyond the one-week default
 that lands late with an old modification time is still processed (the cost is that the
 source remembers every file it has seen).
 
-Each micro-batch then reads its files with :func:`tableflow.sources.text.read_lines`, with exact
-line numbers, byte-order marks and lone CRs kept. Table outputs are
+Each micro-batch then reads its files, with exact line numbers, byte-order marks and lone CRs
+kept: small files whole, in one scan, and with a larger one among them all in splits
+(:func:`tableflow.sources.text.read_lines`). Table outputs are
 appended per stream and batch id (:func:`tableflow.sinks.batches.commit_batch`), so a replayed batch
 adds nothing; topic outputs publish each batch at least once.
 """
@@ -28,7 +29,7 @@ from tableflow.sinks.batches import BatchTable, commit_batch, stream_id
 from tableflow.sinks.tables import Warehouse
 from tableflow.sinks.topic import publish
 from tableflow.sources.objects import glob_escape
-from tableflow.sources.text import read_lines
+from tableflow.sources.text import read_lines, whole_file_lines
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
@@ -36,6 +37,10 @@ KEEP_FILES_FOR = "36500d"
 # Files of one micro-batch at most; their names pass through the driver.
 FILES_PER_BATCH = 10_000
 
+# Files of up to so many bytes are read whole. Finding the lines of larger ones in splits takes
+# two more scans, which pay off only where several tasks share a file.
+WHOLE_FILE_BYTES = 4 << 20
+
 LinesHandler = Callable[[DataFrame, int], None]
 
 # The fixed schema of Spark's binaryFile source.
@@ -73,8 +78,10 @@ def stream_file_lines(
     """
     def each_batch(files: DataFrame, batch_id: int) -> None:
         # Spark lists a file twice if another one's name holds glob characters.
-        names = [glob_escape(r.path) for r in files.select("path").distinct().collect()]
-        lines = read_lines(files.sparkSession, names)
+        lengths = {r.path: r.length for r in files.collect()}
+        small = max(lengths.values(), default=0) <= WHOLE_FILE_BYTES
+        read = whole_file_lines if small else read_lines
+        lines = read(files.sparkSession, [glob_escape(path) for path in lengths])
         handle(lines, batch_id)
 
     writer = (

@@ -82,6 +82,26 @@ def test_an_append_lists_no_earlier_batches(spark):
     assert spark.table(stored.name).count() == 9
 
 
+def test_small_files_take_two_jobs_a_batch_and_read_like_large_ones(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="small-")
+    # Made up for the test: marks, lone CRs, empty lines and bytes that are not UTF-8.
+    files = {"a": b"\xef\xbb\xbfH\r\n\r\nq\rr\nlast", "b": b"\xef\xbb\xbf", "c": b"x\xffy\xe2\x82\n\n", "d": b""}
+    for name, data in files.items():
+        _land(f"{work}/in", name, data, time.time())
+    got = []
+    for limit in (sf.WHOLE_FILE_BYTES, 0):
+        monkeypatch.setattr(sf, "WHOLE_FILE_BYTES", limit)
+        lines = []
+        query = sf.stream_file_lines(
+            spark, f"{work}/in/*", lambda df, _: lines.extend(map(tuple, df.collect())),
+            f"{work}/ck-{limit}", "small", trigger={"availableNow": True},
+        )
+        query.awaitTermination()
+        got.append((sorted(lines), len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))))
+    assert got[0][0] == got[1][0] and len(got[0][0]) == 6
+    assert got[0][1] == 2
+
+
 def test_score_stream_matches_batch_report(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="scores-")
     q = spark.read.parquet(f"{sf_dir}/questions.parquet")
