@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tableflow.session import list_files, remove_own, replace_file, run_id
+from tableflow.session import is_mounted, list_files, remove_own, run_id
+from tableflow.sinks.parts import join_parts
 from tableflow.sources.csv_records import read_records
 
 CSV_WRITE_OPTIONS = {
@@ -53,21 +54,25 @@ def export_csv_folder(
 def export_csv_file(spark: SparkSession, df: DataFrame, path: str, attempt: str | None = None) -> str:
     """Write ``df`` as exactly one CSV file at ``path``, header first.
 
-    The rows are computed in parallel and shuffled into a single writer task, which writes a
-    hidden sibling folder; its one data file is then renamed onto ``path`` (replacing an
-    earlier export in one rename where the file system allows). A single file is written by
-    one task, so this mode suits results that fit one writer; use
-    :func:`export_csv_folder` for large results. A job that may be killed names its
-    ``attempt``: the next call with that name writes over what the killed one left.
+    Many tasks write their rows to part files in a hidden sibling folder. These are copied to
+    their places in one file, again by many tasks, which then replaces ``path`` (in one rename
+    where the file system allows), so the folder needs twice the space of the export for a
+    while. File systems that cannot write inside a file, such as object stores, get all rows
+    from one task; use :func:`export_csv_folder` for large results there. A job that may be
+    killed names its ``attempt``: the next call with that name writes over what the killed one
+    left.
     """
     parent = path.rpartition("/")[0] if "/" in path else "."
     tmp = f"{parent}/_export-{attempt or run_id()}"
+    rows = df if is_mounted(spark, parent) else df.repartition(1)
     try:
-        df.repartition(1).write.mode("overwrite" if attempt else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
-        parts = [n for n, _ in list_files(spark, tmp) if n.startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one CSV part file, found {len(parts)}")
-        replace_file(spark, f"{tmp}/{parts[0]}", path)
+        rows.write.mode("overwrite" if attempt else "errorifexists").options(**CSV_WRITE_OPTIONS).csv(tmp)
+        header_bytes = 0
+        if len([n for n, _ in list_files(spark, tmp) if n.startswith("part-")]) > 1:
+            # Every part begins with the header.
+            spark.createDataFrame([], df.schema).write.options(**CSV_WRITE_OPTIONS).csv(f"{tmp}/_header")
+            header_bytes = sum(size for n, size in list_files(spark, f"{tmp}/_header") if n.startswith("part-"))
+        join_parts(spark, tmp, path, header_bytes)
     finally:
         remove_own(spark, tmp)
     return path

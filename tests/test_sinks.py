@@ -93,6 +93,25 @@ def test_csv_file_round_trip_keeps_text(spark):
     assert plain[7] is None and plain[8] is None
 
 
+def test_many_tasks_write_one_csv_file_in_order(spark):
+    work = tempfile.mkdtemp(prefix="csvmany-")
+    df = spark.range(0, 5000, 1, 7).selectExpr("id", "concat('two\nlines, ', id) AS `a \"text\"`")
+    plain = export_csv_folder(df.coalesce(1), f"{work}/plain")
+    spark.sparkContext.setJobGroup(work, "export")
+    try:
+        path = export_csv_file(spark, df, f"{work}/out.csv")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (part,) = [n for n in os.listdir(plain) if n.startswith("part-")]
+    with open(path, "rb") as got, open(f"{plain}/{part}", "rb") as want:
+        assert got.read() == want.read()
+    assert sorted(os.listdir(work)) == ["out.csv", "plain"]
+    # The rows are written by their seven tasks; none receives all of them.
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(work) for s in tracker.getJobInfo(j).stageIds]
+    assert sorted(s.numTasks for s in stages if s)[-2:] == [7, 7]
+
+
 def test_csv_folder_export_has_a_header_per_file(spark):
     work = tempfile.mkdtemp(prefix="csvdir-")
     df = spark.createDataFrame(ODD_TEXT * 3, "id long, text string")
