@@ -29,7 +29,7 @@ from tableflow.sinks.batches import BatchTable, commit_batch, stream_id
 from tableflow.sinks.tables import Warehouse
 from tableflow.sinks.topic import publish
 from tableflow.sources.objects import glob_escape
-from tableflow.sources.text import read_lines, whole_file_lines
+from tableflow.sources.text import read_lines, whole_file_reader
 
 # Remember files for this long so late files are never skipped.
 KEEP_FILES_FOR = "36500d"
@@ -76,11 +76,13 @@ def stream_file_lines(
     ``lines`` has ``path, line_no, value``; ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (for example ``{"availableNow": True}``).
     """
+    read_whole = whole_file_reader()
+
     def each_batch(files: DataFrame, batch_id: int) -> None:
         # Spark lists a file twice if another one's name holds glob characters.
         lengths = {r.path: r.length for r in files.collect()}
         small = max(lengths.values(), default=0) <= WHOLE_FILE_BYTES
-        read = whole_file_lines if small else read_lines
+        read = read_whole if small else read_lines
         lines = read(files.sparkSession, [glob_escape(path) for path in lengths])
         handle(lines, batch_id)
 
@@ -124,9 +126,11 @@ def profile_json_stream(
     **kw,
 ) -> StreamingQuery:
     """Append ``path, line_no, json`` for every line of each new person file."""
+    # Made once: with small batches, making columns takes longer than their rows.
+    columns = ["path", "line_no", rec.line_to_json(F.col("value")).alias("json")]
+
     def handle(lines: DataFrame, batch_id: int) -> None:
-        people = rec.lines_to_json(lines, line_col="value", keep=("path", "line_no"))
-        commit_batch(people, table_dir, batch_id, stream_id(spark, checkpoint))
+        commit_batch(lines.select(*columns), table_dir, batch_id, stream_id(spark, checkpoint))
 
     return stream_file_lines(spark, pattern, handle, checkpoint, "profile_json", trigger=trigger, **kw)
 

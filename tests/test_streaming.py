@@ -9,7 +9,9 @@ import time
 
 from pyspark.sql import functions as F
 
+from tableflow.operators import records
 from tableflow.operators.scores import user_year_scores
+from tableflow.sources import text
 from tableflow.streaming import files as sf
 from tableflow.streaming import scores as ss
 from tableflow.schemas import struct_from_text
@@ -102,6 +104,25 @@ def test_small_files_take_two_jobs_a_batch_and_read_like_large_ones(spark, monke
     assert got[0][1] == 2
 
 
+def test_a_stream_makes_its_columns_once_for_all_batches(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="columns-")
+    for i in range(3):
+        _land(f"{work}/in", f"{i}.csv", b"Oslo,Ann,5\n\n", time.time())
+    made = []
+    for module, name in ((text, "source_file_path"), (records, "line_to_json")):
+        make = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, make=make, name=name: made.append(name) or make(*a))
+    sf.profile_json_stream(
+        spark, f"{work}/in/*", f"{work}/out", f"{work}/ck", {"availableNow": True}, max_files_per_trigger=1
+    ).awaitTermination()
+    assert sorted(made) == ["line_to_json", "source_file_path"]
+    rows = sf.read_stream_table(spark, f"{work}/out", "path string, line_no long, json string").collect()
+    person = '{"location":"Oslo","name":"Ann","age":"5"}'
+    assert sorted((r.path[-5:], r.line_no, r.json) for r in rows) == [
+        (f"{i}.csv", n, json) for i in range(3) for n, json in ((1, person), (2, '{"location":""}'))
+    ]
+
+
 def test_score_stream_matches_batch_report(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="scores-")
     q = spark.read.parquet(f"{sf_dir}/questions.parquet")
