@@ -7,8 +7,10 @@ bytes sequential copies would leave - so each remote file is written once per ru
 Copies run on the executors, one transport connection per partition. Every file is
 streamed to a hidden temporary name in the remote folder and renamed onto its target name
 when complete, so a target name never holds a partial file, and a retried or repeated copy
-rewrites identical bytes. Receipts (target name, source object, size) are written to a
-folder once, which cuts the lineage: reading them again never repeats the copies.
+rewrites identical bytes. Many tasks share a large file where the remote folder is a local or
+mounted disk; other file systems take a file from one task, a few MB at a time. Receipts
+(target name, source object, size) are written to a folder once, which cuts the lineage:
+reading them again never repeats the copies.
 
 Credentials belong to the transport object; they are never part of receipts, plans or log
 messages.
@@ -25,9 +27,11 @@ from pyspark.sql import functions as F
 
 from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets, selected_objects
 from tableflow.session import run_id
-from tableflow.sources.files import open_input
+from tableflow.sinks.parts import copy_pieces
+from tableflow.sources.files import file_system, open_input
 
 RECEIPT_SCHEMA = "target_name string, source_name string, size bigint"
+PIECE_BYTES = 128 << 20
 _COPY_CHUNK = 8 << 20
 
 
@@ -69,6 +73,25 @@ class FolderTransport:
         fs.move(tmp, f"{root}/{target_name}")
         return size
 
+    def shares_files(self) -> bool:
+        """Whether many tasks can write one file together."""
+        return file_system(self.remote)[0].type_name == "local"
+
+    def part_path(self, target_name: str, run: str) -> str:
+        """Where the tasks of a run write ``target_name`` together."""
+        return f"{self.remote}/.{target_name}.part-{run}"
+
+    def finish(self, conn, target_name: str, run: str, size: int) -> int:
+        """Rename the file that the tasks of a run have written together onto its target name."""
+        fs, root = conn
+        part, target = file_system(self.part_path(target_name, run))[1], f"{root}/{target_name}"
+        written, there = fs.get_file_info([part, target])
+        if written.is_file:
+            fs.move(part, target)
+        elif there.size != size:  # else an earlier attempt of this task has renamed it
+            raise FileNotFoundError(f"{target_name} was not copied")
+        return size
+
 
 def _source_chunks(row) -> Iterator[bytes]:
     """Bytes of one object: from its ``content`` value, or streamed from its ``path``."""
@@ -84,7 +107,7 @@ def _source_chunks(row) -> Iterator[bytes]:
             yield chunk
 
 
-def _copier(transport: FolderTransport):
+def _copier(transport: FolderTransport, run: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conn = None
         for pdf in batches:
@@ -94,13 +117,29 @@ def _copier(transport: FolderTransport):
                 conn = transport.connect()
             out = []
             for row in pdf.to_dict("records"):
-                size = transport.put(conn, row["target_name"], _source_chunks(row))
+                if row.get("in_pieces"):
+                    size = transport.finish(conn, row["target_name"], run, row["size"])
+                else:
+                    size = transport.put(conn, row["target_name"], _source_chunks(row))
                 out.append((row["target_name"], row["name"], size))
             yield pd.DataFrame(out, columns=["target_name", "source_name", "size"])
 
     return copy
 
 
+def _copy_large_files(
+    spark: SparkSession, files: DataFrame, transport: FolderTransport, run: str, piece_bytes: int
+) -> None:
+    """Copy the files marked ``in_pieces`` to their temporary names, each piece by its own task."""
+    pieces = [
+        (f.path, at, min(piece_bytes, f.size - at), transport.part_path(f.target_name, run), at)
+        for f in files.where("in_pieces").collect()
+        for at in range(0, f.size, piece_bytes)
+    ]
+    if pieces:
+        copy_pieces(spark, pieces)
+
+
 def deliver(
     spark: SparkSession,
     objects: DataFrame,
@@ -108,23 +147,33 @@ def deliver(
     receipts_dir: str,
     prefix: str = DEFAULT_PREFIX,
     partitions: int | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Copy the selected objects to the transport's folder; return one receipt per file.
 
     ``objects`` has ``name`` and either ``content`` (the bytes) or ``path`` (where to read
-    them). Of objects with one target name only the last in name order is copied. The copies
-    happen during this call; the returned receipts are read back from a new folder of this
-    run in ``receipts_dir``.
+    them). Of objects with one target name only the last in name order is copied. With ``path``
+    and ``size`` (see :func:`tableflow.sources.objects.list_objects`) a task copies about
+    ``piece_bytes``: tasks share larger files if the transport allows, and smaller ones are
+    dealt out. The copies happen during this call; the returned receipts are read back from a
+    new folder of this run in ``receipts_dir``.
     """
     chosen = selected_objects(objects, prefix)
     names = chosen.select("target_name", "name")
     shared = delivery_targets(objects.select("name"), prefix).where("n_objects > 1")
     losers = names.join(shared, "target_name").where("name <> last_name").select("name")
-    source_cols = [c for c in ("content", "path") if c in objects.columns]
-    if not source_cols:
+    source_cols = [c for c in ("content", "path", "size") if c in objects.columns]
+    if source_cols in ([], ["size"]):
         raise ValueError("objects need a content or a path column")
     picked = chosen.select("target_name", "name", *source_cols).join(losers, "name", "left_anti")
+    run = run_id()
+    if source_cols == ["path", "size"]:
+        shared_out = F.lit(transport.shares_files()) & (F.col("size") > piece_bytes)
+        picked = picked.withColumn("in_pieces", shared_out)
+        _copy_large_files(spark, picked, transport, run, piece_bytes)
+        files, size = picked.agg(F.count("*"), F.sum(F.when(~F.col("in_pieces"), F.col("size")))).first()
+        partitions = partitions or max(1, min(files, -(-(size or 0) // piece_bytes)))
     picked = picked.repartition(partitions) if partitions else picked
-    receipts = picked.mapInPandas(_copier(transport), RECEIPT_SCHEMA)
-    receipts.write.mode("errorifexists").parquet(own := f"{receipts_dir}/run={run_id()}")
+    receipts = picked.mapInPandas(_copier(transport, run), RECEIPT_SCHEMA)
+    receipts.write.mode("errorifexists").parquet(own := f"{receipts_dir}/run={run}")
     return spark.read.parquet(own)

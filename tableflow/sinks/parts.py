@@ -1,31 +1,48 @@
-"""One file put together from the part files of a Spark write, by many tasks."""
+"""Single files written by many tasks, each of which copies one piece to its place."""
 
 from __future__ import annotations
 
 import os
-import shutil
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import SparkSession
 
 from tableflow.session import replace_file, walk_files
-from tableflow.sources.files import READ_CHUNK, file_system
+from tableflow.sources.files import READ_CHUNK, file_system, open_input
 
+_PIECE = "source string, skip long, length long, target string, at long"
 
-def _copier(target: str):
-    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pieces in batches:
-            for part, skip, at in pieces.itertuples(index=False):
-                # Tasks share the file, so none may cut it off when opening it.
-                whole = os.open(file_system(target)[1], os.O_WRONLY | os.O_CREAT, 0o644)
-                with open(whole, "wb") as out, open(file_system(part)[1], "rb") as source:
-                    source.seek(skip)
-                    out.seek(at)
-                    shutil.copyfileobj(source, out, READ_CHUNK)
-            yield pieces[["part"]]
 
-    return copy
+def _copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pieces in batches:
+        for source, skip, length, target, at in pieces.itertuples(index=False):
+            place = file_system(target)[1]
+            os.makedirs(os.path.dirname(place), exist_ok=True)
+            # Tasks share the file, so none may cut it off when opening it.
+            whole = os.open(place, os.O_WRONLY | os.O_CREAT, 0o644)
+            with open(whole, "wb") as out, open_input(source) as piece:
+                piece.seek(skip)
+                out.seek(at)
+                while length:
+                    chunk = piece.read(min(length, READ_CHUNK))
+                    if not chunk:
+                        raise EOFError(f"{source} ends {length} bytes early")
+                    out.write(chunk)
+                    length -= len(chunk)
+        yield pieces[["target"]]
+
+
+def copy_pieces(spark: SparkSession, pieces: list[tuple[str, int, int, str, int]]) -> None:
+    """Copy pieces of files to their places in other files, each by a task of its own.
+
+    A piece is ``(source, skip, length, target, at)``: ``length`` bytes of ``source`` after the
+    first ``skip`` go to position ``at`` of ``target``. Targets must be on a file system that
+    can write inside a file: a local or mounted disk.
+    """
+    each = spark.sparkContext.parallelize(pieces, len(pieces))
+    copied = spark.createDataFrame(each, _PIECE).mapInPandas(_copy, "target string")
+    copied.write.format("noop").mode("overwrite").save()
 
 
 def join_parts(spark: SparkSession, folder: str, path: str, header_bytes: int = 0) -> None:
@@ -48,9 +65,7 @@ def join_parts(spark: SparkSession, folder: str, path: str, header_bytes: int =
         pieces, at = [], 0
         for _, _, size, location in parts:
             skip = header_bytes if pieces else 0
-            pieces.append((location, skip, at))
+            pieces.append((location, skip, size - skip, whole, at))
             at += size - skip
-        each = spark.sparkContext.parallelize(pieces, len(pieces))
-        rows = spark.createDataFrame(each, "part string, skip long, at long")
-        rows.mapInPandas(_copier(whole), "part string").write.format("noop").mode("overwrite").save()
+        copy_pieces(spark, pieces)
     replace_file(spark, whole, path)

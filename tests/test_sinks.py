@@ -21,6 +21,7 @@ from tableflow.sinks.delivery import FolderTransport, deliver
 from tableflow.sinks.tables import open_warehouse, replace_table, sql_to_table, staging_table, table_exists
 from tableflow.sinks.topic import publish, read_topic
 from tableflow.sources.csv import read_csv
+from tableflow.sources.objects import list_objects
 from tableflow.plans.jobs import text_to_topic
 
 FAILS = (CapturedException, PySparkException, Py4JJavaError)
@@ -194,6 +195,33 @@ def test_delivery_copies_last_object_per_target(spark):
     assert sorted(os.listdir(remote)) == ["_x.csv", "a.csv", "x.csv"]
 
 
+def test_tasks_share_the_delivery_of_a_large_file(spark):
+    work = tempfile.mkdtemp(prefix="deliver-")
+    os.makedirs(f"{work}/bucket/data")
+    contents = {"large.csv": os.urandom(10_500), "even.csv": os.urandom(2_000), "small.csv": b"a,b\n", "none.csv": b""}
+    for name, content in contents.items():
+        with open(f"{work}/bucket/data/{name}", "wb") as f:
+            f.write(content)
+
+    class SmallFiles(FolderTransport):
+        """Refuses whole files of more than 1000 bytes."""
+
+        @staticmethod
+        def put(conn, target_name, chunks):
+            content = b"".join(chunks)
+            assert len(content) <= 1000, f"one task received all of {target_name}"
+            return FolderTransport.put(conn, target_name, iter([content]))
+
+    for run in ("first", "again"):
+        objects = list_objects(spark, f"{work}/bucket", prefix="data")
+        receipts = deliver(spark, objects, SmallFiles(f"{work}/remote"), f"{work}/{run}", piece_bytes=1000)
+        assert {r.target_name: r.size for r in receipts.collect()} == {n: len(c) for n, c in contents.items()}
+        assert sorted(os.listdir(f"{work}/remote")) == sorted(contents)
+        for name, content in contents.items():
+            with open(f"{work}/remote/{name}", "rb") as f:
+                assert f.read() == content
+
+
 def test_transport_keeps_options_out_of_its_text():
     # Made up for the test: a credential that must never appear in text output.
     t = FolderTransport("/remote", options={"secret_key": "not-a-real-secret"})
