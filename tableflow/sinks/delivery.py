@@ -27,11 +27,10 @@ from pyspark.sql import functions as F
 
 from tableflow.operators.objects import DEFAULT_PREFIX, delivery_targets, selected_objects
 from tableflow.session import run_id
-from tableflow.sinks.parts import copy_pieces
+from tableflow.sinks.parts import PIECE_BYTES, copy_pieces
 from tableflow.sources.files import file_system, open_input
 
 RECEIPT_SCHEMA = "target_name string, source_name string, size bigint"
-PIECE_BYTES = 128 << 20
 _COPY_CHUNK = 8 << 20
 
 
@@ -131,13 +130,10 @@ def _copy_large_files(
     spark: SparkSession, files: DataFrame, transport: FolderTransport, run: str, piece_bytes: int
 ) -> None:
     """Copy the files marked ``in_pieces`` to their temporary names, each piece by its own task."""
-    pieces = [
-        (f.path, at, min(piece_bytes, f.size - at), transport.part_path(f.target_name, run), at)
-        for f in files.where("in_pieces").collect()
-        for at in range(0, f.size, piece_bytes)
-    ]
-    if pieces:
-        copy_pieces(spark, pieces)
+    large = files.where("in_pieces").collect()
+    if large:
+        whole = [(f.path, 0, f.size, transport.part_path(f.target_name, run), 0) for f in large]
+        copy_pieces(spark, whole, piece_bytes)
 
 
 def deliver(

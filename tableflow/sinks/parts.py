@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from tableflow.session import replace_file, walk_files
 from tableflow.sources.files import READ_CHUNK, file_system, open_input
 
+PIECE_BYTES = 128 << 20
 _PIECE = "source string, skip long, length long, target string, at long"
 
 
@@ -33,24 +34,34 @@ def _copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pieces[["target"]]
 
 
-def copy_pieces(spark: SparkSession, pieces: list[tuple[str, int, int, str, int]]) -> None:
-    """Copy pieces of files to their places in other files, each by a task of its own.
+def copy_pieces(
+    spark: SparkSession, pieces: list[tuple[str, int, int, str, int]], piece_bytes: int = PIECE_BYTES
+) -> None:
+    """Copy pieces of files to their places in other files, at most ``piece_bytes`` in one task.
 
     A piece is ``(source, skip, length, target, at)``: ``length`` bytes of ``source`` after the
     first ``skip`` go to position ``at`` of ``target``. Targets must be on a file system that
     can write inside a file: a local or mounted disk.
     """
-    each = spark.sparkContext.parallelize(pieces, len(pieces))
+    cut = [
+        (source, skip + done, min(piece_bytes, length - done), target, at + done)
+        for source, skip, length, target, at in pieces
+        for done in range(0, max(length, 1), piece_bytes)
+    ]
+    each = spark.sparkContext.parallelize(cut, len(cut))
     copied = spark.createDataFrame(each, _PIECE).mapInPandas(_copy, "target string")
     copied.write.format("noop").mode("overwrite").save()
 
 
-def join_parts(spark: SparkSession, folder: str, path: str, header_bytes: int = 0) -> None:
+def join_parts(
+    spark: SparkSession, folder: str, path: str, header_bytes: int = 0, piece_bytes: int = PIECE_BYTES
+) -> None:
     """Replace ``path`` with the part files in ``folder``, one after the other.
 
     The first ``header_bytes`` of all parts but the first are left out. One part is renamed.
-    Each of several is copied to its place by a task of its own, which takes a file system that
-    can write inside a file: a local or mounted disk (:func:`tableflow.session.is_mounted`).
+    Several are copied to their places by many tasks, each at most ``piece_bytes`` however large
+    a part is, which takes a file system that can write inside a file: a local or mounted disk
+    (:func:`tableflow.session.is_mounted`).
     """
     parts = sorted(
         (int(name.split("-")[1]), name, size, location)
@@ -67,5 +78,5 @@ def join_parts(spark: SparkSession, folder: str, path: str, header_bytes: int =
             skip = header_bytes if pieces else 0
             pieces.append((location, skip, size - skip, whole, at))
             at += size - skip
-        copy_pieces(spark, pieces)
+        copy_pieces(spark, pieces, piece_bytes)
     replace_file(spark, whole, path)

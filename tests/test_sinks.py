@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -18,6 +19,7 @@ from tableflow.schemas import declared_schemas, struct_from_fields
 from tableflow.session import run_id
 from tableflow.sinks.csv import export_csv_file, export_csv_folder
 from tableflow.sinks.delivery import FolderTransport, deliver
+from tableflow.sinks.parts import join_parts
 from tableflow.sinks.tables import open_warehouse, replace_table, sql_to_table, staging_table, table_exists
 from tableflow.sinks.topic import publish, read_topic
 from tableflow.sources.csv import read_csv
@@ -113,6 +115,28 @@ def test_many_tasks_write_one_csv_file_in_order(spark):
     assert sorted(s.numTasks for s in stages if s)[-2:] == [7, 7]
 
 
+def test_tasks_share_a_large_part_of_one_file(spark):
+    """No task copies a whole part when one part holds nearly all rows."""
+    work = tempfile.mkdtemp(prefix="parts-")
+    rows = spark.range(0, 6004, 1, 2).where("id < 3004")
+    rows.select(F.col("id").cast("string")).write.text(f"{work}/parts")
+    spark.sparkContext.setJobGroup(work, "join")
+    try:
+        join_parts(spark, f"{work}/parts", f"{work}/all.txt", piece_bytes=1000)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    with open(f"{work}/all.txt", "rb") as f:
+        assert f.read() == b"".join(b"%d\n" % i for i in range(3004))
+    tracker = spark.sparkContext.statusTracker()
+    for _ in range(100):  # Spark lists a job a moment after it ran.
+        if jobs := tracker.getJobIdsForGroup(work):
+            break
+        time.sleep(0.1)
+    stages = [tracker.getStageInfo(s) for j in jobs for s in tracker.getJobInfo(j).stageIds]
+    # 13,900 bytes in the first part, 10 in the other.
+    assert [s.numTasks for s in stages] == [15]
+
+
 def test_csv_folder_export_has_a_header_per_file(spark):
     work = tempfile.mkdtemp(prefix="csvdir-")
     df = spark.createDataFrame(ODD_TEXT * 3, "id long, text string")
